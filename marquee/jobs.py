@@ -12,10 +12,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators import cleaning
-from marquee.plans import marts
+from marquee.operators import checks, cleaning
+from marquee.plans import audits, catalog, marts, refresh
+from marquee.plans.refresh import WarehouseStore
 from marquee.plans.warehouse import Warehouse, loaded_warehouse
+from marquee.sources import exports
 from marquee.sources.lake import Lake
+from marquee.workspace import run_folder
 
 
 def lake(spark: SparkSession, tables_dir: str) -> Lake:
@@ -110,3 +113,121 @@ def run_etl_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_script_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.run_script_reports(warehouse(spark, tables_dir))
+
+
+# -- the service's listings ----------------------------------------------------
+
+
+def movie_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lk = lake(spark, tables_dir)
+    return catalog.movie_catalog(lk.movies, lk.ratings)
+
+
+def list_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.list_users(lake(spark, tables_dir).users)
+
+
+def next_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.next_ids(lake(spark, tables_dir))
+
+
+def export_movie_catalog_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder = run_folder(spark, "movie_catalog_json")
+    exports.write_json_lines(exports.catalog_json(movie_catalog(spark, tables_dir)), folder)
+    return exports.read_json_lines(spark, folder)
+
+
+def export_users_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder = run_folder(spark, "users_json")
+    exports.write_json_lines(exports.users_json(list_users(spark, tables_dir)), folder)
+    return exports.read_json_lines(spark, folder)
+
+
+# -- checks and audits ---------------------------------------------------------
+
+
+def cast_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.cast_failures(lake(spark, tables_dir))
+
+
+def check_primary_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.check_primary_keys(lake(spark, tables_dir))
+
+
+def check_required_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.check_required_text(lake(spark, tables_dir))
+
+
+def check_rating_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.check_rating_references(lake(spark, tables_dir))
+
+
+def check_score_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.check_score_range(lake(spark, tables_dir).ratings)
+
+
+def strict_refresh_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.strict_refresh_violations(lake(spark, tables_dir))
+
+
+def duplicate_id_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.duplicate_id_audit(lake(spark, tables_dir))
+
+
+def repeat_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.repeat_ratings(lake(spark, tables_dir))
+
+
+def namesake_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.namesake_movies(lake(spark, tables_dir))
+
+
+def country_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.country_spelling_variants(lake(spark, tables_dir))
+
+
+def catalog_vs_mart_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lk = lake(spark, tables_dir)
+    return audits.catalog_vs_mart_gap(lk, loaded_warehouse(lk))
+
+
+# -- refreshes -------------------------------------------------------------------
+
+
+def _store(spark: SparkSession, name: str) -> tuple[WarehouseStore, str]:
+    root = run_folder(spark, name)
+    database = "marquee_" + root.rsplit("-", 1)[-1]
+    return WarehouseStore(spark, f"{root}/warehouse", database), f"{root}/staging"
+
+
+def full_refresh_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store, staging = _store(spark, "refresh")
+    return refresh.full_refresh_quarantine(spark, lake(spark, tables_dir), store, staging)
+
+
+def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strict refresh; raises :class:`marquee.plans.refresh.RefreshRejected`
+    when the lake breaks a warehouse rule."""
+    store, staging = _store(spark, "strict_refresh")
+    return refresh.full_refresh(spark, lake(spark, tables_dir), store, staging)
+
+
+def load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return full_refresh_quarantine(spark, tables_dir).select("table", "extracted", "cleaned", "loaded")
+
+
+def refresh_quarantine_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store, staging = _store(spark, "refresh")
+    refresh.full_refresh_quarantine(spark, lake(spark, tables_dir), store, staging)
+    return store.table("quarantine")
+
+
+def publish_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store, staging = _store(spark, "refresh")
+    refresh.full_refresh_quarantine(spark, lake(spark, tables_dir), store, staging)
+    return refresh.published_mart_rows(spark, store.database)
+
+
+def bulk_load_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store, _ = _store(spark, "bulk_load")
+    return refresh.bulk_load_strict(spark, lake(spark, tables_dir), store)
