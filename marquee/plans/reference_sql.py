@@ -1,0 +1,222 @@
+"""Reference SQL (DuckDB dialect) for results that plain SQL can state.
+
+Each constant computes one query's result over the raw tables registered as
+views under their own names (``lake_movies``, ``lake_users``,
+``lake_ratings``). The test suite runs them in DuckDB and compares with the
+Spark jobs. DuckDB rounds when casting a double to an integer, so readings
+truncate explicitly, and its white space set is spelled out character by
+character.
+"""
+
+from marquee.functions.text import NULL_TOKENS, NUMBER_PATTERN, WHITESPACE
+from marquee.plans import mart_views
+
+_WS = "(" + " || ".join(f"chr({ord(c)})" for c in WHITESPACE) + ")"
+_TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
+
+
+def _nt(c: str) -> str:
+    return f"(CASE WHEN {c} IN ({_TOKENS}) THEN NULL ELSE {c} END)"
+
+
+def _strip(c: str) -> str:
+    return f"trim({c}, {_WS})"
+
+
+def _int(c: str) -> str:
+    t = _strip(c)
+    return (
+        f"(CASE WHEN regexp_full_match({t}, '{NUMBER_PATTERN}') "
+        f"THEN TRY_CAST(trunc(TRY_CAST({t} AS DOUBLE)) AS INTEGER) END)"
+    )
+
+
+def _blank(c: str) -> str:
+    return f"coalesce({_strip(c)}, '')"
+
+
+# Cleaned and loaded warehouse tables as common table expressions (without
+# the leading WITH), over the raw lake views.
+WAREHOUSE_CTES = f"""
+m_read AS (
+  SELECT {_int(_nt('id'))} AS id, {_strip(_nt('title'))} AS title,
+         {_strip(f"coalesce({_nt('genre')}, 'Unknown')")} AS genre,
+         {_int(_nt('year'))} AS year_num, {_nt('year')} IS NOT NULL AS year_present, line_no
+  FROM lake_movies
+), clean_movies AS (
+  SELECT id, title, genre, year, line_no FROM (
+    SELECT id, title, genre, coalesce(year_num, 0) AS year, line_no,
+           row_number() OVER (PARTITION BY id ORDER BY line_no) AS rn
+    FROM m_read WHERE id IS NOT NULL AND (year_num IS NOT NULL OR NOT year_present)
+  ) WHERE rn = 1
+), u_read AS (
+  SELECT {_int(_nt('id'))} AS id, {_strip(_nt('name'))} AS name,
+         {_int(_nt('age'))} AS age_num, {_nt('age')} IS NOT NULL AS age_present,
+         {_strip(f"coalesce({_nt('country')}, 'Unknown')")} AS country, line_no
+  FROM lake_users
+), clean_users AS (
+  SELECT id, name, age, country, line_no FROM (
+    SELECT id, name, coalesce(age_num, 0) AS age, country, line_no,
+           row_number() OVER (PARTITION BY id ORDER BY line_no) AS rn
+    FROM u_read WHERE id IS NOT NULL AND (age_num IS NOT NULL OR NOT age_present)
+  ) WHERE rn = 1
+), r_read AS (
+  SELECT {_int(_nt('id'))} AS id, {_int(_nt('user_id'))} AS user_id,
+         {_int(_nt('movie_id'))} AS movie_id, {_int(_nt('score'))} AS score, line_no
+  FROM lake_ratings
+), clean_ratings AS (
+  SELECT id, user_id, movie_id, score, line_no FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY line_no) AS rn
+    FROM r_read
+    WHERE id IS NOT NULL AND user_id IS NOT NULL AND movie_id IS NOT NULL AND score IS NOT NULL
+      AND score BETWEEN 1 AND 5
+  ) WHERE rn = 1
+), loaded_movies AS (
+  SELECT * FROM clean_movies WHERE title IS NOT NULL
+), loaded_users AS (
+  SELECT * FROM clean_users WHERE name IS NOT NULL
+), loaded_ratings AS (
+  SELECT * FROM clean_ratings
+  WHERE user_id <> 0
+    AND user_id IN (SELECT id FROM loaded_users)
+    AND movie_id IN (SELECT id FROM loaded_movies)
+)
+"""
+
+_LOADED = {"movies": "loaded_movies", "users": "loaded_users", "ratings": "loaded_ratings", "div": "//"}
+
+
+def _over_warehouse(select_sql: str) -> str:
+    body = select_sql.strip()
+    if body.upper().startswith("WITH"):
+        return "WITH " + WAREHOUSE_CTES + ", " + body[4:]
+    return "WITH " + WAREHOUSE_CTES + " " + body
+
+
+CLEAN_MOVIES_SQL = _over_warehouse("SELECT * FROM clean_movies")
+CLEAN_USERS_SQL = _over_warehouse("SELECT * FROM clean_users")
+CLEAN_RATINGS_SQL = _over_warehouse("SELECT * FROM clean_ratings")
+
+TOP_MOVIES_SQL = _over_warehouse(mart_views.TOP_MOVIES_SQL.format(**_LOADED))
+AVG_RATING_BY_COUNTRY_SQL = _over_warehouse(mart_views.AVG_RATING_BY_COUNTRY_SQL.format(**_LOADED))
+AVG_RATING_BY_AGE_GROUP_SQL = _over_warehouse(mart_views.AVG_RATING_BY_AGE_GROUP_SQL.format(**_LOADED))
+BEST_GENRE_SQL = _over_warehouse(mart_views.BEST_GENRE_SQL.format(**_LOADED))
+
+_MEAN = mart_views.ROUNDED_MEAN_SQL.format(div="//")
+
+MOST_RATED_MOVIES_SQL = _over_warehouse("""
+SELECT CAST(row_number() OVER (ORDER BY total_ratings DESC, title) AS INT) AS position, title, total_ratings
+FROM (
+  SELECT m.title, COUNT(*) AS total_ratings
+  FROM loaded_ratings r JOIN loaded_movies m ON r.movie_id = m.id
+  GROUP BY m.title ORDER BY total_ratings DESC, m.title LIMIT 5
+)
+""")
+
+TOP_COUNTRY_SQL = _over_warehouse("""
+SELECT u.country, COUNT(*) AS total_ratings
+FROM loaded_ratings r JOIN loaded_users u ON r.user_id = u.id
+GROUP BY u.country ORDER BY total_ratings DESC, u.country LIMIT 1
+""")
+
+GENRE_BY_COUNTRY_SQL = _over_warehouse(f"""
+SELECT country, genre, {_MEAN} AS avg_score, n AS total_ratings FROM (
+  SELECT u.country, m.genre, CAST(SUM(r.score) AS BIGINT) AS s, COUNT(*) AS n
+  FROM loaded_ratings r JOIN loaded_users u ON r.user_id = u.id JOIN loaded_movies m ON r.movie_id = m.id
+  GROUP BY u.country, m.genre
+)
+""")
+
+MOVIE_SCORE_HISTOGRAM_SQL = _over_warehouse("""
+SELECT m.id AS movie_id, m.title,
+       COUNT(*) FILTER (WHERE r.score = 1) AS score_1, COUNT(*) FILTER (WHERE r.score = 2) AS score_2,
+       COUNT(*) FILTER (WHERE r.score = 3) AS score_3, COUNT(*) FILTER (WHERE r.score = 4) AS score_4,
+       COUNT(*) FILTER (WHERE r.score = 5) AS score_5, COUNT(r.id) AS total
+FROM loaded_movies m LEFT JOIN loaded_ratings r ON r.movie_id = m.id
+GROUP BY m.id, m.title
+""")
+
+USER_ACTIVITY_SQL = _over_warehouse(f"""
+SELECT user_id, name, country, n AS total_ratings, d AS distinct_movies, n - d AS repeat_ratings,
+       {_MEAN} AS avg_score
+FROM (
+  SELECT u.id AS user_id, u.name, u.country, COUNT(*) AS n, COUNT(DISTINCT r.movie_id) AS d,
+         CAST(SUM(r.score) AS BIGINT) AS s
+  FROM loaded_ratings r JOIN loaded_users u ON r.user_id = u.id
+  GROUP BY u.id, u.name, u.country
+)
+""")
+
+UNRATED_MOVIES_SQL = _over_warehouse("""
+SELECT id, title, genre, year FROM loaded_movies
+WHERE id NOT IN (SELECT movie_id FROM loaded_ratings)
+""")
+
+REPEAT_RATINGS_SQL = _over_warehouse("""
+SELECT user_id, movie_id, COUNT(*) AS ratings, MIN(score) AS min_score, MAX(score) AS max_score,
+       MIN(line_no) AS first_line, MAX(line_no) AS last_line
+FROM clean_ratings GROUP BY user_id, movie_id HAVING COUNT(*) > 1
+""")
+
+MOVIE_POPULARITY_RANK_SQL = _over_warehouse("""
+SELECT movie_id, title, total_ratings,
+       CAST(rank() OVER (ORDER BY total_ratings DESC) AS BIGINT) AS popularity_rank,
+       total_ratings / SUM(total_ratings) OVER () AS share
+FROM (
+  SELECT r.movie_id, m.title, COUNT(*) AS total_ratings
+  FROM loaded_ratings r JOIN loaded_movies m ON r.movie_id = m.id
+  GROUP BY r.movie_id, m.title
+)
+""")
+
+LIST_USERS_SQL = f"""
+SELECT line_no, {_blank('id')} AS id, {_blank('name')} AS name, {_blank('age')} AS age,
+       {_blank('country')} AS country
+FROM lake_users
+"""
+
+_CATALOG_VALUE = (
+    f"(CASE WHEN {_blank('score')} = '' THEN 0::DECIMAL(30,8) "
+    f"WHEN regexp_full_match({_blank('score')}, '{NUMBER_PATTERN}') "
+    f"THEN TRY_CAST({_blank('score')} AS DECIMAL(30,8)) END)"
+)
+
+MOVIE_CATALOG_SQL = f"""
+WITH stats AS (
+  SELECT {_blank('movie_id')} AS movie_id, COUNT(*) AS ratings_count, COUNT(v) AS numeric_scores, SUM(v) AS total
+  FROM (SELECT movie_id, {_CATALOG_VALUE} AS v FROM lake_ratings)
+  GROUP BY 1
+), movies AS (
+  SELECT line_no, {_blank('id')} AS id, {_blank('title')} AS title, {_blank('genre')} AS genre,
+         {_blank('year')} AS year
+  FROM lake_movies
+), joined AS (
+  SELECT m.*, s.ratings_count, s.numeric_scores,
+         CASE WHEN s.numeric_scores > 0 THEN CAST(floor(s.total / s.numeric_scores) AS BIGINT) END AS avg_rating
+  FROM movies m LEFT JOIN stats s ON m.id = s.movie_id
+)
+SELECT line_no, id, title, genre, CASE WHEN year = '' THEN 's/ano' ELSE year END AS year,
+       avg_rating, coalesce(CAST(avg_rating AS VARCHAR), '—') AS avg_rating_label,
+       coalesce(ratings_count, 0) AS ratings_count
+FROM joined
+"""
+
+NEXT_IDS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS "table", CAST(coalesce(floor(max(
+      CASE WHEN id IS NULL OR {_strip('id')} = '' THEN 0
+           WHEN regexp_full_match({_strip('id')}, '{NUMBER_PATTERN}') THEN TRY_CAST({_strip('id')} AS DOUBLE) END
+    )), 0) + 1 AS BIGINT) AS next_id FROM lake_{t}"""
+    for t in ("movies", "users", "ratings")
+)
+
+CHECK_SCORE_RANGE_SQL = """
+SELECT line_no, id, TRY_CAST(score AS INTEGER) AS score FROM lake_ratings
+WHERE regexp_full_match(score, '[+-]?[0-9]+') AND TRY_CAST(score AS INTEGER) IS NOT NULL
+  AND TRY_CAST(score AS INTEGER) NOT BETWEEN 1 AND 5
+"""
+
+CHECK_PRIMARY_KEYS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS "table", id, COUNT(*) AS lines FROM (SELECT {_int(_nt('id'))} AS id FROM lake_{t})
+    GROUP BY id HAVING id IS NULL OR COUNT(*) > 1"""
+    for t in ("movies", "users", "ratings")
+)
