@@ -13,11 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import checks, cleaning
-from marquee.plans import audits, catalog, marts, refresh
+from marquee.plans import audits, catalog, ingest, marts, refresh
 from marquee.plans.refresh import WarehouseStore
 from marquee.plans.warehouse import Warehouse, loaded_warehouse
 from marquee.sources import exports
-from marquee.sources.lake import Lake
+from marquee.sources.appendable import AppendableLake
+from marquee.sources.lake import Lake, read_table
 from marquee.workspace import run_folder
 
 
@@ -231,3 +232,51 @@ def publish_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bulk_load_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     store, _ = _store(spark, "bulk_load")
     return refresh.bulk_load_strict(spark, lake(spark, tables_dir), store)
+
+
+# -- ingestion -------------------------------------------------------------------
+
+
+def requests_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return read_table(spark, tables_dir, name)
+
+
+def _appendable(spark: SparkSession, tables_dir: str, name: str) -> tuple[AppendableLake, str]:
+    root = run_folder(spark, name)
+    return AppendableLake(spark, tables_dir, f"{root}/lake"), f"{root}/stage"
+
+
+def validate_rating_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    requests = requests_table(spark, tables_dir, "rating_requests")
+    return ingest.validate_rating_requests(requests, lake(spark, tables_dir).movies).select("_seq", "status")
+
+
+def ingest_movie_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store, stage = _appendable(spark, tables_dir, "ingest_movies")
+    requests = requests_table(spark, tables_dir, "movie_requests")
+    return ingest.ingest_movie_requests(spark, requests, store, stage, "all")
+
+
+def ingest_user_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store, stage = _appendable(spark, tables_dir, "ingest_users")
+    requests = requests_table(spark, tables_dir, "user_requests")
+    return ingest.ingest_user_requests(spark, requests, store, stage, "all")
+
+
+def ingest_rating_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store, stage = _appendable(spark, tables_dir, "ingest_ratings")
+    requests = requests_table(spark, tables_dir, "rating_requests")
+    return ingest.ingest_rating_requests(spark, requests, store, stage, "all")
+
+
+def resolve_rating_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lk = lake(spark, tables_dir)
+    requests = requests_table(spark, tables_dir, "rating_requests")
+    accepted = ingest.validate_rating_requests(requests, lk.movies).where("status = 'ok'")
+    next_user = ingest.next_id_values(lk)["users"]
+    return ingest.resolve_rating_users(accepted, lk.users, next_user, requests.select("_seq"))
+
+
+def request_outcomes_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    requests = requests_table(spark, tables_dir, "rating_requests")
+    return ingest.request_outcomes_daily(ingest.rating_outcomes(requests, lake(spark, tables_dir)))
