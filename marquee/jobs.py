@@ -13,13 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import checks, cleaning
-from marquee.plans import audits, catalog, ingest, marts, refresh
+from marquee.plans import audits, catalog, estimates, ingest, marts, models, refresh
 from marquee.plans.refresh import WarehouseStore
 from marquee.plans.warehouse import Warehouse, loaded_warehouse
 from marquee.sources import exports
 from marquee.sources.appendable import AppendableLake
 from marquee.sources.lake import Lake, read_table
-from marquee.workspace import run_folder
+from marquee.workspace import checkpoint_root, run_folder
 
 
 def lake(spark: SparkSession, tables_dir: str) -> Lake:
@@ -280,3 +280,32 @@ def resolve_rating_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 def request_outcomes_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests = requests_table(spark, tables_dir, "rating_requests")
     return ingest.request_outcomes_daily(ingest.rating_outcomes(requests, lake(spark, tables_dir)))
+
+
+# -- estimates and models ----------------------------------------------------------
+
+
+def approx_distinct_raters_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_distinct_raters_per_movie(warehouse(spark, tables_dir))
+
+
+def approx_distinct_users_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_distinct_users_by_country(warehouse(spark, tables_dir))
+
+
+def approx_median_score_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_median_score_by_genre(warehouse(spark, tables_dir))
+
+
+def approx_heavy_hitter_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_heavy_hitter_movies(warehouse(spark, tables_dir))
+
+
+def rating_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    return models.rating_graph_components(warehouse(spark, tables_dir))
+
+
+def movie_baseline_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    return models.movie_baseline_scores(warehouse(spark, tables_dir))

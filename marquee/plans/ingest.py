@@ -14,13 +14,15 @@ the appends themselves are skipped when their batch folder exists.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.text import DIGITS_PATTERN, number_from_trimmed, read_int, read_number, strip
 from marquee.operators.sequence import ROWS_PER_BUCKET, assign_with_supplied, number_in_order
 from marquee.plans.catalog import next_ids
-from marquee.sources.appendable import AppendableLake, path_exists
+from marquee.sources.appendable import AppendableLake, path_exists, rename
 from marquee.sources.lake import Lake
 
 MISSING = "missing_field"
@@ -200,9 +202,15 @@ def score_text(score: Column) -> Column:
 
 
 def staged(spark: SparkSession, path: str, compute) -> DataFrame:
-    """Outcomes staged at ``path``: computed and written once, then read."""
+    """Outcomes staged at ``path``: computed and written once, then read.
+
+    The write goes to an attempt folder that is renamed into place when
+    complete, so a stop during the write leaves nothing behind at ``path``."""
     if not path_exists(spark, path):
-        compute().write.mode("errorifexists").parquet(path)
+        parent, leaf = path.rstrip("/").rsplit("/", 1)
+        attempt = f"{parent}/_attempts/{leaf}-{uuid.uuid4().hex[:12]}"
+        compute().write.mode("errorifexists").parquet(attempt)
+        rename(spark, attempt, path)
     return spark.read.parquet(path)
 
 
