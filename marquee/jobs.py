@@ -11,6 +11,7 @@ materialised warehouse is wanted.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.operators import checks, cleaning
 from marquee.plans import audits, catalog, estimates, ingest, marts, models, refresh
@@ -19,6 +20,9 @@ from marquee.plans.warehouse import Warehouse, loaded_warehouse
 from marquee.sources import exports
 from marquee.sources.appendable import AppendableLake
 from marquee.sources.lake import Lake, read_table
+from marquee.streaming import aggregates
+from marquee.streaming import requests as request_checks
+from marquee.streaming.ingest import request_stream, run_ingest_stream
 from marquee.workspace import checkpoint_root, run_folder
 
 
@@ -309,3 +313,56 @@ def rating_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 def movie_baseline_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint_root(spark)
     return models.movie_baseline_scores(warehouse(spark, tables_dir))
+
+
+# -- streams -----------------------------------------------------------------------
+
+
+def _stream_ingest(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    root = run_folder(spark, f"stream_{table}")
+    store = AppendableLake(spark, tables_dir, f"{root}/lake")
+    requests = request_stream(spark, tables_dir, table)
+    return run_ingest_stream(spark, requests, table, store, f"{root}/stage", f"{root}/checkpoint")
+
+
+def stream_ingest_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _stream_ingest(spark, tables_dir, "movie_requests")
+
+
+def stream_ingest_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _stream_ingest(spark, tables_dir, "user_requests")
+
+
+def stream_ingest_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _stream_ingest(spark, tables_dir, "rating_requests")
+
+
+def stream_rating_stats_by_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = run_folder(spark, "stream_rating_stats")
+    requests = request_stream(spark, tables_dir, "rating_requests")
+    movies = lake(spark, tables_dir).movies
+    return aggregates.stream_rating_stats_by_movie(spark, requests, movies, f"{root}/stats", f"{root}/checkpoint")
+
+
+def stream_hourly_request_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = run_folder(spark, "stream_hourly")
+    last_sent = requests_table(spark, tables_dir, "rating_requests").agg(F.max("sent_at")).first()[0]
+    requests = request_stream(spark, tables_dir, "rating_requests")
+    movies = lake(spark, tables_dir).movies
+    return aggregates.stream_hourly_request_counts(spark, requests, movies, root, last_sent)
+
+
+def stream_retry_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = run_folder(spark, "stream_retry_dedup")
+    return request_checks.stream_retry_dedup(spark, request_stream(spark, tables_dir, "rating_requests"), root)
+
+
+def stream_late_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = run_folder(spark, "stream_late")
+    return request_checks.stream_late_requests(spark, request_stream(spark, tables_dir, "rating_requests"), root)
+
+
+def stream_catalog_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = run_folder(spark, "stream_catalog")
+    lines = request_stream(spark, tables_dir, "lake_ratings")
+    return aggregates.stream_catalog_counts(spark, lines, f"{root}/counts", f"{root}/checkpoint")

@@ -96,3 +96,18 @@ def assign_with_supplied(
         F.when(auto, c + k_incl).cast("long").alias("_auto_id"),
         (c + k_excl).cast("long").alias("_max_before"),
     )
+
+
+def running_max_before(df: DataFrame, order: str, value: str, out: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """``out`` = largest ``value`` among rows strictly before this one in
+    ``order`` (null for the first row)."""
+    b = with_buckets(df, order, df.select(order), rows_per_bucket)
+    local = b.withColumn("_local", F.max(value).over(_bucket_window(order, exclusive=True)))
+    maxima = local.groupBy("_bucket").agg(F.max(value).alias("_bucket_max"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = maxima.select("_bucket", F.max("_bucket_max").over(before).alias("_prefix"))
+    return (
+        local.join(F.broadcast(prefix), "_bucket")
+        .withColumn(out, F.greatest(F.col("_prefix"), F.col("_local")))
+        .drop("_local", "_prefix", "_bucket")
+    )
