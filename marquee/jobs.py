@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import checks, cleaning
-from marquee.plans import audits, catalog, estimates, ingest, marts, models, refresh
+from marquee.plans import audits, catalog, estimates, incremental, ingest, marts, models, refresh
 from marquee.plans.refresh import WarehouseStore
 from marquee.plans.warehouse import Warehouse, loaded_warehouse
 from marquee.sources import exports
@@ -366,3 +366,22 @@ def stream_catalog_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "stream_catalog")
     lines = request_stream(spark, tables_dir, "lake_ratings")
     return aggregates.stream_catalog_counts(spark, lines, f"{root}/counts", f"{root}/checkpoint")
+
+
+def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First load of the lines below each table's median line_no, then a
+    merge of the whole lake; returns the loaded ratings."""
+    return incremental.incremental_refresh(spark, lake(spark, tables_dir), run_folder(spark, "incremental"))
+
+
+def movie_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    return models.movie_recommendations(warehouse(spark, tables_dir))
+
+
+def score_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.score_prediction(warehouse(spark, tables_dir))
+
+
+def user_taste_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.user_taste_clusters(warehouse(spark, tables_dir))

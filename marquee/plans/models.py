@@ -67,3 +67,108 @@ def movie_baseline_scores(w: Warehouse, lam: float = BIAS_LAMBDA, tol: float = B
         "movie_id", "ratings", (F.lit(mu) + F.col("b_m")).alias("adjusted_score")
     )
     return out
+
+
+def movie_recommendations(w: Warehouse, k: int = 10, rank: int = 10, seed: int = 7) -> DataFrame:
+    """Ten unseen movies per rating user from a low-rank (ALS) model of the
+    loaded scores.
+
+    ALS scores every user against every movie factor block internally; to
+    guarantee ``k`` unseen movies, each user's list is asked for ``k`` plus
+    the largest number of movies any user has seen, then seen movies are
+    removed and the best ``k`` kept."""
+    from pyspark.ml.recommendation import ALS
+
+    cells = w.ratings.groupBy("user_id", "movie_id").agg(F.avg("score").alias("score"))
+    model = ALS(
+        userCol="user_id", itemCol="movie_id", ratingCol="score", rank=rank, regParam=0.1,
+        maxIter=10, seed=seed, coldStartStrategy="drop", nonnegative=True,
+    ).fit(cells)
+    most_seen = cells.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
+    recs = model.recommendForAllUsers(k + int(most_seen))
+    exploded = recs.select("user_id", F.posexplode("recommendations").alias("_pos", "rec")).select(
+        "user_id", "_pos", F.col("rec.movie_id").alias("movie_id"), F.col("rec.rating").alias("predicted_score")
+    )
+    unseen = exploded.join(cells.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
+    from pyspark.sql import Window
+
+    order = Window.partitionBy("user_id").orderBy(F.col("_pos"))
+    return (
+        unseen.withColumn("position", F.row_number().over(order).cast("int"))
+        .where(F.col("position") <= k)
+        .select("user_id", "position", "movie_id", "predicted_score")
+    )
+
+
+def score_prediction(w: Warehouse, test_share: float = 0.2, seed: int = 11) -> DataFrame:
+    """Train a regression of score on user, movie, genre, age and country
+    features over a random part of the loaded ratings and predict the rest.
+
+    Features: the user's and the movie's mean score on the training part
+    (global mean when unseen), age, and one-hot genre and country."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    from marquee.plans.marts import age_group
+
+    rows = (
+        w.ratings.join(w.movies.select(F.col("id").alias("movie_id"), "genre"), "movie_id")
+        .join(w.users.select(F.col("id").alias("user_id"), "age", "country"), "user_id")
+        .withColumn("age_group", age_group("age"))
+        .withColumn("label", F.col("score").cast("double"))
+        # Category labels get a prefix: '' is a real genre and country value,
+        # and the encoder cannot name a category with the empty string.
+        .withColumn("genre", F.concat(F.lit("genre:"), F.col("genre")))
+        .withColumn("country", F.concat(F.lit("country:"), F.col("country")))
+    )
+    train, test = rows.randomSplit([1 - test_share, test_share], seed)
+    mu = train.select(F.avg("label")).first()[0]
+    user_mean = train.groupBy("user_id").agg(F.avg("label").alias("user_mean"))
+    movie_mean = train.groupBy("movie_id").agg(F.avg("label").alias("movie_mean"))
+
+    def features(df):
+        return (
+            df.join(user_mean, "user_id", "left")
+            .join(movie_mean, "movie_id", "left")
+            .fillna({"user_mean": mu, "movie_mean": mu})
+        )
+
+    pipeline = Pipeline(stages=[
+        StringIndexer(inputCols=["genre", "country", "age_group"], outputCols=["g_i", "c_i", "a_i"], handleInvalid="keep"),
+        OneHotEncoder(inputCols=["g_i", "c_i", "a_i"], outputCols=["g_v", "c_v", "a_v"], handleInvalid="keep"),
+        VectorAssembler(inputCols=["user_mean", "movie_mean", "g_v", "c_v", "a_v"], outputCol="features"),
+        LinearRegression(featuresCol="features", labelCol="label", regParam=0.01),
+    ])
+    model = pipeline.fit(features(train))
+    return model.transform(features(test)).select(
+        "id", "user_id", "movie_id", "score", F.col("prediction").alias("predicted_score")
+    )
+
+
+def user_taste_clusters(w: Warehouse, k: int = 5, seed: int = 3) -> DataFrame:
+    """Cluster users by their mean score per base genre (genre labels are
+    lower-cased, trimmed and split on '|'), centred on each user's own mean
+    so that clusters reflect taste rather than leniency."""
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    genres = w.movies.select(
+        F.col("id").alias("movie_id"),
+        F.explode(F.split(F.lower(F.col("genre")), r"\|")).alias("base_genre"),
+    ).withColumn("base_genre", F.trim("base_genre")).where(F.col("base_genre") != "")
+    per_user = w.ratings.groupBy("user_id").agg(F.avg("score").alias("user_mean"))
+    per_genre = (
+        w.ratings.join(genres, "movie_id")
+        .groupBy("user_id", "base_genre")
+        .agg(F.avg("score").alias("genre_mean"))
+        .join(per_user, "user_id")
+        .withColumn("taste", F.col("genre_mean") - F.col("user_mean"))
+    )
+    names = sorted(r[0] for r in genres.select("base_genre").distinct().collect())
+    wide = per_genre.groupBy("user_id").pivot("base_genre", names).agg(F.first("taste")).fillna(0.0)
+    columns = [c for c in wide.columns if c != "user_id"]
+    renamed = wide.select("user_id", *[F.col(f"`{c}`").alias(f"g{i}") for i, c in enumerate(columns)])
+    vectors = VectorAssembler(inputCols=[f"g{i}" for i in range(len(columns))], outputCol="features").transform(renamed)
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
+    return model.transform(vectors).select("user_id", F.col("cluster").cast("int").alias("cluster"))
