@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import checks, cleaning
-from marquee.plans import audits, catalog, estimates, incremental, ingest, marts, models, refresh
+from marquee.plans import audits, catalog, estimates, incremental, ingest, lake_files, marts, models, refresh
 from marquee.plans.refresh import WarehouseStore
 from marquee.plans.warehouse import Warehouse, loaded_warehouse
 from marquee.sources import exports
@@ -385,3 +385,10 @@ def score_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_taste_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.user_taste_clusters(warehouse(spark, tables_dir))
+
+
+def rewrite_lake_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite the ratings lake dataset as CSV (id, user_id, movie_id,
+    score) and read it back."""
+    folder = run_folder(spark, "lake_ratings_csv")
+    return lake_files.rewrite_lake_dataset(spark, lake(spark, tables_dir).ratings, folder)
