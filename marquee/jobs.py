@@ -392,3 +392,7 @@ def rewrite_lake_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     score) and read it back."""
     folder = run_folder(spark, "lake_ratings_csv")
     return lake_files.rewrite_lake_dataset(spark, lake(spark, tables_dir).ratings, folder)
+
+
+def co_rated_movie_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.co_rated_movie_pairs(warehouse(spark, tables_dir))

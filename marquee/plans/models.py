@@ -172,3 +172,19 @@ def user_taste_clusters(w: Warehouse, k: int = 5, seed: int = 3) -> DataFrame:
     vectors = VectorAssembler(inputCols=[f"g{i}" for i in range(len(columns))], outputCol="features").transform(renamed)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
     return model.transform(vectors).select("user_id", F.col("cluster").cast("int").alias("cluster"))
+
+
+def co_rated_movie_pairs(w: Warehouse, k: int = 10, **limits) -> DataFrame:
+    """For each movie, its ``k`` partners with the most common raters (ties
+    by the partner's id), from exact co-occurrence counts."""
+    from pyspark.sql import Window
+
+    from marquee.operators.cooccurrence import co_rated_counts
+
+    counts = co_rated_counts(w.ratings.select("user_id", "movie_id"), **limits)
+    order = Window.partitionBy("movie_id").orderBy(F.col("common_users").desc(), F.col("other_movie_id").asc())
+    return (
+        counts.withColumn("position", F.row_number().over(order).cast("int"))
+        .where(F.col("position") <= k)
+        .select("movie_id", "position", "other_movie_id", "common_users")
+    )

@@ -102,3 +102,28 @@ def test_baseline_offsets_are_the_minimiser(spark, folder, loaded):
     worst = max(abs(grad[m] + 2 * lam * b_m[m]) for m in b_m)
     assert worst < 1e-4
     assert all(r["ratings"] == sum(1 for *_, m2, _ in ratings if m2 == m) for m, r in list(got.items())[:20])
+
+
+@pytest.mark.parametrize("limits", [{}, {"light_limit": 3, "block": 16, "shards": 2}])
+def test_co_rated_pairs_match_brute_force(spark, folder, loaded, limits):
+    from marquee.plans import models
+
+    ratings, _, _ = loaded
+    by_user = defaultdict(set)
+    for _, u, m, _ in ratings:
+        by_user[u].add(m)
+    common = defaultdict(int)
+    for movies in by_user.values():
+        for a in movies:
+            for b in movies:
+                if a != b:
+                    common[(a, b)] += 1
+    partners = defaultdict(list)
+    for (a, b), n in common.items():
+        partners[a].append((-n, b))
+    expected = {}
+    for a, items in partners.items():
+        for pos, (neg, b) in enumerate(sorted(items)[:10], start=1):
+            expected[(a, pos)] = (b, -neg)
+    got = models.co_rated_movie_pairs(jobs.warehouse(spark, folder), **limits).collect()
+    assert {(r["movie_id"], r["position"]): (r["other_movie_id"], r["common_users"]) for r in got} == expected
