@@ -220,3 +220,193 @@ CHECK_PRIMARY_KEYS_SQL = "\nUNION ALL\n".join(
     GROUP BY id HAVING id IS NULL OR COUNT(*) > 1"""
     for t in ("movies", "users", "ratings")
 )
+
+_AGE_GROUP = (
+    "CASE WHEN age < 20 THEN 'under 20' WHEN age < 30 THEN '20s' WHEN age < 40 THEN '30s' "
+    "WHEN age < 50 THEN '40s' ELSE '50+' END"
+)
+
+GENRE_BY_AGE_GROUP_SQL = _over_warehouse(f"""
+SELECT age_group, genre, {_MEAN} AS avg_score, n AS total_ratings FROM (
+  SELECT {_AGE_GROUP.replace('age', 'u.age')} AS age_group, m.genre, CAST(SUM(r.score) AS BIGINT) AS s, COUNT(*) AS n
+  FROM loaded_ratings r JOIN loaded_users u ON r.user_id = u.id JOIN loaded_movies m ON r.movie_id = m.id
+  GROUP BY 1, 2
+)
+""")
+
+GENRE_BY_DECADE_SQL = _over_warehouse(f"""
+SELECT genre, decade, COUNT(*) AS movies, CAST(coalesce(SUM(n), 0) AS BIGINT) AS total_ratings,
+       CASE WHEN coalesce(SUM(n), 0) > 0 THEN
+         CAST(CAST(((200 * CAST(SUM(s) AS BIGINT) + SUM(n)) // (2 * SUM(n))) AS DECIMAL(20,0)) / 100 AS DECIMAL(3,2))
+       END AS avg_score
+FROM (
+  SELECT m.genre, CAST(floor(m.year / 10) * 10 AS INT) AS decade, r.s, r.n
+  FROM loaded_movies m
+  LEFT JOIN (SELECT movie_id, SUM(score) AS s, COUNT(*) AS n FROM loaded_ratings GROUP BY movie_id) r
+    ON r.movie_id = m.id
+)
+GROUP BY genre, decade
+""")
+
+TOP_MOVIES_PER_GENRE_SQL = _over_warehouse(f"""
+SELECT genre, position, title, avg_score, total_ratings FROM (
+  SELECT genre, title, avg_score, total_ratings,
+         CAST(row_number() OVER (PARTITION BY genre ORDER BY avg_score DESC, total_ratings DESC, title) AS INT)
+           AS position
+  FROM (
+    SELECT m.title, m.genre, {_MEAN} AS avg_score, n AS total_ratings FROM (
+      SELECT m.title, m.genre, CAST(SUM(r.score) AS BIGINT) AS s, COUNT(*) AS n
+      FROM loaded_ratings r JOIN loaded_movies m ON r.movie_id = m.id GROUP BY m.title, m.genre
+    ) m
+  )
+) WHERE position <= 10
+""")
+
+INACTIVE_USERS_SQL = _over_warehouse("""
+SELECT id, name, age, country FROM loaded_users
+WHERE id NOT IN (SELECT user_id FROM loaded_ratings)
+""")
+
+
+def _fails(field: str, required: bool) -> str:
+    value = _nt(field)
+    if required:
+        return f"({_int(value)} IS NULL)"
+    return f"({value} IS NOT NULL AND {_int(value)} IS NULL)"
+
+
+_NUMERIC_FIELDS = {
+    "movies": (("id", True), ("year", False)),
+    "users": (("id", True), ("age", False)),
+    "ratings": (("id", True), ("user_id", True), ("movie_id", True), ("score", True)),
+}
+
+CAST_FAILURES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS "table", line_no, '{f}' AS field, {f} AS value FROM lake_{t} WHERE {_fails(f, req)}"""
+    for t, fields in _NUMERIC_FIELDS.items()
+    for f, req in fields
+)
+
+_CAST_LINES = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS "table", line_no FROM lake_{t} WHERE {' OR '.join(_fails(f, r) for f, r in fields)}"""
+    for t, fields in _NUMERIC_FIELDS.items()
+)
+
+CHECK_REQUIRED_TEXT_SQL = _over_warehouse("""
+SELECT 'movies' AS "table", id, line_no FROM clean_movies WHERE title IS NULL
+UNION ALL
+SELECT 'users' AS "table", id, line_no FROM clean_users WHERE name IS NULL
+""")
+
+CHECK_RATING_REFERENCES_SQL = _over_warehouse("""
+SELECT id, user_id, movie_id,
+       CASE WHEN um AND mm THEN 'both' WHEN um THEN 'user' ELSE 'movie' END AS missing, line_no
+FROM (
+  SELECT r.*, (r.user_id = 0 OR r.user_id NOT IN (SELECT id FROM clean_users)) AS um,
+         (r.movie_id NOT IN (SELECT id FROM clean_movies)) AS mm
+  FROM clean_ratings r
+) WHERE um OR mm
+""")
+
+STRICT_REFRESH_VIOLATIONS_SQL = _over_warehouse(f"""
+SELECT "table", line_no, 'cast' AS rule FROM ({_CAST_LINES})
+UNION ALL
+SELECT 'movies', line_no, 'not_null' FROM clean_movies WHERE title IS NULL
+UNION ALL
+SELECT 'users', line_no, 'not_null' FROM clean_users WHERE name IS NULL
+UNION ALL
+SELECT 'ratings', line_no, 'foreign_key' FROM clean_ratings
+WHERE user_id = 0 OR user_id NOT IN (SELECT id FROM clean_users) OR movie_id NOT IN (SELECT id FROM clean_movies)
+""")
+
+_CONTENT = {
+    "movies": "title, genre, year",
+    "users": "name, age, country",
+    "ratings": "user_id, movie_id, score, comment",
+}
+
+DUPLICATE_ID_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS "table", id, COUNT(*) AS lines, COUNT(DISTINCT ROW({cols})) AS contents,
+           MIN(line_no) AS kept_line
+    FROM (SELECT {_int(_nt('id'))} AS id, {cols}, line_no FROM lake_{t}) WHERE id IS NOT NULL
+    GROUP BY id HAVING COUNT(*) > 1"""
+    for t, cols in _CONTENT.items()
+)
+
+NAMESAKE_MOVIES_SQL = _over_warehouse("""
+SELECT title, COUNT(*) AS movie_count, list(id ORDER BY id) AS movie_ids, COUNT(DISTINCT genre) AS genres
+FROM clean_movies WHERE title IS NOT NULL GROUP BY title HAVING COUNT(*) > 1
+""")
+
+_LOADED_COUNTS = """
+  SELECT 'movies' AS "table", (SELECT COUNT(*) FROM lake_movies) AS extracted,
+         (SELECT COUNT(*) FROM clean_movies) AS cleaned, (SELECT COUNT(*) FROM loaded_movies) AS loaded
+  UNION ALL
+  SELECT 'users', (SELECT COUNT(*) FROM lake_users), (SELECT COUNT(*) FROM clean_users),
+         (SELECT COUNT(*) FROM loaded_users)
+  UNION ALL
+  SELECT 'ratings', (SELECT COUNT(*) FROM lake_ratings), (SELECT COUNT(*) FROM clean_ratings),
+         (SELECT COUNT(*) FROM loaded_ratings)
+"""
+
+LOAD_COUNTS_SQL = _over_warehouse(f"SELECT * FROM ({_LOADED_COUNTS})")
+
+FULL_REFRESH_QUARANTINE_SQL = _over_warehouse(f"""
+SELECT c."table", extracted, coalesce(f.n, 0) AS cast_failed, cleaned, cleaned - loaded AS quarantined, loaded
+FROM ({_LOADED_COUNTS}) c
+LEFT JOIN (SELECT "table", COUNT(*) AS n FROM ({_CAST_LINES}) GROUP BY 1) f ON c."table" = f."table"
+""")
+
+REFRESH_QUARANTINE_ROWS_SQL = _over_warehouse(f"""
+SELECT "table", line_no, 'cast' AS reason FROM ({_CAST_LINES})
+UNION ALL
+SELECT 'movies', line_no, 'not_null' FROM clean_movies WHERE title IS NULL
+UNION ALL
+SELECT 'users', line_no, 'not_null' FROM clean_users WHERE name IS NULL
+UNION ALL
+SELECT 'ratings', line_no, 'foreign_key' FROM clean_ratings WHERE id NOT IN (SELECT id FROM loaded_ratings)
+""")
+
+APPROX_DISTINCT_USERS_BY_COUNTRY_SQL = _over_warehouse("""
+SELECT u.country, CAST(COUNT(DISTINCT r.user_id) AS DOUBLE) AS users_estimate, COUNT(*) AS ratings
+FROM loaded_ratings r JOIN loaded_users u ON r.user_id = u.id GROUP BY u.country
+""")
+
+APPROX_HEAVY_HITTER_MOVIES_SQL = _over_warehouse("""
+SELECT movie_id, CAST(COUNT(*) AS DOUBLE) AS est_ratings FROM loaded_ratings GROUP BY movie_id
+HAVING COUNT(*) >= 0.01 * (SELECT COUNT(*) FROM loaded_ratings)
+""")
+
+VALIDATE_RATING_REQUESTS_SQL = f"""
+WITH known AS (SELECT DISTINCT {_strip('id')} AS id FROM lake_movies WHERE id IS NOT NULL),
+scored AS (
+  SELECT _seq, movie_id, score,
+         CASE WHEN {_strip('score')} = '' THEN 0.0
+              WHEN regexp_full_match({_strip('score')}, '{NUMBER_PATTERN}') THEN TRY_CAST({_strip('score')} AS DOUBLE)
+         END AS v
+  FROM rating_requests
+)
+SELECT _seq,
+       CASE WHEN movie_id IS NULL OR movie_id = '' OR score IS NULL THEN 'missing_field'
+            WHEN v IS NULL OR v < 1 OR v > 5 THEN 'score_out_of_range'
+            WHEN movie_id NOT IN (SELECT id FROM known) THEN 'unknown_movie'
+            ELSE 'ok' END AS status
+FROM scored
+"""
+
+INGEST_MOVIE_REQUESTS_SQL = f"""
+WITH next AS (
+  SELECT CAST(coalesce(floor(max(
+      CASE WHEN id IS NULL OR {_strip('id')} = '' THEN 0
+           WHEN regexp_full_match({_strip('id')}, '{NUMBER_PATTERN}') THEN TRY_CAST({_strip('id')} AS DOUBLE) END
+  )), 0) + 1 AS BIGINT) AS n FROM lake_movies
+), judged AS (
+  SELECT _seq, CASE WHEN title IS NULL OR title = '' OR genre IS NULL OR genre = '' THEN 'missing_field'
+                    ELSE 'created' END AS status
+  FROM movie_requests
+)
+SELECT _seq, status,
+       CASE WHEN status = 'created' THEN
+         (SELECT n FROM next) - 1 + row_number() OVER (PARTITION BY status ORDER BY _seq) END AS movie_id
+FROM judged
+"""
