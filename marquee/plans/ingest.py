@@ -66,10 +66,12 @@ def validate_rating_requests(requests: DataFrame, raw_movies: DataFrame) -> Data
 
 
 def lake_user_names(raw_users: DataFrame) -> DataFrame:
-    """(user_name, user_id) of the first lake line with each trimmed name."""
+    """(user_name, user_id) of the first lake line with each trimmed name
+    among the lines whose id reads as a number (a line without a usable id
+    is not a user that a rating could refer to)."""
     lines = raw_users.select(strip("name").alias("user_name"), read_int("id").alias("_uid"), "line_no")
     return (
-        lines.where(~is_blank(F.col("user_name")))
+        lines.where(~is_blank(F.col("user_name")) & F.col("_uid").isNotNull())
         .groupBy("user_name")
         .agg(F.min_by("_uid", "line_no").cast("long").alias("user_id"))
     )

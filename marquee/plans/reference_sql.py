@@ -410,3 +410,179 @@ SELECT _seq, status,
          (SELECT n FROM next) - 1 + row_number() OVER (PARTITION BY status ORDER BY _seq) END AS movie_id
 FROM judged
 """
+
+_TOP_MOVIES_BODY = mart_views.TOP_MOVIES_SQL.format(**_LOADED).strip()[4:]
+_BY_AGE_BODY = mart_views.AVG_RATING_BY_AGE_GROUP_SQL.format(**_LOADED).strip()[4:]
+_BY_COUNTRY_BODY = mart_views.AVG_RATING_BY_COUNTRY_SQL.format(**_LOADED).strip()[4:]
+_BEST_GENRE_BODY = mart_views.BEST_GENRE_SQL.format(**_LOADED).strip()[4:]
+
+
+def _as_cte(name: str, body: str) -> str:
+    """A mart query (its CTE list plus final SELECT) wrapped as one CTE."""
+    return f"{name} AS (WITH {body})"
+
+
+_REPORT_CTES = ", ".join(
+    [
+        _as_cte("r_top", _TOP_MOVIES_BODY),
+        _as_cte("r_age", _BY_AGE_BODY),
+        _as_cte("r_country", _BY_COUNTRY_BODY),
+        _as_cte("r_genre", _BEST_GENRE_BODY),
+        """r_most AS (
+  SELECT CAST(row_number() OVER (ORDER BY total_ratings DESC, title) AS INT) AS position, title, total_ratings
+  FROM (SELECT m.title, COUNT(*) AS total_ratings FROM loaded_ratings r JOIN loaded_movies m ON r.movie_id = m.id
+        GROUP BY m.title ORDER BY total_ratings DESC, m.title LIMIT 5))""",
+        """r_top_country AS (
+  SELECT u.country, COUNT(*) AS total_ratings FROM loaded_ratings r JOIN loaded_users u ON r.user_id = u.id
+  GROUP BY u.country ORDER BY total_ratings DESC, u.country LIMIT 1)""",
+    ]
+)
+
+RUN_ETL_REPORTS_SQL = f"""WITH {WAREHOUSE_CTES}, {_REPORT_CTES}
+SELECT 'top_movies' AS report, position, concat_ws(' / ', title, genre) AS label, avg_score, total_ratings FROM r_top
+UNION ALL SELECT 'best_genre', 1, genre, avg_score, total_ratings FROM r_genre
+UNION ALL SELECT 'top_country', 1, country, NULL, total_ratings FROM r_top_country
+UNION ALL SELECT 'avg_rating_by_age_group', position, age_group, avg_score, total_ratings FROM r_age
+"""
+
+RUN_SCRIPT_REPORTS_SQL = f"""WITH {WAREHOUSE_CTES}, {_REPORT_CTES}
+SELECT 'best_genre' AS report, 1 AS position, genre AS label, avg_score, total_ratings FROM r_genre
+UNION ALL SELECT 'most_rated_movies', position, title, NULL, total_ratings FROM r_most
+UNION ALL SELECT 'top_country', 1, country, NULL, total_ratings FROM r_top_country
+"""
+
+PUBLISH_MARTS_SQL = f"""WITH {WAREHOUSE_CTES}, {_REPORT_CTES}
+SELECT 'top_movies' AS view, position, concat_ws(' / ', title, genre) AS label, avg_score, total_ratings FROM r_top
+UNION ALL SELECT 'avg_rating_by_country', position, country, avg_score, total_ratings FROM r_country
+UNION ALL SELECT 'avg_rating_by_age_group', position, age_group, avg_score, total_ratings FROM r_age
+UNION ALL SELECT 'best_genre', 1, genre, avg_score, total_ratings FROM r_genre
+"""
+
+_CATALOG_STATS = f"""
+  SELECT {_blank('movie_id')} AS movie_id, COUNT(*) AS ratings_count, COUNT(v) AS numeric_scores, SUM(v) AS total
+  FROM (SELECT movie_id, {_CATALOG_VALUE} AS v FROM lake_ratings)
+  GROUP BY 1
+"""
+
+CATALOG_VS_MART_GAP_SQL = _over_warehouse(f"""
+SELECT movie_id, mart_avg, mart_count, catalog_avg, catalog_count,
+       (catalog_count IS DISTINCT FROM mart_count)
+         OR (catalog_avg IS DISTINCT FROM CAST(floor(mart_avg) AS BIGINT)) AS differs
+FROM (
+  SELECT m.id AS movie_id,
+         CASE WHEN coalesce(r.n, 0) > 0 THEN
+           CAST(CAST(((200 * r.s + r.n) // (2 * r.n)) AS DECIMAL(20,0)) / 100 AS DECIMAL(3,2)) END AS mart_avg,
+         coalesce(r.n, 0) AS mart_count,
+         CASE WHEN c.numeric_scores > 0 THEN CAST(floor(c.total / c.numeric_scores) AS BIGINT) END AS catalog_avg,
+         coalesce(c.ratings_count, 0) AS catalog_count
+  FROM loaded_movies m
+  LEFT JOIN (SELECT movie_id, CAST(SUM(score) AS BIGINT) AS s, COUNT(*) AS n FROM loaded_ratings GROUP BY 1) r
+    ON r.movie_id = m.id
+  JOIN lake_movies lm ON lm.line_no = m.line_no
+  LEFT JOIN ({_CATALOG_STATS}) c ON c.movie_id = {_blank('lm.id')}
+)
+""")
+
+_NEXT_ID = """(SELECT CAST(coalesce(floor(max(
+      CASE WHEN id IS NULL OR {strip} = '' THEN 0
+           WHEN regexp_full_match({strip}, '{pattern}') THEN TRY_CAST({strip} AS DOUBLE) END
+  )), 0) + 1 AS BIGINT) FROM {table})"""
+
+
+def _next_id(table: str) -> str:
+    return _NEXT_ID.format(strip=_strip("id"), pattern=NUMBER_PATTERN, table=table)
+
+
+_SCORE_VALUE = (
+    f"CASE WHEN {_strip('score')} = '' THEN 0.0 "
+    f"WHEN regexp_full_match({_strip('score')}, '{NUMBER_PATTERN}') THEN TRY_CAST({_strip('score')} AS DOUBLE) END"
+)
+
+# Every rating request with its numeric score ``v``, trimmed rater ``name``
+# and validation ``status`` (first failing rule, else 'ok').
+_RATING_STATUS = f"""
+  known AS (SELECT DISTINCT {_strip('id')} AS id FROM lake_movies WHERE id IS NOT NULL),
+  scored AS (
+    SELECT _seq, sent_at, movie_id, score, {_strip('user_name')} AS name, {_SCORE_VALUE} AS v FROM rating_requests
+  ),
+  validated AS (
+    SELECT _seq, sent_at, movie_id, name, v,
+           CASE WHEN movie_id IS NULL OR movie_id = '' OR score IS NULL THEN 'missing_field'
+                WHEN v IS NULL OR v < 1 OR v > 5 THEN 'score_out_of_range'
+                WHEN movie_id NOT IN (SELECT id FROM known) THEN 'unknown_movie'
+                ELSE 'ok' END AS status
+    FROM scored
+  )
+"""
+
+_RESOLVED = f"""
+  lake_names AS (
+    SELECT name, arg_min(uid, line_no) AS user_id FROM (
+      SELECT {_strip('name')} AS name, {_int('id')} AS uid, line_no FROM lake_users
+    ) WHERE name IS NOT NULL AND name <> '' AND uid IS NOT NULL GROUP BY name
+  ), firsts AS (
+    SELECT name, MIN(_seq) AS first_seq FROM validated WHERE status = 'ok' AND name IS NOT NULL AND name <> ''
+    GROUP BY name
+  ), resolved AS (
+    SELECT f.name AS user_name, CAST(l.user_id AS BIGINT) AS user_id, false AS created, f.first_seq
+    FROM firsts f JOIN lake_names l ON f.name = l.name
+    UNION ALL
+    SELECT f.name, {_next_id('lake_users')} - 1 + row_number() OVER (ORDER BY f.first_seq), true, f.first_seq
+    FROM firsts f WHERE f.name NOT IN (SELECT name FROM lake_names)
+  )
+"""
+
+RESOLVE_RATING_USERS_SQL = f"WITH {_RATING_STATUS}, {_RESOLVED} SELECT * FROM resolved"
+
+INGEST_RATING_REQUESTS_SQL = f"""WITH {_RATING_STATUS}, {_RESOLVED}
+SELECT v._seq,
+       CASE WHEN v.status = 'ok' THEN 'created' ELSE v.status END AS status,
+       CASE WHEN v.status = 'ok' THEN
+         {_next_id('lake_ratings')} - 1 + row_number() OVER (PARTITION BY v.status = 'ok' ORDER BY v._seq) END
+         AS rating_id,
+       CASE WHEN v.status <> 'ok' THEN NULL WHEN v.name IS NULL OR v.name = '' THEN 0 ELSE r.user_id END AS user_id,
+       CASE WHEN v.status = 'ok' THEN coalesce(r.created AND r.first_seq = v._seq, false) END AS new_user,
+       CASE WHEN v.status = 'ok' THEN v.v END AS score
+FROM validated v LEFT JOIN resolved r ON v.status = 'ok' AND r.user_name = v.name
+"""
+
+REQUEST_OUTCOMES_DAILY_SQL = f"""WITH {_RATING_STATUS}
+SELECT CAST(sent_at AT TIME ZONE 'UTC' AS DATE) AS day,
+       CASE WHEN status = 'ok' THEN 'created' ELSE status END AS status, COUNT(*) AS requests
+FROM validated GROUP BY 1, 2
+"""
+
+STREAM_RATING_STATS_BY_MOVIE_SQL = f"""WITH {_RATING_STATUS}
+SELECT movie_id, COUNT(*) AS requests, AVG(v) AS avg_score, MAX(sent_at AT TIME ZONE 'UTC') AS last_sent_at
+FROM validated WHERE status = 'ok' GROUP BY movie_id
+"""
+
+STREAM_HOURLY_REQUEST_COUNTS_SQL = f"""WITH {_RATING_STATUS}
+SELECT time_bucket(INTERVAL 1 HOUR, sent_at AT TIME ZONE 'UTC') AS window_start,
+       time_bucket(INTERVAL 1 HOUR, sent_at AT TIME ZONE 'UTC') + INTERVAL 1 HOUR AS window_end,
+       COUNT(*) AS requests, COUNT(*) FILTER (WHERE status = 'ok') AS accepted
+FROM validated GROUP BY 1, 2
+"""
+
+STREAM_RETRY_DEDUP_SQL = """
+SELECT _seq, sent_at AT TIME ZONE 'UTC' AS sent_at, movie_id, user_name, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY sent_at, movie_id, user_name, score ORDER BY _seq) AS rn
+  FROM rating_requests
+) WHERE rn = 1
+"""
+
+STREAM_LATE_REQUESTS_SQL = """
+SELECT _seq, sent_at AT TIME ZONE 'UTC' AS sent_at, high AT TIME ZONE 'UTC' AS high,
+       CAST(floor(epoch_us(high) / 1000000 - epoch_us(sent_at) / 1000000) AS BIGINT) AS lag_seconds
+FROM (
+  SELECT _seq, sent_at,
+         MAX(sent_at) OVER (ORDER BY _seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high
+  FROM rating_requests
+) WHERE sent_at < high - INTERVAL 1 HOUR
+"""
+
+STREAM_CATALOG_COUNTS_SQL = f"""
+SELECT movie_id, ratings_count, numeric_scores,
+       CASE WHEN numeric_scores > 0 THEN CAST(floor(total / numeric_scores) AS BIGINT) END AS avg_rating
+FROM ({_CATALOG_STATS})
+"""

@@ -87,7 +87,7 @@ def rating_outcomes(folder):
     by_name = {}
     for r in sorted(users, key=lambda r: r["line_no"]):
         name = strip(r["name"])
-        if name and name not in by_name:
+        if name and name not in by_name and as_int(r["id"]) is not None:
             by_name[name] = as_int(r["id"])
     next_user = next_id(users)
     next_rating = next_id(rows(folder, "lake_ratings"))
