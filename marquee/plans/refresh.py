@@ -3,7 +3,7 @@
 A refresh runs in three steps:
 
 1. **Stage.** Every lake line is classified once (see
-   :func:`marquee.plans.warehouse.classified_lake`) and written to a staging
+   :func:`marquee.operators.cleaning.classify_lines`) and written to a staging
    folder. An :class:`~pyspark.sql.Observation` on that same write collects
    the per-table counts (lines, cast failures, cleaned, set aside, loaded), so
    no second pass over the lake is needed to report them. Ratings are

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.cleaning import classify_lines, clean_movies, clean_ratings, clean_users
+from marquee.operators.cleaning import clean_movies, clean_ratings, clean_users
 from marquee.sources.lake import Lake
 
 WAREHOUSE_COLUMNS = {
@@ -81,47 +81,22 @@ def loaded_warehouse(lake: Lake) -> Warehouse:
     return Warehouse(movies=movies, users=users, ratings=ratings)
 
 
-def classified_lake(lake: Lake) -> dict[str, DataFrame]:
-    """Every lake line with its refresh outcome.
-
-    ``outcome`` is one of 'cast', 'range', 'duplicate' (dropped or set aside
-    by the cleaning), 'not_null', 'foreign_key' (set aside by the integrity
-    rules) or 'loaded'.
-    """
-    out = {}
-    for table in ("movies", "users"):
-        lines = classify_lines(table, lake.table(table))
-        text = REQUIRED_TEXT[table]
-        out[table] = lines.withColumn(
-            "outcome",
-            F.when((F.col("outcome") == "kept") & F.col(text).isNull(), F.lit("not_null"))
-            .when(F.col("outcome") == "kept", F.lit("loaded"))
-            .otherwise(F.col("outcome")),
-        )
-    loaded_users = out["users"].where(F.col("outcome") == "loaded")
-    loaded_movies = out["movies"].where(F.col("outcome") == "loaded")
-    out["ratings"] = classify_ratings(classify_lines("ratings", lake.ratings), loaded_users, loaded_movies)
-    return out
-
-
 def classify_ratings(lines: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
-    """Mark kept rating lines 'loaded' or 'foreign_key'."""
-    kept = lines.where(F.col("outcome") == "kept")
-    rest = lines.where(F.col("outcome") != "kept")
-    good = with_known_references(kept, users, movies).withColumn("outcome", F.lit("loaded"))
-    bad = kept.join(good.select("line_no"), "line_no", "left_anti").withColumn(
-        "outcome", F.lit("foreign_key")
-    )
+    """Mark kept rating lines 'loaded' or 'foreign_key' in one pass: each
+    kept line is left-joined to the user and movie id sets (one row per id),
+    so the ratings are never joined against themselves."""
     cols = lines.columns
-    return rest.select(*cols).unionByName(good.select(*cols)).unionByName(bad.select(*cols))
-
-
-def quarantine_rows(classified: dict[str, DataFrame]) -> DataFrame:
-    """(table, line_no, reason) of every line set aside by the refresh."""
-    parts = [
-        classified[t]
-        .where(F.col("outcome").isin("cast", "not_null", "foreign_key"))
-        .select(F.lit(t).alias("table"), "line_no", F.col("outcome").alias("reason"))
-        for t in ("movies", "users", "ratings")
-    ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    user_ids = users.select(F.col("id").alias("_uid"), F.lit(True).alias("_has_user"))
+    movie_ids = movies.select(F.col("id").alias("_mid"), F.lit(True).alias("_has_movie"))
+    kept = F.col("outcome") == "kept"
+    joined = lines.join(user_ids, kept & (F.col("user_id") == F.col("_uid")), "left").join(
+        movie_ids, kept & (F.col("movie_id") == F.col("_mid")), "left"
+    )
+    resolved = (F.col("user_id") != 0) & F.col("_has_user").isNotNull() & F.col("_has_movie").isNotNull()
+    outcome = (
+        F.when(~kept, F.col("outcome"))
+        .when(resolved, F.lit("loaded"))
+        .otherwise(F.lit("foreign_key"))
+    )
+    return joined.withColumn("outcome", outcome).select(*cols)
+
