@@ -586,3 +586,89 @@ SELECT movie_id, ratings_count, numeric_scores,
        CASE WHEN numeric_scores > 0 THEN CAST(floor(total / numeric_scores) AS BIGINT) END AS avg_rating
 FROM ({_CATALOG_STATS})
 """
+
+
+def _strict(c: str) -> str:
+    return f"(CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+') THEN TRY_CAST({c} AS INTEGER) END)"
+
+
+def _bad(c: str) -> str:
+    return f"({c} IS NOT NULL AND {c} <> '' AND {_strict(c)} IS NULL)"
+
+
+BULK_LOAD_STRICT_SQL = f"""
+WITH m AS (
+  SELECT {_strict('id')} AS id, NULLIF(title, '') AS title, {_bad('id')} OR {_bad('year')} AS bad FROM lake_movies
+), m_ok AS (
+  SELECT COUNT(*) FILTER (WHERE bad) + COUNT(*) FILTER (WHERE id IS NULL) + (COUNT(id) - COUNT(DISTINCT id))
+         + COUNT(*) FILTER (WHERE title IS NULL) = 0 AS ok, COUNT(*) AS n FROM m
+), u AS (
+  SELECT {_strict('id')} AS id, NULLIF(name, '') AS name, {_bad('id')} OR {_bad('age')} AS bad FROM lake_users
+), u_ok AS (
+  SELECT COUNT(*) FILTER (WHERE bad) + COUNT(*) FILTER (WHERE id IS NULL) + (COUNT(id) - COUNT(DISTINCT id))
+         + COUNT(*) FILTER (WHERE name IS NULL) = 0 AS ok, COUNT(*) AS n FROM u
+), r AS (
+  SELECT {_strict('id')} AS id, {_strict('user_id')} AS user_id, {_strict('movie_id')} AS movie_id,
+         {_strict('score')} AS score,
+         {_bad('id')} OR {_bad('user_id')} OR {_bad('movie_id')} OR {_bad('score')} AS bad
+  FROM lake_ratings
+), r_ok AS (
+  SELECT COUNT(*) FILTER (WHERE bad) + COUNT(*) FILTER (WHERE id IS NULL) + (COUNT(id) - COUNT(DISTINCT id))
+         + COUNT(*) FILTER (WHERE score NOT BETWEEN 1 AND 5)
+         + COUNT(*) FILTER (WHERE user_id IS NOT NULL AND (NOT (SELECT ok FROM u_ok)
+                                                          OR user_id NOT IN (SELECT id FROM u WHERE id IS NOT NULL)))
+         + COUNT(*) FILTER (WHERE movie_id IS NOT NULL AND (NOT (SELECT ok FROM m_ok)
+                                                            OR movie_id NOT IN (SELECT id FROM m WHERE id IS NOT NULL)))
+         = 0 AS ok, COUNT(*) AS n FROM r
+)
+SELECT 'movies' AS "table", ok AS loaded, CASE WHEN ok THEN n ELSE 0 END AS rows FROM m_ok
+UNION ALL SELECT 'users', ok, CASE WHEN ok THEN n ELSE 0 END FROM u_ok
+UNION ALL SELECT 'ratings', ok, CASE WHEN ok THEN n ELSE 0 END FROM r_ok
+"""
+
+INGEST_USER_REQUESTS_SQL = f"""
+WITH lake_ids AS (
+  SELECT DISTINCT CASE WHEN id IS NULL OR {_strip('id')} = '' THEN 0
+                       WHEN regexp_full_match({_strip('id')}, '{NUMBER_PATTERN}') THEN TRY_CAST({_strip('id')} AS DOUBLE)
+                  END AS v
+  FROM lake_users
+), base AS (
+  SELECT CAST(coalesce(floor(max(v)), 0) AS BIGINT) AS b FROM lake_ids
+), judged AS (
+  SELECT _seq, {_strip('name')} AS name, {_strip('id')} AS t,
+         CASE WHEN {_strip('name')} IS NULL OR {_strip('name')} = '' THEN 'missing_field'
+              WHEN id IS NOT NULL AND id <> ''
+                   AND NOT (regexp_full_match({_strip('id')}, '[0-9]+')
+                            AND TRY_CAST({_strip('id')} AS BIGINT) BETWEEN 1 AND 2147483647) THEN 'invalid_id'
+         END AS rejected,
+         CASE WHEN id IS NOT NULL AND id <> '' AND regexp_full_match({_strip('id')}, '[0-9]+')
+              THEN TRY_CAST({_strip('id')} AS BIGINT) END AS e
+  FROM user_requests
+), valid AS (
+  SELECT _seq, e, SUM(CASE WHEN e IS NULL THEN 1 ELSE 0 END) OVER w AS c
+  FROM judged WHERE rejected IS NULL
+  WINDOW w AS (ORDER BY _seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), running AS (
+  SELECT _seq, e, c,
+         greatest((SELECT b FROM base), coalesce(MAX(e - c) OVER incl, (SELECT b FROM base))) AS k_incl,
+         greatest((SELECT b FROM base), coalesce(MAX(e - c) OVER excl, (SELECT b FROM base))) AS k_excl,
+         MIN(_seq) OVER (PARTITION BY e) AS first_seq
+  FROM valid
+  WINDOW incl AS (ORDER BY _seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         excl AS (ORDER BY _seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+), autos AS (
+  SELECT _seq, c + k_incl AS auto_id FROM running WHERE e IS NULL
+), decided AS (
+  SELECT r._seq,
+         CASE WHEN r.e IS NULL THEN 'created'
+              WHEN r.e <= r.c + r.k_excl AND (
+                     r.e IN (SELECT v FROM lake_ids WHERE v IS NOT NULL) OR r._seq > r.first_seq
+                     OR EXISTS (SELECT 1 FROM autos a WHERE a.auto_id = r.e AND a._seq < r._seq))
+              THEN 'id_conflict' ELSE 'created' END AS status,
+         CASE WHEN r.e IS NULL THEN r.c + r.k_incl ELSE r.e END AS candidate
+  FROM running r
+)
+SELECT j._seq, coalesce(j.rejected, d.status) AS status,
+       CASE WHEN d.status = 'created' THEN CAST(d.candidate AS BIGINT) END AS user_id
+FROM judged j LEFT JOIN decided d ON j._seq = d._seq
+"""

@@ -130,3 +130,57 @@ def test_user_requests(spark, lake):
     ).withColumn("age", F.lit(None).cast("string")).withColumn("country", F.lit(None).cast("string"))
     got = rows(ingest.user_outcomes(requests, lake).orderBy("_seq"), "status", "user_id")
     assert got == [("created", 7), ("created", 20), ("created", 21), ("id_conflict", None), ("id_conflict", None)]
+
+
+def test_bulk_load_loads_clean_tables_and_rejects_a_bad_score(spark):
+    from marquee.plans.refresh import WarehouseStore, bulk_load_strict
+
+    # Made-up lake lines that bind cleanly, except one rating with score 512.
+    movies = spark.createDataFrame(
+        [("1", "Harbor Lights", "Drama", "2001", 0), ("2", "Night Bus", "", "", 1)],
+        "id STRING, title STRING, genre STRING, year STRING, line_no BIGINT",
+    )
+    users = spark.createDataFrame(
+        [("1", "Ana", "19", "Chile", 0), ("2", "Ben", None, "", 1)],
+        "id STRING, name STRING, age STRING, country STRING, line_no BIGINT",
+    )
+    ratings = spark.createDataFrame(
+        [("1", "1", "1", "5", None, 0), ("2", "2", "2", "512", None, 1), ("3", None, "2", "3", None, 2)],
+        "id STRING, user_id STRING, movie_id STRING, score STRING, comment STRING, line_no BIGINT",
+    )
+    store = WarehouseStore(spark, tempfile.mkdtemp(prefix="bulk-"), "bulk_test")
+    result = rows(bulk_load_strict(spark, Lake(movies, users, ratings), store), "table", "loaded", "rows")
+    assert result == [("movies", True, 2), ("users", True, 2), ("ratings", False, 0)]
+    assert store.table("ratings").count() == 0
+    assert sorted(rows(store.table("movies"), "id", "genre", "year")) == [(1, "Drama", 2001), (2, None, None)]
+    fixed = ratings.where("score != '512'")
+    result = rows(bulk_load_strict(spark, Lake(movies, users, fixed), store), "table", "loaded", "rows")
+    assert result == [("movies", True, 2), ("users", True, 2), ("ratings", True, 2)]
+
+
+def test_strict_refresh_succeeds_then_rejects_without_changing_the_warehouse(spark):
+    from marquee.plans.refresh import RefreshRejected, WarehouseStore, full_refresh
+
+    # Made-up clean lake: every id reads, every rating has a user and a movie.
+    movies = spark.createDataFrame(
+        [("1", "Harbor Lights", "Drama", "2001", 0), ("1", "Dup", "Drama", "2002", 1), ("2", "Night Bus", "Comedy", "", 2)],
+        "id STRING, title STRING, genre STRING, year STRING, line_no BIGINT",
+    )
+    users = spark.createDataFrame(
+        [("1", "Ana", "19", "Chile", 0), ("2", "Ben", "44", "Peru", 1)],
+        "id STRING, name STRING, age STRING, country STRING, line_no BIGINT",
+    )
+    ratings = spark.createDataFrame(
+        [("1", "1", "1", "5", None, 0), ("2", "2", "2", "4.5", None, 1), ("3", "2", "1", "9", None, 2)],
+        "id STRING, user_id STRING, movie_id STRING, score STRING, comment STRING, line_no BIGINT",
+    )
+    root = tempfile.mkdtemp(prefix="strict-")
+    store = WarehouseStore(spark, f"{root}/warehouse", "strict_test")
+    counts = rows(full_refresh(spark, Lake(movies, users, ratings), store, f"{root}/stage-1"), "table", "extracted", "cleaned", "loaded")
+    assert counts == [("movies", 3, 2, 2), ("users", 2, 2, 2), ("ratings", 3, 2, 2)]
+    assert sorted(rows(store.table("ratings"), "id", "score")) == [(1, 5), (2, 4)]
+    assert rows(spark.table("strict_test.best_genre"), "genre") == [("Drama",)]
+    anonymous = ratings.union(spark.createDataFrame([("4", "0", "1", "3", None, 3)], ratings.schema))
+    with pytest.raises(RefreshRejected):
+        full_refresh(spark, Lake(movies, users, anonymous), store, f"{root}/stage-2")
+    assert store.table("ratings").count() == 2
