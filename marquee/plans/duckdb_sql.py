@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for results that plain SQL can state.
+"""SQL in the DuckDB dialect for results that plain SQL can state.
 
 Each constant computes one query's result over the raw tables registered as
 views under their own names (``lake_movies``, ``lake_users``,
