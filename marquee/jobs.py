@@ -138,14 +138,16 @@ def next_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_movie_catalog_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_folder(spark, "movie_catalog_json")
-    exports.write_json_lines(exports.catalog_json(movie_catalog(spark, tables_dir)), folder)
-    return exports.read_json_lines(spark, folder)
+    listing = movie_catalog(spark, tables_dir)
+    exports.write_json_lines(exports.catalog_json(listing), folder)
+    return exports.read_json_lines(spark, folder, listing)
 
 
 def export_users_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_folder(spark, "users_json")
-    exports.write_json_lines(exports.users_json(list_users(spark, tables_dir)), folder)
-    return exports.read_json_lines(spark, folder)
+    listing = list_users(spark, tables_dir)
+    exports.write_json_lines(exports.users_json(listing), folder)
+    return exports.read_json_lines(spark, folder, listing)
 
 
 # -- checks and audits ---------------------------------------------------------

@@ -1,8 +1,11 @@
 """Sinks: JSON-lines listings and relational-database export.
 
 Listings are written as one JSON object per line with every key present
-(nulls are not dropped) and Unicode text unescaped, then read back as
-(line_no, json) rows so callers can check exactly what was written.
+(nulls are not dropped) and Unicode text unescaped, in ``line_no`` order
+(range-partitioned, sorted within each file). Reading back recovers each
+object's ``line_no`` from file order: the k-th object read is matched with
+the k-th smallest line number written, using bucketed running counts rather
+than one global sort. The objects themselves hold only the listing's keys.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ def catalog_json(catalog: DataFrame) -> DataFrame:
         "line_no",
         "avg_rating",
         "avg_rating_label",
-        json_object("line_no", "id", "title", "genre", "year", "ratings_count").alias("_obj"),
+        json_object("id", "title", "genre", "year", "ratings_count").alias("_obj"),
     )
     label = F.regexp_replace(F.to_json(F.array("avg_rating_label"), JSON_OPTIONS), r"^\[|\]$", "")
     avg = F.when(F.col("avg_rating").isNull(), label).otherwise(F.col("avg_rating").cast("string"))
@@ -38,21 +41,32 @@ def catalog_json(catalog: DataFrame) -> DataFrame:
 
 
 def users_json(users: DataFrame) -> DataFrame:
-    return users.select("line_no", json_object("line_no", "id", "name", "age", "country").alias("json"))
+    return users.select("line_no", json_object("id", "name", "age", "country").alias("json"))
 
 
 def write_json_lines(rows: DataFrame, folder: str) -> None:
-    """Write the ``json`` column as text files, one object per line."""
-    rows.select("json").write.mode("errorifexists").text(folder)
+    """Write the ``json`` column as text files, one object per line, in
+    ``line_no`` order."""
+    (
+        rows.repartitionByRange("line_no")
+        .sortWithinPartitions("line_no")
+        .select("json")
+        .write.mode("errorifexists")
+        .text(folder)
+    )
 
 
-def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """(line_no, json) of JSON-lines files that carry a ``line_no`` member."""
-    text = spark.read.text(folder)
-    return text.select(
-        F.get_json_object("value", "$.line_no").cast("long").alias("line_no"),
-        F.col("value").alias("json"),
-    )
+def read_json_lines(spark: SparkSession, folder: str, written: DataFrame) -> DataFrame:
+    """(line_no, json) of the objects in ``folder``; ``written`` holds the
+    ``line_no`` values that were written."""
+    from marquee.operators.sequence import number_in_order
+    from marquee.sources.csv import with_file_order
+
+    back = with_file_order(spark.read.text(folder), "_order")
+    read_rank = number_in_order(back, "_order", back.select("_order"), 0, "_rank")
+    line_nos = written.select("line_no")
+    written_rank = number_in_order(line_nos, "line_no", line_nos, 0, "_rank")
+    return read_rank.join(written_rank, "_rank").select("line_no", F.col("value").alias("json"))
 
 
 def export_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
