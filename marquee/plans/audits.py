@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -111,17 +109,24 @@ def namesake_movies(lake: Lake) -> DataFrame:
     )
 
 
-def fold_text_value(value: str | None) -> str | None:
-    """Trim, decompose (NFKD), drop combining marks, lower-case."""
-    if value is None:
-        return None
-    decomposed = unicodedata.normalize("NFKD", value.strip())
-    return "".join(ch for ch in decomposed if not unicodedata.combining(ch)).lower()
+def fold_text_udf():
+    """A pandas UDF folding text: trim, decompose (NFKD), drop combining
+    marks, lower-case. Everything it uses is defined inside it, so it is
+    shipped to the Python workers by value and does not need this package on
+    their import path."""
+
+    def fold(values: pd.Series) -> pd.Series:
+        import unicodedata as ud
+
+        def one(value):
+            if value is None:
+                return None
+            decomposed = ud.normalize("NFKD", value.strip())
+            return "".join(ch for ch in decomposed if not ud.combining(ch)).lower()
 
+        return values.map(one)
 
-@F.pandas_udf(StringType())
-def fold_text(values: pd.Series) -> pd.Series:
-    return values.map(fold_text_value)
+    return F.pandas_udf(fold, StringType())
 
 
 def country_spelling_variants(lake: Lake) -> DataFrame:
@@ -133,7 +138,7 @@ def country_spelling_variants(lake: Lake) -> DataFrame:
         clean_users(lake.users)
         .groupBy(F.col("country").alias("variant"))
         .agg(F.count(F.lit(1)).alias("users"))
-        .withColumn("folded", fold_text("variant"))
+        .withColumn("folded", fold_text_udf()("variant"))
     )
     shared = (
         variants.groupBy("folded")

@@ -52,7 +52,7 @@ class WarehouseStore:
 
     def __post_init__(self):
         self.root = self.root.rstrip("/")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/_database'")
 
     def name(self, table: str) -> str:
         return f"{self.database}.{table}"

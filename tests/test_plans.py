@@ -49,3 +49,21 @@ def test_refresh_twice_gives_identical_tables(spark):
     assert first_counts == second_counts
     for t, rows in first.items():
         assert_same_rows(store.table(t).collect(), rows)
+
+
+def test_country_spelling_variants_match_python_folding(spark):
+    import unicodedata
+    from collections import defaultdict
+
+    folder = tables_dir("odd")
+    users = jobs.clean_users(spark, folder).collect()
+    counts = defaultdict(int)
+    for r in users:
+        counts[r["country"]] += 1
+    groups = defaultdict(set)
+    for variant in counts:
+        decomposed = unicodedata.normalize("NFKD", variant.strip())
+        groups["".join(c for c in decomposed if not unicodedata.combining(c)).lower()].add(variant)
+    expected = {(f, v, counts[v]) for f, vs in groups.items() if len(vs) > 1 for v in vs}
+    got = {tuple(r) for r in jobs.country_spelling_variants(spark, folder).collect()}
+    assert got == expected
