@@ -40,17 +40,6 @@ def cast_failures(table: str, raw: DataFrame) -> DataFrame:
     )
 
 
-def cast_failed_lines(table: str, raw: DataFrame) -> DataFrame:
-    """(table, line_no) of lines with at least one unreadable number."""
-    spec = NUMERIC_FIELDS[table]
-    fails = [field_fails(f, True) for f in spec["required"]]
-    fails += [field_fails(f, False) for f in spec["optional"]]
-    cond = fails[0]
-    for c in fails[1:]:
-        cond = cond | c
-    return raw.where(cond).select(F.lit(table).alias("table"), "line_no")
-
-
 def check_primary_key(table: str, raw: DataFrame) -> DataFrame:
     """(table, id, lines) for ids that are null on some line or repeated.
 

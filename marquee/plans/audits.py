@@ -39,8 +39,8 @@ def check_primary_keys(lake: Lake) -> DataFrame:
 
 
 def check_required_text(lake: Lake) -> DataFrame:
-    movies = clean_movies(lake.movies).where(F.col("title").isNull())
-    users = clean_users(lake.users).where(F.col("name").isNull())
+    movies = checks.check_not_null(clean_movies(lake.movies), "title")
+    users = checks.check_not_null(clean_users(lake.users), "name")
     return movies.select(F.lit("movies").alias("table"), "id", "line_no").unionByName(
         users.select(F.lit("users").alias("table"), "id", "line_no")
     )

@@ -308,15 +308,3 @@ def run_script_reports(w: Warehouse) -> DataFrame:
         report_rows("top_country", top_country(w), F.col("country"), False, [F.lit(1)]),
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
-
-
-MART_VIEWS = ("top_movies", "avg_rating_by_country", "avg_rating_by_age_group", "best_genre")
-
-
-def mart_frames(w: Warehouse) -> dict[str, DataFrame]:
-    return {
-        "top_movies": top_movies(w),
-        "avg_rating_by_country": avg_rating_by_country(w),
-        "avg_rating_by_age_group": avg_rating_by_age_group(w),
-        "best_genre": best_genre(w),
-    }
