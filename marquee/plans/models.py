@@ -73,25 +73,32 @@ def movie_recommendations(w: Warehouse, k: int = 10, rank: int = 10, seed: int =
     """Ten unseen movies per rating user from a low-rank (ALS) model of the
     loaded scores.
 
-    ALS scores every user against every movie factor block internally; to
-    guarantee ``k`` unseen movies, each user's list is asked for ``k`` plus
-    the largest number of movies any user has seen, then seen movies are
+    To be sure of ``k`` unseen movies, a user who has seen ``s`` movies needs
+    the top ``k + s`` of the model. Users are grouped by ``s`` rounded up to a
+    power of two, and each group is asked for ``k`` plus its bound, so the
+    lists stay within about twice (users * k + ratings) in total, even when
+    one user has seen a large share of all movies. Seen movies are then
     removed and the best ``k`` kept."""
     from pyspark.ml.recommendation import ALS
+    from pyspark.sql import Window
 
     cells = w.ratings.groupBy("user_id", "movie_id").agg(F.avg("score").alias("score"))
     model = ALS(
         userCol="user_id", itemCol="movie_id", ratingCol="score", rank=rank, regParam=0.1,
         maxIter=10, seed=seed, coldStartStrategy="drop", nonnegative=True,
     ).fit(cells)
-    most_seen = cells.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
-    recs = model.recommendForAllUsers(k + int(most_seen))
-    exploded = recs.select("user_id", F.posexplode("recommendations").alias("_pos", "rec")).select(
+    seen = cells.groupBy("user_id").agg(F.count(F.lit(1)).alias("_seen"))
+    seen = seen.withColumn("_bound", F.ceil(F.log2(F.col("_seen"))).cast("int"))
+    bounds = sorted(r[0] for r in seen.select("_bound").distinct().collect())
+    lists = None
+    for bound in bounds:
+        users = seen.where(F.col("_bound") == bound).select("user_id")
+        part = model.recommendForUserSubset(users, k + 2**bound)
+        lists = part if lists is None else lists.unionByName(part)
+    exploded = lists.select("user_id", F.posexplode("recommendations").alias("_pos", "rec")).select(
         "user_id", "_pos", F.col("rec.movie_id").alias("movie_id"), F.col("rec.rating").alias("predicted_score")
     )
     unseen = exploded.join(cells.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
-    from pyspark.sql import Window
-
     order = Window.partitionBy("user_id").orderBy(F.col("_pos"))
     return (
         unseen.withColumn("position", F.row_number().over(order).cast("int"))
