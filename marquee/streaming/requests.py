@@ -1,10 +1,12 @@
 """Per-request stream checks whose state is a small table of their own.
 
 Both jobs process each micro-batch in ``_seq`` order with ``foreachBatch``
-and keep what later batches need (the newest send time seen, the keys of
-kept requests) as per-batch Parquet folders next to the query checkpoint.
-A replayed batch finds its output folder in place and does nothing, so the
-result does not depend on batch boundaries or restarts.
+and keep what later batches need as a state snapshot per batch id next to
+the query checkpoint: the newest send time seen, or the keys of kept
+requests sent within the dedup horizon of it. Each batch reads only the
+latest earlier snapshot, so state stays bounded by send time. A replayed
+batch finds its output folder in place and does nothing, so the result does
+not depend on batch boundaries or restarts.
 """
 
 from __future__ import annotations
@@ -26,6 +28,24 @@ def _batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(folder)
 
 
+def _latest_state(spark: SparkSession, folder: str, before: int, schema: str) -> DataFrame:
+    """The newest state snapshot written by a batch earlier than ``before``."""
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ids = [
+        int(st.getPath().getName().split("=", 1)[1])
+        for st in fs.listStatus(p)
+        if st.getPath().getName().startswith("batch=")
+    ]
+    earlier = [i for i in ids if i < before]
+    if not earlier:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{folder}/batch={max(earlier)}")
+
+
 def _run(stream: DataFrame, each_batch, checkpoint: str) -> None:
     query = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -39,7 +59,7 @@ def stream_late_requests(spark: SparkSession, requests: DataFrame, work_dir: str
         session = batch.sparkSession
         if path_exists(session, f"{out}/batch={batch_id}"):
             return
-        prior = _batches(session, state, "high TIMESTAMP").agg(F.max("high")).first()[0]
+        prior = _latest_state(session, state, batch_id, "high TIMESTAMP").agg(F.max("high")).first()[0]
         rows = running_max_before(batch.select("_seq", "sent_at"), "_seq", "sent_at", "_high_in_batch")
         high = F.greatest(F.col("_high_in_batch"), F.lit(prior).cast("timestamp")) if prior else F.col("_high_in_batch")
         late = rows.withColumn("high", high).where(
@@ -50,7 +70,10 @@ def stream_late_requests(spark: SparkSession, requests: DataFrame, work_dir: str
             "high",
             F.floor(F.unix_micros("high") / 1_000_000 - F.unix_micros("sent_at") / 1_000_000).cast("long").alias("lag_seconds"),
         )
-        write_once(session, batch.agg(F.max("sent_at").alias("high")), f"{state}/batch={batch_id}")
+        newest = batch.agg(F.max("sent_at").alias("high"))
+        if prior is not None:
+            newest = newest.select(F.greatest(F.col("high"), F.lit(prior).cast("timestamp")).alias("high"))
+        write_once(session, newest, f"{state}/batch={batch_id}")
         write_once(session, late, f"{out}/batch={batch_id}")
 
     _run(requests, each_batch, f"{work_dir}/checkpoint")
@@ -68,18 +91,21 @@ def stream_retry_dedup(spark: SparkSession, requests: DataFrame, work_dir: str)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        if path_exists(session, f"{out}/batch={batch_id}"):
+        if path_exists(session, f"{state}/batch={batch_id}"):
             return
         w = Window.partitionBy(*[F.col(k) for k in RETRY_KEY]).orderBy("_seq")
         firsts = batch.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-        low = batch.agg(F.min("sent_at")).first()[0]
-        seen = _batches(session, state, schema)
-        if low is not None:
-            seen = seen.where(F.col("sent_at") >= F.lit(low) - F.expr(f"INTERVAL {DEDUP_HORIZON_SECONDS} SECONDS"))
+        seen = _latest_state(session, state, batch_id, schema)
         cond = [firsts[k].eqNullSafe(seen[k]) for k in RETRY_KEY]
         kept = firsts.join(seen, cond, "left_anti").select(*[c.split(" ")[0] for c in schema.split(", ")])
         write_once(session, kept, f"{out}/batch={batch_id}")
-        write_once(session, session.read.parquet(f"{out}/batch={batch_id}"), f"{state}/batch={batch_id}")
+        kept_now = session.read.parquet(f"{out}/batch={batch_id}")
+        remembered = seen.unionByName(kept_now)
+        high = remembered.agg(F.max("sent_at")).first()[0]
+        if high is not None:
+            horizon = F.lit(high) - F.expr(f"INTERVAL {DEDUP_HORIZON_SECONDS} SECONDS")
+            remembered = remembered.where(F.col("sent_at") >= horizon)
+        write_once(session, remembered, f"{state}/batch={batch_id}")
 
     _run(requests, each_batch, f"{work_dir}/checkpoint")
     return _batches(spark, out, schema).select("_seq", "sent_at", "movie_id", "user_name", "score")
