@@ -127,3 +127,15 @@ def test_co_rated_pairs_match_brute_force(spark, folder, loaded, limits):
             expected[(a, pos)] = (b, -neg)
     got = models.co_rated_movie_pairs(jobs.warehouse(spark, folder), **limits).collect()
     assert {(r["movie_id"], r["position"]): (r["other_movie_id"], r["common_users"]) for r in got} == expected
+
+
+def test_components_on_a_long_chain(spark):
+    from marquee.operators.graph import bipartite_components
+
+    # Made-up chain: user i rated movies i and i + 1, so everything is one
+    # component whose smallest movie is 0; a second chain starts at 1000.
+    edges = [(i, i) for i in range(300)] + [(i, i + 1) for i in range(300)]
+    edges += [(5000 + i, 1000 + i) for i in range(5)] + [(5000 + i, 1001 + i) for i in range(5)]
+    df = spark.createDataFrame(edges, "user_id INT, movie_id INT")
+    got = {r["user_id"]: r["component"] for r in bipartite_components(df).collect()}
+    assert got == {**{i: 0 for i in range(300)}, **{5000 + i: 1000 for i in range(5)}}
