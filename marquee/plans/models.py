@@ -63,9 +63,12 @@ def movie_baseline_scores(w: Warehouse, lam: float = BIAS_LAMBDA, tol: float = B
         if moved is None or moved <= tol:
             break
     counts = cells.groupBy("movie_id").agg(F.sum("n").alias("ratings"))
-    out = counts.join(b_m, "movie_id").select(
-        "movie_id", "ratings", (F.lit(mu) + F.col("b_m")).alias("adjusted_score")
+    out = (
+        counts.join(b_m, "movie_id")
+        .select("movie_id", "ratings", (F.lit(mu) + F.col("b_m")).alias("adjusted_score"))
+        .checkpoint()
     )
+    cells.unpersist()
     return out
 
 
