@@ -33,7 +33,8 @@ def movie_baseline_scores(w: Warehouse, lam: float = BIAS_LAMBDA, tol: float = B
     user offset has a closed form, and the other way round. Ratings are
     reduced to (user, movie, count, sum) cells once; every round joins the
     cells with one offset table and aggregates. Rounds continue until no
-    offset moves by more than ``tol``.
+    offset moves by more than ``tol``. Only the movie offsets carry over
+    between rounds, so only they are checkpointed.
     """
     mu = w.ratings.select(F.avg("score")).first()[0]
     cells = (
@@ -48,7 +49,6 @@ def movie_baseline_scores(w: Warehouse, lam: float = BIAS_LAMBDA, tol: float = B
             cells.join(b_m, "movie_id")
             .groupBy("user_id")
             .agg(((F.sum("s") - F.sum("n") * mu - F.sum(F.col("n") * F.col("b_m"))) / (F.sum("n") + lam)).alias("b_u"))
-            .checkpoint()
         )
         new_m = (
             cells.join(b_u, "user_id")
