@@ -4,14 +4,17 @@ common(a, b) is the number of users who rated both a and b. Users are split
 by activity:
 
 - a *light* user (at most ``light_limit`` distinct movies) contributes its
-  movie pairs through a self-join on the user, at most ``light_limit``^2
-  rows per user, combined map-side by (a, b);
+  movie pairs a < b through a self-join on the user, fewer than
+  ``light_limit``^2 / 2 rows per user, combined map-side by (a, b) and
+  mirrored to (b, a) after counting;
 - a *heavy* user contributes per pair of movie blocks (``block`` movie ids
   per block): the user's in-block offsets are collected per block, one row
   is formed per (user, block pair), and each block pair accumulates the
   outer products in a dense ``block`` x ``block`` matrix inside
-  ``applyInPandas``. Heavy users are further spread over ``shards`` groups
-  per block pair, so no group grows with one user's history.
+  ``applyInPandas`` (or, when the group's outer products are small, counts
+  encoded offset pairs directly). Heavy users are further spread over
+  ``shards`` groups per block pair, so no group grows with one user's
+  history.
 
 Both parts are summed per (a, b); nothing is sampled or capped.
 """
@@ -32,17 +35,27 @@ PAIR_SCHEMA = "movie_id INT, other_movie_id INT, common_users BIGINT"
 
 def _block_pair_counts(block: int):
     def count(pdf: pd.DataFrame) -> pd.DataFrame:
-        matrix = np.zeros((block, block), dtype=np.int64)
-        for offs_a, offs_b in zip(pdf["offs_a"], pdf["offs_b"]):
-            matrix[np.ix_(np.asarray(offs_a), np.asarray(offs_b))] += 1
-        ia, ib = np.nonzero(matrix)
+        offs_a = [np.asarray(o, dtype=np.int64) for o in pdf["offs_a"]]
+        offs_b = [np.asarray(o, dtype=np.int64) for o in pdf["offs_b"]]
+        work = sum(len(a) * len(b) for a, b in zip(offs_a, offs_b))
+        if work * 4 < block * block:
+            # Few increments: count encoded (a, b) offsets directly.
+            keys = np.concatenate([np.add.outer(a * block, b).ravel() for a, b in zip(offs_a, offs_b)])
+            uniq, counts = np.unique(keys, return_counts=True)
+            ia, ib = np.divmod(uniq, block)
+        else:
+            matrix = np.zeros((block, block), dtype=np.int64)
+            for a, b in zip(offs_a, offs_b):
+                matrix[np.ix_(a, b)] += 1
+            ia, ib = np.nonzero(matrix)
+            counts = matrix[ia, ib]
         base_a = int(pdf["block_a"].iloc[0]) * block
         base_b = int(pdf["block_b"].iloc[0]) * block
         return pd.DataFrame(
             {
                 "movie_id": (base_a + ia).astype("int32"),
                 "other_movie_id": (base_b + ib).astype("int32"),
-                "common_users": matrix[ia, ib].astype("int64"),
+                "common_users": counts.astype("int64"),
             }
         )
 
@@ -54,19 +67,24 @@ def co_rated_counts(
 ) -> DataFrame:
     """(movie_id, other_movie_id, common_users) for every ordered pair of
     different movies with at least one common user. ``cells`` holds
-    (user_id, movie_id) rows; repeats are removed here."""
-    cells = cells.select("user_id", "movie_id").distinct()
+    (user_id, movie_id) rows; repeats are removed here, and the distinct
+    cells are checkpointed because every branch below reads them."""
+    cells = cells.select("user_id", "movie_id").distinct().checkpoint()
     activity = cells.groupBy("user_id").agg(F.count(F.lit(1)).alias("_k"))
     tagged = cells.join(activity, "user_id")
 
     light = tagged.where(F.col("_k") <= light_limit).select("user_id", "movie_id")
     other = light.select("user_id", F.col("movie_id").alias("other_movie_id"))
-    light_pairs = (
+    half = (
         light.join(other, "user_id")
-        .where(F.col("movie_id") != F.col("other_movie_id"))
+        .where(F.col("movie_id") < F.col("other_movie_id"))
         .groupBy("movie_id", "other_movie_id")
         .agg(F.count(F.lit(1)).alias("common_users"))
     )
+    mirrored = half.select(
+        F.col("other_movie_id").alias("movie_id"), F.col("movie_id").alias("other_movie_id"), "common_users"
+    )
+    light_pairs = half.unionByName(mirrored)
 
     heavy = tagged.where(F.col("_k") > light_limit).select(
         "user_id",

@@ -28,15 +28,17 @@ EXACT_BELOW = 2_000
 
 def approx_distinct_raters_per_movie(w: Warehouse, exact_below: int = EXACT_BELOW) -> DataFrame:
     """Distinct raters per movie: a HyperLogLog++ sketch per movie, and an
-    exact count for the movies whose sketch estimate is small."""
-    sketched = w.ratings.groupBy("movie_id").agg(
+    exact count for the movies whose sketch estimate is small. The (movie,
+    user) pairs are checkpointed once, so both passes read them instead of
+    cleaning the lake twice."""
+    pairs = w.ratings.select("movie_id", "user_id").checkpoint()
+    sketched = pairs.groupBy("movie_id").agg(
         F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("raters_estimate")
     )
     large = sketched.where(F.col("raters_estimate") >= exact_below)
     small = sketched.where(F.col("raters_estimate") < exact_below).select("movie_id")
     exact = (
-        w.ratings.join(small, "movie_id", "left_semi")
-        .select("movie_id", "user_id")
+        pairs.join(small, "movie_id", "left_semi")
         .distinct()
         .groupBy("movie_id")
         .agg(F.count(F.lit(1)).cast("double").alias("raters_estimate"))
