@@ -78,9 +78,9 @@ def movie_recommendations(w: Warehouse, k: int = 10, rank: int = 10, seed: int =
 
     To be sure of ``k`` unseen movies, a user who has seen ``s`` movies needs
     the top ``k + s`` of the model. Users are grouped by ``s`` rounded up to a
-    power of two, and each group is asked for ``k`` plus its bound, so the
-    lists stay within about twice (users * k + ratings) in total, even when
-    one user has seen a large share of all movies. Seen movies are then
+    power of four, and each group is asked for ``k`` plus its bound, so the
+    lists stay within users * k + 4 * ratings in total, even when one user
+    has seen a large share of all movies, with one scoring pass per group. Seen movies are then
     removed and the best ``k`` kept."""
     from pyspark.ml.recommendation import ALS
     from pyspark.sql import Window
@@ -91,12 +91,12 @@ def movie_recommendations(w: Warehouse, k: int = 10, rank: int = 10, seed: int =
         maxIter=10, seed=seed, coldStartStrategy="drop", nonnegative=True,
     ).fit(cells)
     seen = cells.groupBy("user_id").agg(F.count(F.lit(1)).alias("_seen"))
-    seen = seen.withColumn("_bound", F.ceil(F.log2(F.col("_seen"))).cast("int"))
+    seen = seen.withColumn("_bound", F.ceil(F.log(4.0, F.col("_seen")) - F.lit(1e-9)).cast("int"))
     bounds = sorted(r[0] for r in seen.select("_bound").distinct().collect())
     lists = None
     for bound in bounds:
         users = seen.where(F.col("_bound") == bound).select("user_id")
-        part = model.recommendForUserSubset(users, k + 2**bound)
+        part = model.recommendForUserSubset(users, k + 4**max(bound, 0))
         lists = part if lists is None else lists.unionByName(part)
     exploded = lists.select("user_id", F.posexplode("recommendations").alias("_pos", "rec")).select(
         "user_id", "_pos", F.col("rec.movie_id").alias("movie_id"), F.col("rec.rating").alias("predicted_score")
