@@ -279,7 +279,7 @@ def resolve_rating_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     lk = lake(spark, tables_dir)
     requests = requests_table(spark, tables_dir, "rating_requests")
     accepted = ingest.validate_rating_requests(requests, lk.movies).where("status = 'ok'")
-    next_user = ingest.next_id_values(lk)["users"]
+    next_user = ingest.next_id_values(lk, ("users",))["users"]
     return ingest.resolve_rating_users(accepted, lk.users, next_user, requests.select("_seq"))
 
 

@@ -70,15 +70,18 @@ def list_users(raw_users: DataFrame) -> DataFrame:
     return service_view(raw_users, USER_FIELDS)
 
 
-def next_ids(lake: Lake) -> DataFrame:
+def next_ids(lake: Lake, tables=("movies", "users", "ratings")) -> DataFrame:
     """Largest numeric id plus one per lake dataset; '' and null read as 0,
     other non-numbers are ignored, and an empty dataset gives 1."""
     parts = []
-    for table in ("movies", "users", "ratings"):
+    for table in tables:
         top = F.max(read_lake_id("id"))
         parts.append(
             lake.table(table).agg(
                 (F.coalesce(F.floor(top), F.lit(0)) + 1).cast("long").alias("next_id")
             ).select(F.lit(table).alias("table"), "next_id")
         )
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

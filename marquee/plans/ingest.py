@@ -38,8 +38,8 @@ def is_blank(c: Column) -> Column:
     return c.isNull() | (c == "")
 
 
-def next_id_values(lake: Lake) -> dict[str, int]:
-    return {r["table"]: int(r["next_id"]) for r in next_ids(lake).collect()}
+def next_id_values(lake: Lake, tables=("movies", "users", "ratings")) -> dict[str, int]:
+    return {r["table"]: int(r["next_id"]) for r in next_ids(lake, tables).collect()}
 
 
 def request_score(score: str = "score") -> Column:
@@ -103,7 +103,7 @@ def resolve_rating_users(
 def rating_outcomes(requests: DataFrame, lake: Lake, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """(_seq, status, rating_id, user_id, new_user, score, movie_id,
     user_name) for every rating request."""
-    ids = next_id_values(lake)
+    ids = next_id_values(lake, ("users", "ratings"))
     validated = validate_rating_requests(requests, lake.movies)
     accepted = validated.where(F.col("status") == OK)
     span = requests.select("_seq")
@@ -133,7 +133,7 @@ def rating_outcomes(requests: DataFrame, lake: Lake, rows_per_bucket: int = ROWS
 
 def movie_outcomes(requests: DataFrame, lake: Lake, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """(_seq, status, movie_id, title, genre, year) for every movie request."""
-    start = next_id_values(lake)["movies"]
+    start = next_id_values(lake, ("movies",))["movies"]
     status = F.when(is_blank(F.col("title")) | is_blank(F.col("genre")), F.lit(MISSING)).otherwise(F.lit(CREATED))
     judged = requests.withColumn("status", status)
     created = number_in_order(
@@ -149,7 +149,7 @@ def user_outcomes(requests: DataFrame, lake: Lake, rows_per_bucket: int = ROWS_P
     an earlier supplied request already has it; requests without an id take
     one more than the largest id taken so far (see
     :func:`marquee.operators.sequence.assign_with_supplied`)."""
-    base = next_id_values(lake)["users"] - 1
+    base = next_id_values(lake, ("users",))["users"] - 1
     name = strip("name")
     supplied_text = strip("id")
     has_id = ~is_blank(F.col("id"))
