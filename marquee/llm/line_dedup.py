@@ -80,27 +80,36 @@ def _confirm(pairs: DataFrame, items: DataFrame, docs: DataFrame, min_chars: int
     places = items.join(wanted, "item").groupBy(F.col("place.doc_id").alias("_id")).agg(F.collect_list("item").alias("items"))
     texts = docs.select("doc_id", "text").join(places, F.col("doc_id").eqNullSafe(F.col("_id"))).select("items", "text")
 
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column(0)
-            bounds = np.asarray(lists.offsets)
-            wanted_items = np.asarray(lists.values)
+            bounds, listed = np.asarray(lists.offsets), np.asarray(lists.values)
             for at, data, offsets in chunks(batch.column(1)):
-                starts, ends, _, found, chars = _split(data, offsets, min_chars)
-                keep = np.flatnonzero(np.isin(found.view(np.int64), wanted_items[bounds[at] : bounds[at + len(offsets) - 1]]))
-                hashes, cuts = _shingles(data, starts[keep], ends[keep], chars)
-                sets = [np.unique(hashes[a:b]).view(np.int64) for a, b in zip(cuts[:-1], cuts[1:])]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found[keep].view(np.int64)), pa.array(sets, pa.list_(pa.int64()))], ["item", "shingles"]
-                )
-
-    full = linking.saved(texts.mapInArrow(shingles, "item long, shingles array<long>").dropDuplicates(["item"]), "sets")
-    common = F.size(F.array_intersect("s_a", "s_b"))
+                starts, ends, _, found, _ = _split(data, offsets, min_chars)
+                keep = np.isin(found.view(np.int64), listed[bounds[at] : bounds[at + len(offsets) - 1]])
+                own = [data[a:b].tobytes().decode() for a, b in zip(starts[keep], ends[keep])]
+                yield pa.RecordBatch.from_arrays([pa.array(found[keep].view(np.int64)), pa.array(own, pa.string())], ["item", "line"])
+
+    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for _, data, offsets in chunks(pa.concat_arrays([batch.column(2), batch.column(3)])):
+                chars = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+                hashes, cuts = _shingles(data, offsets[:-1], offsets[1:], chars)
+                found += [np.unique(hashes[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
+            keep = []
+            for x, y in zip(found[: len(batch)], found[len(batch) :]):
+                common = len(np.intersect1d(x, y, assume_unique=True))
+                keep.append(100 * common >= percent * (len(x) + len(y) - common))
+            kept = batch.filter(pa.array(keep, pa.bool_()))
+            yield pa.RecordBatch.from_arrays(kept.columns[:2], ["a", "b"])
+
+    full = linking.saved(texts.mapInArrow(lines, "item long, line string").dropDuplicates(["item"]), "texts")
     return (
-        pairs.join(full.select(F.col("item").alias("a"), F.col("shingles").alias("s_a")), "a")
-        .join(full.select(F.col("item").alias("b"), F.col("shingles").alias("s_b")), "b")
-        .where(100 * common >= percent * (F.size("s_a") + F.size("s_b") - common))
-        .select("a", "b")
+        pairs.join(full.select(F.col("item").alias("a"), F.col("line").alias("line_a")), "a")
+        .join(full.select(F.col("item").alias("b"), F.col("line").alias("line_b")), "b")
+        .select("a", "b", "line_a", "line_b")
+        .mapInArrow(similar, "a long, b long")
     )
 
 
@@ -123,6 +132,10 @@ def repeated_lines(docs: DataFrame, min_chars: int = 20, percent: int = 80) -> D
     )
     labels = linking.components(links)
     labelled = linking.relabel(members, labels)
+    spots = linking.spot_pairs(labelled, linking.open_buckets(labelled), signatures, "<u2", least)
+    links = links.union(linking.saved(_confirm(spots, items, docs, min_chars, percent), "links"))
+    labels = linking.components(links)
+    labelled = linking.relabel(members, labels)
     rest = linking.cross_pairs(labelled, linking.open_buckets(labelled), signatures, "<u2", least)
     more = linking.saved(_confirm(rest, items, docs, min_chars, percent), "links")
     if not more.isEmpty():

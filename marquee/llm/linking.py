@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from marquee.workspace import run_folder
 
-#: Members outside a bucket's largest component that are compared with all
-#: its members in one step.
+#: Members that all others of a bucket are compared with in one step.
 PROBES = 32
+#: Signature comparisons in a bucket that need no further division.
+COMPARISONS = 1 << 20
 #: Spark's own setting: drop an execution's shuffle files when it has ended.
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -47,7 +48,9 @@ def binary_rows(column: pa.Array, dtype: str) -> np.ndarray:
     return data.view(dtype).reshape(len(values), -1)
 
 
-def candidate_pairs(members: DataFrame, probes: DataFrame, signatures: DataFrame, dtype: str, least: float) -> DataFrame:
+def candidate_pairs(
+    members: DataFrame, probes: DataFrame, signatures: DataFrame, dtype: str, least: float, closest: bool = False
+) -> DataFrame:
     """Pairs (a, b) of a probe and a member of the same bucket that carry
     different labels and whose signatures agree in a share ``least`` or more.
 
@@ -73,7 +76,11 @@ def candidate_pairs(members: DataFrame, probes: DataFrame, signatures: DataFrame
                 a, b = np.asarray(item)[rows_], np.asarray(probe_item)
                 differ = np.flatnonzero(np.asarray(label)[rows_] != np.asarray(probe_label))
                 own = binary_rows(signature, dtype)[rows_[differ]]
-                alike = differ[(own == binary_rows(probe_signature, dtype)[differ]).mean(axis=1) >= least]
+                share = (own == binary_rows(probe_signature, dtype)[differ]).mean(axis=1)
+                alike, share = differ[share >= least], share[share >= least]
+                if closest:
+                    alike = alike[np.lexsort((-share, rows_[alike]))]
+                    alike = alike[np.unique(rows_[alike], return_index=True)[1]]
                 found = np.unique(np.column_stack([np.minimum(a, b)[alike], np.maximum(a, b)[alike]]), axis=0)
                 yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
 
@@ -98,18 +105,29 @@ def shared_buckets(members: DataFrame) -> DataFrame:
 
 def open_buckets(members: DataFrame) -> DataFrame:
     """For buckets whose members carry more than one label: the most frequent
-    label and the number of members outside it.
+    label, the number of members, and that of members outside the label.
     members: bucket, item, label."""
     return (
         members.groupBy("bucket", "label")
         .agg(F.count(F.lit(1)).alias("_n"))
         .groupBy("bucket")
         .agg(F.max(F.struct("_n", "label")).alias("_top"), F.sum("_n").alias("_all"))
-        .select("bucket", F.col("_top.label").alias("main"), (F.col("_all") - F.col("_top._n")).alias("outside"))
+        .select(
+            "bucket", F.col("_top.label").alias("main"), F.col("_all").alias("size"), (F.col("_all") - F.col("_top._n")).alias("outside")
+        )
         .where("outside > 0")
     )
 
 
+def spot_pairs(members: DataFrame, buckets: DataFrame, signatures: DataFrame, dtype: str, least: float) -> DataFrame:
+    """The closest match of each member among about PROBES members of its
+    bucket. In a group with many links this connects nearly all of it."""
+    joined = members.join(buckets.select("bucket", "size"), "bucket")
+    drawn = F.pmod(F.xxhash64("item", "bucket"), F.col("size")) < PROBES
+    probes = joined.where(drawn).select("bucket", "item", "label", F.lit(0).alias("part"))
+    return candidate_pairs(joined.select("bucket", "item", "label"), probes, signatures, dtype, least, True)
+
+
 def cross_pairs(members: DataFrame, buckets: DataFrame, signatures: DataFrame, dtype: str, least: float) -> DataFrame:
     """Candidate pairs between differently labelled members of ``buckets``
     (from open_buckets): each member outside the main label meets all."""

@@ -4,8 +4,8 @@ A document is the set of its word shingles. Documents descend trees of
 buckets: a bucket picks some of the signature's minwise tokens, and its
 documents move on to one bucket for each token they hold there. Similar
 documents hold mostly the same tokens and stay together; others part soon.
-A bucket with few documents outside its largest known component is compared
-exhaustively and ends there. Independent trees repeat the search until a
+Once the documents outside a bucket's largest known component are few enough,
+they are compared with all of it, and the bucket ends there. Independent trees repeat the search until a
 pair at the threshold is missed with a probability of about 1e-6.
 
 Links are confirmed on the full shingle sets and joined by union-find.
@@ -23,15 +23,15 @@ from pyspark.sql import functions as F
 from marquee.llm import linking
 from marquee.llm.text_hash import chunks, minwise, mix, shingle_sets, word_hashes
 
-TOKENS = 64
+TOKENS = 128
 TREES = 9
 #: Buckets that a document of a large bucket moves on to.
 BRANCHES = 2
 #: Levels after which large buckets are compared as they are, in parts.
 DEPTH = 6
-#: A signature of 64 tokens falls four standard deviations below the
-#: threshold with a probability of 3e-5.
-SLACK = 0.2
+#: Four standard deviations of the share of 128 tokens that a pair at the
+#: threshold has in common; it shares fewer with a probability of 3e-5.
+SLACK = 0.14
 
 
 def _profiles(docs: DataFrame, words: int) -> DataFrame:
@@ -131,15 +131,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         _confirm(linking.star_pairs(members, signatures, "<u4", percent_kept), sets, docs, words, percent), "links"
     )
     labels = linking.components(links)
+    labelled = linking.relabel(members, labels)
+    spots = linking.spot_pairs(labelled, linking.open_buckets(labelled), signatures, "<u4", percent_kept)
+    links = links.union(linking.saved(_confirm(spots, sets, docs, words, percent), "links"))
+    labels = linking.components(links)
 
     found = None
     for depth in range(DEPTH + 1):
         labelled = linking.relabel(members, labels)
         mixed = linking.saved(linking.open_buckets(labelled), "open")
-        ready = mixed if depth == DEPTH else mixed.where(F.col("outside") <= linking.PROBES)
+        small = F.col("outside") * F.col("size") <= linking.COMPARISONS
+        ready = mixed if depth == DEPTH else mixed.where(small)
         pairs = linking.saved(linking.cross_pairs(labelled, ready, signatures, "<u4", percent_kept), "pairs")
         found = pairs if found is None else found.union(pairs)
-        large = mixed.where(F.col("outside") > linking.PROBES).select("bucket")
+        large = mixed.where(~small).select("bucket")
         if depth == DEPTH or large.isEmpty():
             break
         members = linking.saved(
