@@ -40,4 +40,4 @@ def floor_mean(total: Column, count: Column) -> Column:
     """
     count = count.cast("long")
     exact_multiple = total - F.pmod(total, count.cast("decimal(20,0)"))
-    return F.when(count > 0, (exact_multiple / count.cast("decimal(20,0)")).cast("long"))
+    return F.when(count > 0, (exact_multiple / count.cast("decimal(20,0)")).try_cast("long"))

@@ -43,7 +43,7 @@ WHITESPACE = "".join(ch for ch in map(chr, range(0x110000)) if ch.isspace())
 NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 # A strict integer: optional sign, then digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # A positive integer written with digits only (requested user ids).
 DIGITS_PATTERN = r"^[0-9]+$"
@@ -93,7 +93,7 @@ def read_number(c: Column | str) -> Column:
     return number_from_trimmed(strip(c))
 
 
-def read_decimal(c: Column | str, precision: int = 30, scale: int = 8) -> Column:
+def read_decimal(c: Column | str, precision: int = 38, scale: int = 12) -> Column:
     """Trimmed decimal/exponent text as an exact decimal, else null."""
     t = strip(c)
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast(f"decimal({precision},{scale})"))
@@ -117,10 +117,8 @@ def strict_int_fails(c: Column | str) -> Column:
 
 
 def read_lake_id(c: Column | str) -> Column:
-    """Id reading for next-id purposes: '' and null count as 0, other
-    non-numbers are ignored (null)."""
+    """Id reading for next-id purposes: '' and null count as 0; other
+    non-numbers and numbers beyond BIGINT are ignored (null)."""
     t = strip(c)
-    return (
-        F.when(col(c).isNull() | (t == ""), F.lit(0.0))
-        .when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
-    )
+    number = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+    return F.when(col(c).isNull() | (t == ""), F.lit(0.0)).when(F.abs(number) < float(2**63), number)

@@ -33,7 +33,7 @@ def catalog_score(score: str = "score"):
     """A raw score as the service reads it: '' is 0, decimal or exponent
     text is its exact value, anything else is not a number (null)."""
     text = blank_as_empty(score)
-    return F.when(text == "", F.lit(0).cast("decimal(30,8)")).otherwise(read_decimal(text))
+    return F.when(text == "", F.lit(0).cast("decimal(38,12)")).otherwise(read_decimal(text))
 
 
 def catalog_stats(raw_ratings: DataFrame) -> DataFrame:

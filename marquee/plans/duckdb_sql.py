@@ -176,9 +176,9 @@ FROM lake_users
 """
 
 _CATALOG_VALUE = (
-    f"(CASE WHEN {_blank('score')} = '' THEN 0::DECIMAL(30,8) "
+    f"(CASE WHEN {_blank('score')} = '' THEN 0::DECIMAL(38,12) "
     f"WHEN regexp_full_match({_blank('score')}, '{NUMBER_PATTERN}') "
-    f"THEN TRY_CAST({_blank('score')} AS DECIMAL(30,8)) END)"
+    f"THEN TRY_CAST({_blank('score')} AS DECIMAL(38,12)) END)"
 )
 
 MOVIE_CATALOG_SQL = f"""
@@ -517,9 +517,9 @@ _RATING_STATUS = f"""
 
 _RESOLVED = f"""
   lake_names AS (
-    SELECT name, arg_min(uid, line_no) AS user_id FROM (
+    SELECT name, arg_min_null(uid, line_no) AS user_id FROM (
       SELECT {_strip('name')} AS name, {_int('id')} AS uid, line_no FROM lake_users
-    ) WHERE name IS NOT NULL AND name <> '' AND uid IS NOT NULL GROUP BY name
+    ) WHERE name IS NOT NULL AND name <> '' GROUP BY name
   ), firsts AS (
     SELECT name, MIN(_seq) AS first_seq FROM validated WHERE status = 'ok' AND name IS NOT NULL AND name <> ''
     GROUP BY name

@@ -66,12 +66,12 @@ def validate_rating_requests(requests: DataFrame, raw_movies: DataFrame) -> Data
 
 
 def lake_user_names(raw_users: DataFrame) -> DataFrame:
-    """(user_name, user_id) of the first lake line with each trimmed name
-    among the lines whose id reads as a number (a line without a usable id
-    is not a user that a rating could refer to)."""
+    """(user_name, user_id) of the first lake line with each trimmed name.
+    user_id is null if that line's id is missing or unreadable: the name is
+    known all the same, so no second user is created for it."""
     lines = raw_users.select(strip("name").alias("user_name"), read_int("id").alias("_uid"), "line_no")
     return (
-        lines.where(~is_blank(F.col("user_name")) & F.col("_uid").isNotNull())
+        lines.where(~is_blank(F.col("user_name")))
         .groupBy("user_name")
         .agg(F.min_by("_uid", "line_no").cast("long").alias("user_id"))
     )
@@ -249,7 +249,8 @@ def ingest_rating_requests(
     new_users = out.where(F.col("new_user")).select(
         F.col("user_id").alias("id"), F.col("user_name").alias("name"), F.lit("").alias("age"), F.lit("").alias("country"), "_seq"
     )
-    lake.append("lake_users", new_users, "_seq", batch_id)
+    # User requests append batches of their own to the same table.
+    lake.append("lake_users", new_users, "_seq", f"{batch_id}-raters")
     ratings = out.where(F.col("status") == CREATED).select(
         F.col("rating_id").alias("id"), "user_id", "movie_id", score_text(F.col("score")).alias("score"), "_seq"
     )

@@ -19,7 +19,7 @@ def rewrite_lake_dataset(spark: SparkSession, raw: DataFrame, folder: str, colum
     with the k-th smallest ``line_no`` written; both ranks come from bucketed
     running counts, not a single global sort."""
     overwrite_csv(raw, folder, columns, "line_no")
-    back = scan_csv(spark, folder, multiline=True).withColumnRenamed("line_no", "_order")
+    back = scan_csv(spark, folder, columns, multiline=True).withColumnRenamed("line_no", "_order")
     read_rank = number_in_order(back, "_order", back.select("_order"), 0, "_rank")
     written = raw.select("line_no")
     written_rank = number_in_order(written, "line_no", written, 0, "_rank")

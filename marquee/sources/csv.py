@@ -14,12 +14,13 @@ reads each file in one task, so it is opt-in.
 from __future__ import annotations
 
 import unicodedata
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.text import blank_as_empty
-from marquee.sources.appendable import path_exists
+from marquee.sources.appendable import path_exists, rename
 
 READ_OPTIONS = {
     "header": "true",
@@ -42,18 +43,30 @@ WRITE_OPTIONS = {
 ROW_BITS = 33
 
 
-def normalize_column(name: str) -> str:
-    """Header normalisation: strip, NFKD, drop non-ASCII, spaces and hyphens
-    to '_', lower-case. Other punctuation stays."""
-    folded = unicodedata.normalize("NFKD", name.strip()).encode("ascii", "ignore").decode("ascii")
-    return folded.replace(" ", "_").replace("-", "_").lower()
+def _letters(name: str) -> str:
+    """A header's letters and digits, without case and accents."""
+    return "".join(ch for ch in unicodedata.normalize("NFKD", name.casefold()) if ch.isalnum())
 
 
-def normalize_columns(df: DataFrame) -> DataFrame:
-    names = [normalize_column(c) for c in df.columns]
-    if len(set(names)) != len(names):
-        raise ValueError(f"normalised headers collide: {names}")
-    return df.toDF(*names)
+def select_fields(df: DataFrame, fields) -> DataFrame:
+    """The columns of ``df`` whose headers stand for ``fields``, under these
+    names. Headers may differ from the fields in case, accents, padding and
+    punctuation. A field that no header or several headers stand for is an
+    error: guessing would load the wrong data."""
+    chosen = []
+    for field in fields:
+        found = [i for i, header in enumerate(df.columns) if _letters(header) == _letters(field)]
+        if len(found) != 1:
+            raise ValueError(f"{len(found)} headers of {df.columns} stand for field {field!r}")
+        chosen.append(found[0])
+    positions = [f"_{i}" for i in range(len(df.columns))]
+    return df.toDF(*positions).select(*[F.col(positions[i]).alias(f) for i, f in zip(chosen, fields)])
+
+
+def _part_numbers(path: str):
+    """The part numbers in a path as integers, so that part 100000 follows
+    part 99999."""
+    return F.transform(F.regexp_extract_all(path, F.lit("part[=-]([0-9]+)"), F.lit(1)), lambda n: n.cast("long"))
 
 
 def with_file_order(df: DataFrame, out: str = "line_no") -> DataFrame:
@@ -66,18 +79,18 @@ def with_file_order(df: DataFrame, out: str = "line_no") -> DataFrame:
     )
     splits = tagged.select("_file", "_start").distinct()
     ranked = splits.withColumn(
-        "_split", (F.row_number().over(Window.orderBy("_file", "_start")) - 1).cast("long")
+        "_split", (F.row_number().over(Window.orderBy(_part_numbers("_file"), "_file", "_start")) - 1).cast("long")
     )
     out_col = (F.col("_split") * F.lit(1 << ROW_BITS) + F.col("_row")).alias(out)
     return tagged.join(ranked, ["_file", "_start"]).select(*df.columns, out_col)
 
 
-def scan_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """All-text CSV scan with normalised headers and ``line_no``. Blank
-    lines are skipped, short rows are padded with nulls and extra fields
-    dropped."""
+def scan_csv(spark: SparkSession, path: str, fields, multiline: bool = False) -> DataFrame:
+    """All-text CSV scan of ``fields``, matched to the file's headers, with
+    ``line_no``. Blank lines are skipped, short rows are padded with nulls and
+    extra fields dropped."""
     raw = spark.read.options(**READ_OPTIONS).option("multiLine", str(multiline).lower()).csv(path)
-    return with_file_order(normalize_columns(raw))
+    return with_file_order(select_fields(raw, fields))
 
 
 def scan_raw(spark: SparkSession, path: str, fields, multiline: bool = False) -> DataFrame:
@@ -85,9 +98,8 @@ def scan_raw(spark: SparkSession, path: str, fields, multiline: bool = False) ->
     missing values as ''. A missing file gives no rows."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], "line_no BIGINT, " + ", ".join(f"{f} STRING" for f in fields))
-    df = scan_csv(spark, path, multiline)
-    cols = [blank_as_empty(f).alias(f) if f in df.columns else F.lit("").alias(f) for f in fields]
-    return df.select("line_no", *cols)
+    df = scan_csv(spark, path, fields, multiline)
+    return df.select("line_no", *[blank_as_empty(f).alias(f) for f in fields])
 
 
 def init_lake(spark: SparkSession, lake_dir: str, headers: dict[str, tuple]) -> None:
@@ -122,7 +134,11 @@ def append_csv(df: DataFrame, folder: str, columns, order: str | None = None) ->
 
 def overwrite_csv(df: DataFrame, folder: str, columns, order: str) -> None:
     """Write the dataset in ``columns`` order with nulls as empty fields,
-    keeping ``order`` as file order (range-partitioned, sorted within)."""
+    keeping ``order`` as file order (range-partitioned, sorted within).
+
+    The new files are complete before they take the folder's place. What was
+    there moves to a sibling folder, so ``df`` may read it until then."""
+    spark, attempt = df.sparkSession, f"{folder}-new-{uuid.uuid4().hex[:12]}"
     rows = df.select(order, *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in columns])
     (
         rows.repartitionByRange(order)
@@ -130,5 +146,8 @@ def overwrite_csv(df: DataFrame, folder: str, columns, order: str) -> None:
         .select(*columns)
         .write.mode("errorifexists")
         .options(**WRITE_OPTIONS)
-        .csv(folder)
+        .csv(attempt)
     )
+    if path_exists(spark, folder):
+        rename(spark, folder, attempt.replace("-new-", "-old-"))
+    rename(spark, attempt, folder)

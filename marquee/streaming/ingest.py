@@ -29,13 +29,17 @@ INGESTERS = {
 
 
 def request_stream(spark: SparkSession, source_dir: str, table: str, glob: str | None = None, files_per_batch: int = 1) -> DataFrame:
-    """A stream over the request files of ``table`` in ``source_dir``."""
-    return (
-        spark.readStream.schema(SCHEMAS[table])
-        .option("pathGlobFilter", glob or f"{table}.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+    """A stream over the rows of ``table`` in ``source_dir``.
+
+    The table, one file or a folder of part files, is read whole in the first
+    micro-batch, so its requests apply in arrival order whatever the order of
+    its files. With ``glob``, files of ``source_dir`` that match it are read
+    ``files_per_batch`` at a time, oldest first."""
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if glob is None:
+        # Spark streams a plain path only if it is a folder; a pattern may match a file too.
+        return reader.parquet(f"{source_dir.rstrip('/')}/{table}.parque[t]")
+    return reader.option("pathGlobFilter", glob).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
 
 
 def run_ingest_stream(

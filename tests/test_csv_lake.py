@@ -4,10 +4,11 @@ service's trimmed reading, and the cleaning helpers."""
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators.cleaning import dedup_keep_first, filter_score_range
-from marquee.sources.csv import append_csv, init_lake, normalize_column, scan_raw
+from marquee.sources.csv import append_csv, init_lake, overwrite_csv, scan_csv, scan_raw, select_fields
 
 FIELDS = ("id", "name", "age", "country")
 
@@ -38,8 +39,30 @@ def test_missing_dataset_reads_as_empty(spark):
     assert scan_raw(spark, tempfile.mkdtemp() + "/absent", FIELDS).count() == 0
 
 
-def test_header_normalisation():
-    assert [normalize_column(h) for h in (" ID ", "Títle", "User ID", "movie-id")] == ["id", "title", "user_id", "movie_id"]
+def test_each_field_needs_exactly_one_header(spark):
+    df = spark.createDataFrame([("1", "2", "3", "4")], [" ID ", "Títle", "User ID", "movie-id"])
+    got = select_fields(df, ["movie_id", "user_id", "id", "title"])
+    assert got.columns == ["movie_id", "user_id", "id", "title"] and tuple(got.first()) == ("4", "3", "1", "2")
+    for fields in (["genre"], ["movie id", "id", "score"]):
+        with pytest.raises(ValueError):
+            select_fields(df, fields)
+    with pytest.raises(ValueError):
+        select_fields(df.toDF("id", "ID.", "a", "b"), ["id"])
+
+
+def test_parts_follow_their_numbers(spark):
+    # Made-up part folders around the number where text order breaks.
+    root = tempfile.mkdtemp(prefix="csv-parts-")
+    for number, value in ((100000, "later"), (99999, "earlier")):
+        spark.createDataFrame([(value,)], "name STRING").write.option("header", "true").csv(f"{root}/part={number}")
+    assert [r.name for r in scan_csv(spark, root, ["name"]).orderBy("line_no").collect()] == ["earlier", "later"]
+
+
+def test_overwrite_replaces_an_existing_dataset(spark):
+    root = tempfile.mkdtemp(prefix="csv-rewrite-") + "/users"
+    for value in ("first", "second"):
+        overwrite_csv(spark.createDataFrame([(1, value)], "line_no BIGINT, name STRING"), root, ["name"], "line_no")
+        assert [r.name for r in scan_csv(spark, root, ["name"]).collect()] == [value]
 
 
 def test_range_filter_then_first_line_per_id(spark):

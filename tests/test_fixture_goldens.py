@@ -15,7 +15,7 @@ from marquee.operators.cleaning import clean_movies, clean_ratings, clean_users
 from marquee.plans import catalog, ingest, marts
 from marquee.plans.warehouse import loaded_warehouse
 from marquee.sources.csv import scan_csv
-from marquee.sources.lake import Lake
+from marquee.sources.lake import MOVIE_FIELDS, RATING_FIELDS, USER_FIELDS, Lake
 
 MOVIES = ' ID ,Títle,GENRE,Year\n1, Harbor Lights ,Drama,2001\n2,"Salt, Sand",,\n3,Harbor Lights,Drama,2015\n4,Night Bus,Comedy,1999.0\n4,Night Bus II,Comedy,2003\n5,Unseen,Western,1960\n'
 USERS = "id,name,age,country\n1,Ana,19,Chile\n2,Ben,20,Chile\n3,Caio,39, Peru\n4,Dora,49,Peru\n5,Eli,50,NA\n6,Fay,,\n6,Gus,30,Chile\n"
@@ -29,7 +29,11 @@ def lake(spark):
         os.makedirs(f"{root}/{name}")
         with open(f"{root}/{name}/part-0.csv", "w", encoding="utf-8") as f:
             f.write(text)
-    return Lake(*(scan_csv(spark, f"{root}/{name}") for name in ("movies", "users", "ratings")))
+    return Lake(
+        scan_csv(spark, f"{root}/movies", MOVIE_FIELDS),
+        scan_csv(spark, f"{root}/users", USER_FIELDS),
+        scan_csv(spark, f"{root}/ratings", RATING_FIELDS),
+    )
 
 
 def rows(df, *cols):

@@ -7,7 +7,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from marquee.functions import floor_mean, read_int, rounded_mean, strip
-from marquee.functions.text import WHITESPACE
+from marquee.functions.text import WHITESPACE, read_lake_id, read_strict_int
+from marquee.plans.catalog import catalog_stats
 
 
 def test_number_reading(spark):
@@ -45,3 +46,16 @@ def test_floor_mean_is_exact(spark, values):
         floor_mean(F.lit(total).cast("decimal(38,8)"), F.lit(len(values)))
     ).first()[0]
     assert got == expected
+
+
+def test_strict_integers_and_ids_beyond_bigint(spark):
+    df = spark.createDataFrame([("6\n",), ("6",), ("99999999999999999999",), ("1e400",), ("12",)], "t STRING")
+    rows = df.select(read_strict_int("t").alias("i"), read_lake_id("t").alias("id")).collect()
+    assert [r.i for r in rows] == [None, 6, None, None, 12]
+    assert [r.id for r in rows] == [6, 6, None, None, 12]
+
+
+def test_catalog_mean_keeps_all_digits(spark):
+    df = spark.createDataFrame([("1", "4.999999999"), ("2", "1e25"), ("2", "x")], "movie_id STRING, score STRING")
+    stats = catalog_stats(df).withColumn("mean", floor_mean(F.col("score_sum"), F.col("numeric_scores"))).collect()
+    assert {(r.movie_id, r.numeric_scores, r["mean"]) for r in stats} == {("1", 1, 4), ("2", 1, None)}

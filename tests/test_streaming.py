@@ -10,6 +10,7 @@ import pytest
 
 import sequential_model as model
 from conftest import tables_dir
+from marquee import jobs
 from marquee.sources.appendable import AppendableLake
 from marquee.sources.lake import Lake
 from marquee.streaming import aggregates
@@ -100,3 +101,13 @@ def test_hourly_counts_and_movie_stats_match_batch(spark, folder):
         if outcomes[r["_seq"]][0] == "created":
             counts[r["movie_id"]] += 1
     assert {r["movie_id"]: r["requests"] for r in stats} == dict(counts)
+
+
+def test_table_in_several_files_streams_whole(spark, tmp_path):
+    source = tables_dir("sf0.001")
+    for name in ("lake_movies", "lake_users", "lake_ratings"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    requests = spark.read.parquet(f"{source}/rating_requests.parquet")
+    requests.repartition(5).write.parquet(f"{tmp_path}/rating_requests.parquet")
+    results = [{tuple(r) for r in jobs.stream_ingest_ratings(spark, folder).collect()} for folder in (source, str(tmp_path))]
+    assert len(results[0]) == requests.count() and results[0] == results[1]
