@@ -134,7 +134,7 @@ def mix_sources(
     names = [r[0] for r in docs.select("source").distinct().collect()]
     names.sort(key=lambda s: (s is None, s or ""))
     order = spark.createDataFrame([(s, i) for i, s in enumerate(names)], "_source string, _place int")
-    placed = docs.join(order, F.col("source").eqNullSafe(F.col("_source")))
+    placed = docs.join(F.broadcast(order), F.col("source").eqNullSafe(F.col("_source")))
     streams = saved(_streams(placed, F.col("_place")), "streams")
     sizes = [0] * len(names)
     for r in streams.groupBy("place").agg(F.sum("size").alias("n")).collect():
