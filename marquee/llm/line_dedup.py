@@ -27,6 +27,11 @@ BANDS, ROWS = 12, 4
 SLACK = 0.24
 
 
+def _token_share(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Share of the minwise values that each row of two signatures has in common."""
+    return (a.view("<u2") == b.view("<u2")).mean(axis=1)
+
+
 def _split(data: np.ndarray, offsets: np.ndarray, min_chars: int):
     """Byte bounds and text number of the lines with ``min_chars`` or more
     characters, their hashes, and the byte positions where characters start."""
@@ -128,15 +133,15 @@ def repeated_lines(docs: DataFrame, min_chars: int = 20, percent: int = 80) -> D
     members = linking.saved(linking.shared_buckets(signatures.select("item", F.explode(bands).alias("bucket"))), "buckets")
     least = percent / 100 - SLACK
     links = linking.saved(
-        _confirm(linking.star_pairs(members, signatures, "<u2", least), items, docs, min_chars, percent), "links"
+        _confirm(linking.star_pairs(members, signatures, _token_share, least), items, docs, min_chars, percent), "links"
     )
     labels = linking.components(links)
     labelled = linking.relabel(members, labels)
-    spots = linking.spot_pairs(labelled, linking.open_buckets(labelled), signatures, "<u2", least)
+    spots = linking.spot_pairs(labelled, linking.open_buckets(labelled), signatures, _token_share, least)
     links = links.union(linking.saved(_confirm(spots, items, docs, min_chars, percent), "links"))
     labels = linking.components(links)
     labelled = linking.relabel(members, labels)
-    rest = linking.cross_pairs(labelled, linking.open_buckets(labelled), signatures, "<u2", least)
+    rest = linking.cross_pairs(labelled, linking.open_buckets(labelled), signatures, _token_share, least)
     more = linking.saved(_confirm(rest, items, docs, min_chars, percent), "links")
     if not more.isEmpty():
         labels = linking.components(links.union(more))

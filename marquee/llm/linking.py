@@ -10,7 +10,7 @@ at all. Only those pairs are returned for an exact check.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,8 @@ from marquee.workspace import run_folder
 PROBES = 32
 #: Signature comparisons in a bucket that need no further division.
 COMPARISONS = 1 << 20
+#: Estimated similarity of each row of one signature matrix to that of another.
+Likeness = Callable[[np.ndarray, np.ndarray], np.ndarray]
 #: Spark's own setting: drop an execution's shuffle files when it has ended.
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -40,19 +42,19 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
-def binary_rows(column: pa.Array, dtype: str) -> np.ndarray:
-    """Equal-length binary values as the rows of a matrix."""
+def binary_rows(column: pa.Array) -> np.ndarray:
+    """Equal-length binary values as the rows of a byte matrix."""
     values = column.cast(pa.large_binary())
     offsets = np.frombuffer(values.buffers()[1], np.int64)[values.offset : values.offset + len(values) + 1]
     data = np.frombuffer(values.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
-    return data.view(dtype).reshape(len(values), -1)
+    return data.reshape(len(values), -1)
 
 
 def candidate_pairs(
-    members: DataFrame, probes: DataFrame, signatures: DataFrame, dtype: str, least: float, closest: bool = False
+    members: DataFrame, probes: DataFrame, signatures: DataFrame, likeness: Likeness, least: float, closest: bool = False
 ) -> DataFrame:
     """Pairs (a, b) of a probe and a member of the same bucket that carry
-    different labels and whose signatures agree in a share ``least`` or more.
+    different labels and whose signatures have a likeness of ``least`` or more.
 
     members and probes: bucket, item, label; signatures: item, signature.
     Probes come with a column ``part``; a bucket's parts are compared with
@@ -75,8 +77,7 @@ def candidate_pairs(
                 rows_ = np.repeat(np.arange(len(batch)), counts)
                 a, b = np.asarray(item)[rows_], np.asarray(probe_item)
                 differ = np.flatnonzero(np.asarray(label)[rows_] != np.asarray(probe_label))
-                own = binary_rows(signature, dtype)[rows_[differ]]
-                share = (own == binary_rows(probe_signature, dtype)[differ]).mean(axis=1)
+                share = likeness(binary_rows(signature)[rows_[differ]], binary_rows(probe_signature)[differ])
                 alike, share = differ[share >= least], share[share >= least]
                 if closest:
                     alike = alike[np.lexsort((-share, rows_[alike]))]
@@ -87,14 +88,14 @@ def candidate_pairs(
     return rows.mapInArrow(compare, "a long, b long").distinct()
 
 
-def star_pairs(members: DataFrame, signatures: DataFrame, dtype: str, least: float) -> DataFrame:
+def star_pairs(members: DataFrame, signatures: DataFrame, likeness: Likeness, least: float) -> DataFrame:
     """Candidate pairs of each bucket's smallest item with its other members.
     members: bucket, item, for buckets of two or more."""
     own = members.withColumn("label", F.col("item"))
     centres = members.groupBy("bucket").agg(F.min("item").alias("item")).select(
         "bucket", "item", F.col("item").alias("label"), F.lit(0).alias("part")
     )
-    return candidate_pairs(own, centres, signatures, dtype, least)
+    return candidate_pairs(own, centres, signatures, likeness, least)
 
 
 def shared_buckets(members: DataFrame) -> DataFrame:
@@ -119,16 +120,16 @@ def open_buckets(members: DataFrame) -> DataFrame:
     )
 
 
-def spot_pairs(members: DataFrame, buckets: DataFrame, signatures: DataFrame, dtype: str, least: float) -> DataFrame:
+def spot_pairs(members: DataFrame, buckets: DataFrame, signatures: DataFrame, likeness: Likeness, least: float) -> DataFrame:
     """The closest match of each member among about PROBES members of its
     bucket. In a group with many links this connects nearly all of it."""
     joined = members.join(buckets.select("bucket", "size"), "bucket")
     drawn = F.pmod(F.xxhash64("item", "bucket"), F.col("size")) < PROBES
     probes = joined.where(drawn).select("bucket", "item", "label", F.lit(0).alias("part"))
-    return candidate_pairs(joined.select("bucket", "item", "label"), probes, signatures, dtype, least, True)
+    return candidate_pairs(joined.select("bucket", "item", "label"), probes, signatures, likeness, least, True)
 
 
-def cross_pairs(members: DataFrame, buckets: DataFrame, signatures: DataFrame, dtype: str, least: float) -> DataFrame:
+def cross_pairs(members: DataFrame, buckets: DataFrame, signatures: DataFrame, likeness: Likeness, least: float) -> DataFrame:
     """Candidate pairs between differently labelled members of ``buckets``
     (from open_buckets): each member outside the main label meets all."""
     joined = members.join(buckets, "bucket")
@@ -136,7 +137,7 @@ def cross_pairs(members: DataFrame, buckets: DataFrame, signatures: DataFrame, d
     probes = joined.where("label != main").select(
         "bucket", "item", "label", F.pmod(F.xxhash64("item"), parts).cast("int").alias("part")
     )
-    return candidate_pairs(joined.select("bucket", "item", "label"), probes, signatures, dtype, least)
+    return candidate_pairs(joined.select("bucket", "item", "label"), probes, signatures, likeness, least)
 
 
 def components(edges: DataFrame) -> DataFrame:

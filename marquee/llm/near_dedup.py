@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm import linking
-from marquee.llm.text_hash import chunks, minwise, mix, shingle_sets, word_hashes
+from marquee.llm.text_hash import bin_sketch, chunks, minwise, mix, shingle_sets, sketch_likeness, word_hashes
 
 TOKENS = 128
 TREES = 9
@@ -29,13 +29,15 @@ TREES = 9
 BRANCHES = 2
 #: Levels after which large buckets are compared as they are, in parts.
 DEPTH = 6
-#: Four standard deviations of the share of 128 tokens that a pair at the
-#: threshold has in common; it shares fewer with a probability of 3e-5.
-SLACK = 0.14
+#: Bins of the sketch that pairs are compared by before their full sets are.
+BINS = 512
+#: Four standard deviations of the likeness of two sketches whose sets are at
+#: the threshold; it is lower with a probability of 3e-5.
+SLACK = 0.07
 
 
 def _profiles(docs: DataFrame, words: int) -> DataFrame:
-    """(doc_id, n_shingles, item, signature): item identifies the set."""
+    """(doc_id, n_shingles, item, signature, sketch): item identifies the set."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -53,11 +55,12 @@ def _profiles(docs: DataFrame, words: int) -> DataFrame:
                         pa.array(np.diff(bounds)),
                         pa.array(item.view(np.int64)),
                         pa.array([row.tobytes() for row in signature], pa.binary()),
+                        pa.array([row.tobytes() for row in bin_sketch(flat, bounds, BINS)], pa.binary()),
                     ],
-                    ["doc_id", "n_shingles", "item", "signature"],
+                    ["doc_id", "n_shingles", "item", "signature", "sketch"],
                 )
 
-    schema = "doc_id long, n_shingles long, item long, signature binary"
+    schema = "doc_id long, n_shingles long, item long, signature binary, sketch binary"
     return docs.select("doc_id", "text").mapInArrow(profile, schema)
 
 
@@ -116,23 +119,26 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     each get the same result. A null doc_id takes part and is never kept,
     unless its whole group has none: then component_id is null and kept false.
     """
-    percent_kept = percent / 100 - SLACK
+    least = percent / 100 - SLACK
     profiles = linking.saved(_profiles(docs, words), "profiles")
     sets = linking.saved(
-        profiles.where("n_shingles > 0").groupBy("item").agg(F.min("doc_id").alias("doc_id"), F.min("signature").alias("signature")),
+        profiles.where("n_shingles > 0")
+        .groupBy("item")
+        .agg(F.min("doc_id").alias("doc_id"), F.min("signature").alias("signature"), F.min("sketch").alias("sketch")),
         "items",
     )
     signatures = sets.select("item", "signature")
+    sketches = sets.select("item", F.col("sketch").alias("signature"))
     members = linking.saved(
         linking.shared_buckets(_children(signatures.withColumn("bucket", F.lit(0).cast("long")), signatures, TREES, True)),
         "buckets",
     )
     links = linking.saved(
-        _confirm(linking.star_pairs(members, signatures, "<u4", percent_kept), sets, docs, words, percent), "links"
+        _confirm(linking.star_pairs(members, sketches, sketch_likeness, least), sets, docs, words, percent), "links"
     )
     labels = linking.components(links)
     labelled = linking.relabel(members, labels)
-    spots = linking.spot_pairs(labelled, linking.open_buckets(labelled), signatures, "<u4", percent_kept)
+    spots = linking.spot_pairs(labelled, linking.open_buckets(labelled), sketches, sketch_likeness, least)
     links = links.union(linking.saved(_confirm(spots, sets, docs, words, percent), "links"))
     labels = linking.components(links)
 
@@ -142,7 +148,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         mixed = linking.saved(linking.open_buckets(labelled), "open")
         small = F.col("outside") * F.col("size") <= linking.COMPARISONS
         ready = mixed if depth == DEPTH else mixed.where(small)
-        pairs = linking.saved(linking.cross_pairs(labelled, ready, signatures, "<u4", percent_kept), "pairs")
+        pairs = linking.saved(linking.cross_pairs(labelled, ready, sketches, sketch_likeness, least), "pairs")
         found = pairs if found is None else found.union(pairs)
         large = mixed.where(~small).select("bucket")
         if depth == DEPTH or large.isEmpty():

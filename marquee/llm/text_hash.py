@@ -121,3 +121,23 @@ def minwise(values: np.ndarray, bounds: np.ndarray, count: int) -> np.ndarray:
             out[full[at:to], k] = np.minimum.reduceat(keys, cuts)
         at = to
     return out
+
+
+def bin_sketch(values: np.ndarray, bounds: np.ndarray, bins: int) -> np.ndarray:
+    """(texts, bins) bytes: each text's values, sorted and distinct hashes, are
+    dealt into bins, and the smallest of each bin leaves a byte from 1 to 255.
+    An empty bin is 0. ``bins`` is a power of two."""
+    out = np.zeros((len(bounds) - 1, bins), np.uint8)
+    text = np.repeat(np.arange(len(out)), np.diff(bounds))
+    places = (values & np.uint64(bins - 1)).astype(np.int64)
+    marks = ((values >> np.uint64(16)) % np.uint64(255)).astype(np.uint8) + np.uint8(1)
+    # Of repeated places the last assignment stays: from large to small.
+    out[text[::-1], places[::-1]] = marks[::-1]
+    return out
+
+
+def sketch_likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Estimated Jaccard similarity of the sets behind each row of two
+    bin_sketch results: equal bins among those that either set reaches."""
+    reached = ((a | b) > 0).sum(axis=1)
+    return ((a == b) & (a > 0)).sum(axis=1) / np.maximum(reached, 1)

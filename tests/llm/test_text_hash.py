@@ -1,7 +1,7 @@
 import numpy as np
 import pyarrow as pa
 
-from marquee.llm.text_hash import chunks, minwise, shingle_sets, word_hashes
+from marquee.llm.text_hash import bin_sketch, chunks, minwise, shingle_sets, sketch_likeness, word_hashes
 
 
 def sets(texts, size=2):
@@ -26,3 +26,14 @@ def test_minima_estimate_similarity():
     a, b, none = minwise(values, np.array([0, 900, 1800, 1800]), 512)
     assert abs((a == b).mean() - 0.8) < 0.06
     assert (none == 0xFFFFFFFF).all()
+
+
+def test_sketches_estimate_similarity_closely():
+    rng = np.random.default_rng(2)
+    for size in (20, 200, 2000):
+        common, own, other = (rng.integers(0, 2**63, n, np.uint64) for n in (8 * size // 10, size // 10, size // 10))
+        values = np.concatenate([np.sort(np.append(common, own)), np.sort(np.append(common, other))])
+        a, b, none = bin_sketch(values, np.array([0, len(values) // 2, len(values), len(values)]), 512)
+        assert abs(sketch_likeness(a[None], b[None])[0] - 0.8) < 0.07
+        assert sketch_likeness(a[None], a[None])[0] == 1
+        assert not none.any() and sketch_likeness(none[None], none[None])[0] == 0
