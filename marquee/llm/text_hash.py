@@ -124,20 +124,26 @@ def minwise(values: np.ndarray, bounds: np.ndarray, count: int) -> np.ndarray:
 
 
 def bin_sketch(values: np.ndarray, bounds: np.ndarray, bins: int) -> np.ndarray:
-    """(texts, bins) bytes: each text's values, sorted and distinct hashes, are
-    dealt into bins, and the smallest of each bin leaves a byte from 1 to 255.
-    An empty bin is 0. ``bins`` is a power of two."""
-    out = np.zeros((len(bounds) - 1, bins), np.uint8)
-    text = np.repeat(np.arange(len(out)), np.diff(bounds))
+    """(texts, bins / 2) bytes: each text's values, sorted and distinct hashes,
+    are dealt into bins, and the smallest of each bin leaves a mark from 1 to
+    15. An empty bin is 0. A row holds the lowest bit of all marks, then the
+    next one, and so on. ``bins`` is a power of two from 64."""
+    marks = np.zeros((len(bounds) - 1, bins), np.uint8)
+    text = np.repeat(np.arange(len(marks)), np.diff(bounds))
     places = (values & np.uint64(bins - 1)).astype(np.int64)
-    marks = ((values >> np.uint64(16)) % np.uint64(255)).astype(np.uint8) + np.uint8(1)
     # Of repeated places the last assignment stays: from large to small.
-    out[text[::-1], places[::-1]] = marks[::-1]
-    return out
+    marks[text[::-1], places[::-1]] = ((values >> np.uint64(16)) % np.uint64(15))[::-1] + np.uint64(1)
+    return np.concatenate([np.packbits(marks >> k & 1, axis=1) for k in range(4)], axis=1)
 
 
 def sketch_likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Estimated Jaccard similarity of the sets behind each row of two
-    bin_sketch results: equal bins among those that either set reaches."""
-    reached = ((a | b) > 0).sum(axis=1)
-    return ((a == b) & (a > 0)).sum(axis=1) / np.maximum(reached, 1)
+    bin_sketch results: equal bins among those that either set reaches.
+    Marks that are equal by chance raise it, by a fifteenth of the rest."""
+    a, b = (np.ascontiguousarray(x).view(np.uint64).reshape(len(x), 4, x.shape[1] // 32) for x in (a, b))
+    counts = []
+    for bits in (a | b, a ^ b):
+        either = bits[:, 0] | bits[:, 1] | bits[:, 2] | bits[:, 3]
+        counts.append(np.bitwise_count(either).sum(axis=1, dtype=np.int64))
+    reached, different = counts
+    return (reached - different) / np.maximum(reached, 1)
