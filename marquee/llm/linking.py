@@ -22,7 +22,7 @@ from marquee.workspace import run_folder
 #: Members that all others of a bucket are compared with in one step.
 PROBES = 32
 #: Signature comparisons in a bucket that need no further division.
-COMPARISONS = 1 << 20
+COMPARISONS = 1 << 22
 #: Estimated similarity of each row of one signature matrix to that of another.
 Likeness = Callable[[np.ndarray, np.ndarray], np.ndarray]
 #: Spark's own setting: drop an execution's shuffle files when it has ended.
