@@ -3,7 +3,8 @@
 Lines become sets of character shingles with minwise signatures. Bands of
 signature values bring similar lines into common buckets with high recall,
 an exact Jaccard check on the full shingle sets confirms them, and union-find
-joins them into components. The first line of a component, by document and
+joins them into components. Lines too short for that comparison match only
+word for word, by their hash. The first line of a component, by document and
 position, stays; the others leave their documents.
 """
 
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm import linking
-from marquee.llm.text_hash import chunks, minwise, mix, run_hashes
+from marquee.llm.text_hash import SPACE, chunks, minwise, mix, run_hashes
 
 #: Characters in a shingle.
 SHINGLE = 6
@@ -33,8 +34,9 @@ def _token_share(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _split(data: np.ndarray, offsets: np.ndarray, min_chars: int):
-    """Byte bounds and text number of the lines with ``min_chars`` or more
-    characters, their hashes, and the byte positions where characters start."""
+    """Byte bounds and text number of the lines that count, their hashes,
+    which of them have ``min_chars`` or more characters, and the byte positions
+    where characters start. Shorter lines count unless they are blank."""
     breaks = np.append(np.flatnonzero(data == 10), len(data))
     starts = np.union1d(breaks[:-1] + 1, offsets[:-1])
     starts = starts[starts < len(data)]
@@ -42,8 +44,10 @@ def _split(data: np.ndarray, offsets: np.ndarray, min_chars: int):
     ends = np.minimum(breaks[np.searchsorted(breaks, starts)], offsets[text + 1])
     chars = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
     long = np.searchsorted(chars, ends) - np.searchsorted(chars, starts) >= min_chars
-    starts, ends, text = starts[long], ends[long], text[long]
-    return starts, ends, text, run_hashes(data, starts, ends), chars
+    ink = np.concatenate([[0], np.cumsum(~SPACE[data])])
+    counts = long | (ink[ends] > ink[starts])
+    starts, ends, text = starts[counts], ends[counts], text[counts]
+    return starts, ends, text, run_hashes(data, starts, ends), long[counts], chars
 
 
 def _shingles(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, chars: np.ndarray):
@@ -56,21 +60,23 @@ def _shingles(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, chars: np.
 
 
 def _lines(docs: DataFrame, min_chars: int, signed: bool) -> DataFrame:
-    """(doc_id, position, item[, signature]) of every line that counts."""
+    """(doc_id, position, item[, signature]) of every line that counts. Lines
+    shorter than ``min_chars`` characters have no signature."""
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = np.arange(len(batch))
             for at, data, offsets in chunks(batch.column(1)):
-                starts, ends, text, items, chars = _split(data, offsets, min_chars)
+                starts, ends, text, items, long, chars = _split(data, offsets, min_chars)
                 columns = [
                     batch.column(0).take(pa.array(ids[at + text])).cast(pa.int64()),
                     pa.array(starts - offsets[text]),
                     pa.array(items.view(np.int64)),
                 ]
                 if signed:
-                    signatures = minwise(*_shingles(data, starts, ends, chars), BANDS * ROWS).astype(np.uint16)
-                    columns.append(pa.array([row.tobytes() for row in signatures], pa.binary()))
+                    signatures = minwise(*_shingles(data, starts[long], ends[long], chars), BANDS * ROWS).astype(np.uint16)
+                    own = pa.array(np.cumsum(long) - 1, pa.int64(), mask=~long)
+                    columns.append(pa.array([row.tobytes() for row in signatures], pa.binary()).take(own))
                 yield pa.RecordBatch.from_arrays(columns, names)
 
     names = ["doc_id", "position", "item"] + ["signature"] * signed
@@ -90,7 +96,7 @@ def _confirm(pairs: DataFrame, items: DataFrame, docs: DataFrame, min_chars: int
             lists = batch.column(0)
             bounds, listed = np.asarray(lists.offsets), np.asarray(lists.values)
             for at, data, offsets in chunks(batch.column(1)):
-                starts, ends, _, found, _ = _split(data, offsets, min_chars)
+                starts, ends, _, found, _, _ = _split(data, offsets, min_chars)
                 keep = np.isin(found.view(np.int64), listed[bounds[at] : bounds[at + len(offsets) - 1]])
                 own = [data[a:b].tobytes().decode() for a, b in zip(starts[keep], ends[keep])]
                 yield pa.RecordBatch.from_arrays([pa.array(found[keep].view(np.int64)), pa.array(own, pa.string())], ["item", "line"])
@@ -128,7 +134,7 @@ def repeated_lines(docs: DataFrame, min_chars: int = 20, percent: int = 80) -> D
         .agg(F.min(F.struct("doc_id", "position")).alias("place"), F.count(F.lit(1)).alias("times"), F.min("signature").alias("signature")),
         "lines",
     )
-    signatures = items.select("item", "signature")
+    signatures = items.where("signature is not null").select("item", "signature")
     bands = F.array(*[F.xxhash64(F.lit(k), F.substring("signature", 2 * ROWS * k + 1, 2 * ROWS)) for k in range(BANDS)])
     members = linking.saved(linking.shared_buckets(signatures.select("item", F.explode(bands).alias("bucket"))), "buckets")
     least = percent / 100 - SLACK
@@ -165,8 +171,8 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = 20, percent: int =
     docs: doc_id, text and any other columns, which pass through. The columns
     lines_removed and chars_removed are added (replacing any of that name).
     "Earlier" means a smaller doc_id (null first), then an earlier position.
-    Lines shorter than ``min_chars`` characters always stay, as do blank
-    ones: so little text says nothing about copying. Null texts stay null.
+    Lines shorter than ``min_chars`` characters leave only if they repeat an
+    earlier line exactly, and stay if they are blank. Null texts stay null.
     Rows that repeat a doc_id and text lose the same lines each.
     """
     min_chars = max(min_chars, SHINGLE)
@@ -188,7 +194,7 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = 20, percent: int =
                 lines = chars = 0
                 if gone:
                     data = np.frombuffer(texts[i].encode(), np.uint8)
-                    starts, ends, _, items, _ = _split(data, np.array([0, len(data)]), min_chars)
+                    starts, ends, _, items, _, _ = _split(data, np.array([0, len(data)]), min_chars)
                     rest, at = [], 0
                     for a, b, item in zip(starts.tolist(), ends.tolist(), items.view(np.int64).tolist()):
                         if (a, item) in gone:

@@ -24,7 +24,7 @@ def test_first_of_similar_lines_stays(spark):
         (1, rows[0][1], 0, "own"),
         (2, "é first of its kind, and long enough\nshort\nlast line that nobody else has", 1, "own"),
         (3, "", 1, "own"),
-        (4, "short", 1, "own"),
+        (4, "", 2, "own"),
         (5, None, 0, "own"),
         (6, "", 0, "own"),
         (7, rows[6][1], 0, "own"),
@@ -34,3 +34,13 @@ def test_first_of_similar_lines_stays(spark):
 def test_repeats_inside_a_document_and_no_rows(spark):
     assert run(spark, [(1, "\n".join([LONG] * 3))]) == {(1, LONG, 2, "own")}
     assert run(spark, []) == set()
+
+
+def test_short_lines_match_exactly(spark):
+    rows = [(1, "你好，世界。\n\nab\n \nfirst"), (2, "你好，世界。\n\nab\n \nfirst!"), (3, "ab"), (4, "ab \nac")]
+    assert run(spark, rows) == {
+        (1, rows[0][1], 0, "own"),
+        (2, "\n \nfirst!", 2, "own"),
+        (3, "", 1, "own"),
+        (4, "ab \nac", 0, "own"),
+    }
