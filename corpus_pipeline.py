@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import jobs, line_dedup, mixing, near_dedup, pieces, quality
@@ -25,8 +25,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     """Documents that the quality classifier accepts."""
     labels = jobs.learning_labels(jobs.table(spark, folder, "labels"))
     scores = quality.score_quality(docs, labels)
-    rejected = scores.where(F.col("score") < jobs.ACCEPTED_SCORE).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    return _without(docs, scores.where(F.col("score") < jobs.ACCEPTED_SCORE))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,10 +36,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    groups = near_dedup.near_duplicates(docs)
-    dropped = groups.where(~F.col("kept") & F.col("component_id").isNotNull()).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    """One document of each group of near-duplicates, and one of the rows that
+    repeat both a doc_id and its text."""
+    left = _without(docs, near_dedup.surplus_documents(docs))
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"))
+    repeated = saved(rows.groupBy("doc_id", "text_hash").count().where("count > 1"), "repeated")
+    if repeated.isEmpty():
+        return left
+    copies = left.join(_keys(repeated), _same_document(), "left_semi").withColumn("_hash", F.xxhash64("text"))
+    return _without(left, repeated).union(copies.dropDuplicates(["doc_id", "_hash"]).drop("_hash"))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -55,6 +59,20 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     return pieces.encode_texts(docs, model, ("doc_id", "lang", "source"))
 
 
+def _keys(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+
+
+def _same_document() -> Column:
+    return F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+
+
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose doc_id and text are not in ``dropped`` (doc_id,
+    text_hash): ids may be null or repeat."""
+    return docs.join(_keys(dropped), _same_document(), "left_anti")
+
+
 def _with_length(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
 

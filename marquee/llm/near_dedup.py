@@ -37,11 +37,11 @@ SLACK = 0.07
 
 
 def _profiles(docs: DataFrame, words: int) -> DataFrame:
-    """(doc_id, n_shingles, item, signature, sketch): item identifies the set."""
+    """(doc_id, text_hash, n_shingles, item, signature, sketch): item identifies the set."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts = batch.columns
+            ids, texts, hashes = batch.columns
             for at, data, offsets in chunks(texts):
                 sets = shingle_sets(*word_hashes(data, offsets), words)
                 bounds = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
@@ -52,16 +52,17 @@ def _profiles(docs: DataFrame, words: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [
                         ids.slice(at, len(sets)).cast(pa.int64()),
+                        hashes.slice(at, len(sets)),
                         pa.array(np.diff(bounds)),
                         pa.array(item.view(np.int64)),
                         pa.array([row.tobytes() for row in signature], pa.binary()),
                         pa.array([row.tobytes() for row in bin_sketch(flat, bounds, BINS)], pa.binary()),
                     ],
-                    ["doc_id", "n_shingles", "item", "signature", "sketch"],
+                    ["doc_id", "text_hash", "n_shingles", "item", "signature", "sketch"],
                 )
 
-    schema = "doc_id long, n_shingles long, item long, signature binary, sketch binary"
-    return docs.select("doc_id", "text").mapInArrow(profile, schema)
+    schema = "doc_id long, text_hash long, n_shingles long, item long, signature binary, sketch binary"
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(profile, schema)
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -106,6 +107,16 @@ def _children(members: DataFrame, signatures: DataFrame, branches: int, tree: bo
     return rows.select("item", F.explode(F.array(*picks)).alias("bucket"))
 
 
+def surplus_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """(doc_id, text_hash) of every document but the first of its group: the
+    one with the smallest doc_id (null last), then the smallest text_hash, which
+    is Spark's xxhash64 of the text. Groups are those of near_duplicates."""
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    rows = _labelled(docs, words, percent).where("label is not null").select("label", row.alias("row")).distinct()
+    first = rows.groupBy("label").agg(F.min("row").alias("first"))
+    return rows.join(first, "label").where(~F.col("row").eqNullSafe(F.col("first"))).select("row.doc_id", "row.text_hash")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of at
     least ``percent`` / 100, directly or through others.
@@ -119,6 +130,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     each get the same result. A null doc_id takes part and is never kept,
     unless its whole group has none: then component_id is null and kept false.
     """
+    grouped = _labelled(docs, words, percent)
+    smallest = grouped.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("smallest"))
+    component = F.when(F.col("label").isNull(), F.col("doc_id")).otherwise(F.col("smallest"))
+    return grouped.join(smallest, "label", "left").select(
+        "doc_id",
+        "n_shingles",
+        component.alias("component_id"),
+        F.coalesce(F.col("doc_id") == component, F.lit(False)).alias("kept"),
+    )
+
+
+def _labelled(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """(doc_id, text_hash, n_shingles, label) of each row: near-duplicates
+    share a label, and texts without shingles have none."""
     least = percent / 100 - SLACK
     profiles = linking.saved(_profiles(docs, words), "profiles")
     sets = linking.saved(
@@ -160,16 +185,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     if not more.isEmpty():
         labels = linking.components(links.union(more))
 
-    grouped = profiles.join(labels, "item", "left").select(
+    return profiles.join(labels, "item", "left").select(
         "doc_id",
+        "text_hash",
         "n_shingles",
         F.when(F.col("n_shingles") > 0, F.coalesce("label", "item")).alias("label"),
     )
-    smallest = grouped.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("smallest"))
-    component = F.when(F.col("label").isNull(), F.col("doc_id")).otherwise(F.col("smallest"))
-    return grouped.join(smallest, "label", "left").select(
-        "doc_id",
-        "n_shingles",
-        component.alias("component_id"),
-        F.coalesce(F.col("doc_id") == component, F.lit(False)).alias("kept"),
-    )

@@ -80,12 +80,12 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
 
 
 def pooled(docs: DataFrame, vectors: np.ndarray) -> DataFrame:
-    """(doc_id, features): mean and spread of a text's word vectors, and how
+    """(doc_id, text_hash, features): mean and spread of a text's word vectors, and how
     much neighbouring words resemble each other; zeros for a text without words."""
 
     def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts = batch.columns
+            ids, texts, hashes = batch.columns
             for at, data, offsets in chunks(texts, 1 << 19):
                 out = np.zeros((len(offsets) - 1, FEATURES), np.float32)
                 if len(data):
@@ -104,12 +104,14 @@ def pooled(docs: DataFrame, vectors: np.ndarray) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [
                         ids.slice(at, len(out)).cast(pa.int64()),
+                        hashes.slice(at, len(out)),
                         pa.ListArray.from_arrays(np.arange(len(out) + 1, dtype=np.int32) * FEATURES, out.ravel()),
                     ],
-                    ["doc_id", "features"],
+                    ["doc_id", "text_hash", "features"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(pool, "doc_id long, features array<float>")
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    return rows.mapInArrow(pool, "doc_id long, text_hash long, features array<float>")
 
 
 @dataclass
@@ -168,7 +170,9 @@ class Network:
 
 
 def score_quality(docs: DataFrame, labelled: DataFrame, sample_rows: int = 10_000) -> DataFrame:
-    """(doc_id, score): the probability that a document's label is 1.
+    """(doc_id, text_hash, score): the probability that a document's label is
+    1. text_hash is Spark's xxhash64 of the text, which tells rows apart whose
+    doc_id is null or repeats.
 
     docs: doc_id, text; labelled: doc_id, label (0 or 1; other values and
     nulls are ignored). Word vectors cover every text; the network learns from
@@ -188,7 +192,7 @@ def score_quality(docs: DataFrame, labelled: DataFrame, sample_rows: int = 10_00
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = batch.column(1).flatten().to_numpy().reshape(-1, FEATURES)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(net.probability(rows))], ["doc_id", "score"])
+            rows = batch.column(2).flatten().to_numpy().reshape(-1, FEATURES)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(net.probability(rows))], ["doc_id", "text_hash", "score"])
 
-    return features.mapInArrow(score, "doc_id long, score double")
+    return features.mapInArrow(score, "doc_id long, text_hash long, score double")
