@@ -21,12 +21,13 @@ from marquee.llm.linking import saved
 BLOCK_ROWS, GROUP_BLOCKS, QUERY_ROWS = 512, 32, 2048
 
 
-def _blocks(vectors: DataFrame, rows: int, name: str) -> DataFrame:
-    """vec_id, v and the number of the id range a row falls in. Ranges hold
-    ``rows`` rows each on average; hashing splits what shares one id."""
-    low, high, n = vectors.agg(F.min("vec_id"), F.max("vec_id"), F.count(F.lit(1))).first()
-    width = max(1, -(-((high or 0) - (low or 0) + 1) * rows // max(1, n)))
-    return vectors.withColumn(name, F.floor((F.col("vec_id") - F.lit(low or 0)) / F.lit(width)).cast("long"))
+def _ranges(vectors: DataFrame, rows: int, name: str) -> DataFrame:
+    """vec_id, v and the number of the range a row falls in. Ranges follow
+    vec_id and hold about ``rows`` rows each, however the ids are spread; the
+    place in the input splits rows that share an id."""
+    placed = vectors.withColumn("_place", F.monotonically_increasing_id())
+    dealt = placed.repartitionByRange(max(1, -(-vectors.count() // rows)), "vec_id", "_place")
+    return dealt.drop("_place").withColumn(name, F.spark_partition_id().cast("long"))
 
 
 def _merge(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -81,25 +82,22 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     its largest vector.
     """
     usable = "vec_id is not null and v is not null and size(v) > 0 and not exists(v, x -> x is null)"
-    rows = saved(_blocks(vectors.select("vec_id", "v").where(usable), BLOCK_ROWS, "block"), "vectors")
+    rows = saved(_ranges(vectors.select("vec_id", "v").where(usable), BLOCK_ROWS * GROUP_BLOCKS, "group"), "vectors")
     asked = queries.select("vec_id", "v").where(usable).groupBy("vec_id").agg(F.max("v").alias("v"))
-    asked = saved(_blocks(asked, QUERY_ROWS, "batch"), "queries")
-    groups = F.col("block") / F.lit(GROUP_BLOCKS)
-    last = rows.agg(F.max(F.floor(groups))).first()[0]
+    asked = saved(_ranges(asked, QUERY_ROWS, "batch"), "queries")
+    last = rows.agg(F.max("group")).first()[0]
     last_batch = asked.agg(F.max("batch")).first()[0]
     if last is None or last_batch is None:
         return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    stored = rows.withColumn("group", F.floor(groups)).withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(last_batch))))
+    stored = rows.withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(last_batch))))
     spread = asked.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(last))))
 
     def search(candidates: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
         if candidates.empty or wanted.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-        candidates = candidates.sort_values(["block", "vec_id"])
-        matrix, block = np.stack(candidates["v"]), candidates["block"].to_numpy()
-        cuts = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
-        ids = candidates["vec_id"].to_numpy()
-        blocks = [(ids[a:b], matrix[a:b]) for a, b in zip(cuts, np.append(cuts[1:], len(ids)))]
+        candidates = candidates.sort_values("vec_id")
+        matrix, ids = np.stack(candidates["v"]), candidates["vec_id"].to_numpy()
+        blocks = [(ids[a : a + BLOCK_ROWS], matrix[a : a + BLOCK_ROWS]) for a in range(0, len(ids), BLOCK_ROWS)]
         query_ids = wanted["vec_id"].to_numpy()
         scores, found = search_blocks(query_ids, np.stack(wanted["v"]), blocks, k)
         real = found != np.iinfo(np.int64).max

@@ -1,6 +1,6 @@
 import random
 
-from marquee.llm.top_k import top_k
+from marquee.llm.top_k import _ranges, top_k
 
 SCHEMA = "vec_id long, v array<long>, score string"
 
@@ -27,3 +27,9 @@ def test_few_and_no_rows(spark):
     vectors = spark.createDataFrame([(0, [1, 2], "x"), (1, [3, 4], "x")], SCHEMA)
     assert {tuple(r) for r in top_k(vectors, vectors.where("vec_id = 0")).collect()} == {(0, 1, 1, 11)}
     assert top_k(vectors, vectors.limit(0)).collect() == [] == top_k(vectors.limit(0), vectors).collect()
+
+
+def test_ranges_hold_equally_many_rows_whatever_the_ids(spark):
+    rows = [(i, [i]) for i in range(2000)] + [(700, [1])] * 1000 + [(10**12, [5])]
+    found = _ranges(spark.createDataFrame(rows, "vec_id long, v array<long>"), 300, "part").groupBy("part").count().collect()
+    assert sum(r["count"] for r in found) == 3001 and max(r["count"] for r in found) < 600
