@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import line_dedup, mixing, near_dedup, pieces, quality, sharding, top_k, url_filter
+from marquee.llm import alignment, line_dedup, mixing, near_dedup, pieces, quality, sharding, top_k, url_filter
+from marquee.llm.linking import saved
 
 #: Documents whose score is lower are of poor quality.
 ACCEPTED_SCORE = 0.3
@@ -19,6 +20,7 @@ URL_RULES = (
     ("block", "net", "/es/"),
     ("block", "net", "/fr/"),
 )
+BYTE_TOKENS = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
@@ -84,3 +86,14 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
         "vec_id", F.transform(x, lambda c: F.floor(1024 * c.cast("double"))).alias("v")
     )
     return top_k.top_k(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Align two tokenizers' tokens in every document, and count how many
+    documents share each of its links."""
+    files = alignment.TokenizerFiles.read(*(os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (BYTE_TOKENS, PIECE_MODEL)))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = alignment.align_texts(table(spark, folder, "documents"), files).withColumn("groups_sha256", digest)
+    stored = saved(aligned.drop("groups").withColumn("row", F.monotonically_increasing_id()), "alignment")
+    counted = alignment.with_link_counts(stored, len(alignment.tokens_of(files).a_bytes))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
