@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import alignment, line_dedup, mixing, near_dedup, pieces, quality, sharding, top_k, url_filter
+from marquee.llm import alignment, language_model, line_dedup, mixing, near_dedup, pieces, quality, sharding, top_k, url_filter
 from marquee.llm.linking import saved
 
 #: Documents whose score is lower are of poor quality.
@@ -33,8 +33,9 @@ def learning_labels(labels: DataFrame) -> DataFrame:
     return labels.where(~held_out()).select("doc_id", F.col("quality").alias("label"))
 
 
-def held_out():
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+def held_out(of: int = 5):
+    """True for one in ``of`` documents, which no model learns from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % of == 0, F.lit(False))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,3 +98,19 @@ def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     stored = saved(aligned.drop("groups").withColumn("row", F.monotonically_increasing_id()), "alignment")
     counted = alignment.with_link_counts(stored, len(alignment.tokens_of(files).a_bytes))
     return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is, by a model of nine tenths of them."""
+    documents = table(spark, folder, "documents")
+    model = language_model.train(documents.where(~held_out(10)))
+    scores = language_model.score_texts(documents, model)
+    return scores.select(
+        "doc_id",
+        held_out(10).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.vocabulary.total).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
