@@ -33,9 +33,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=job_names())
     parser.add_argument("tables_dir", help="folder holding the lake and request tables")
     parser.add_argument("--output", help="write the result as Parquet to this new folder")
+    parser.add_argument("--warehouse", nargs=2, metavar=("FOLDER", "DATABASE"), help="refresh this lasting warehouse")
     parser.add_argument("--show", type=int, default=20, help="rows to print when no output folder is given")
     args = parser.parse_args(argv)
     spark = configure(SparkSession.builder.appName(f"marquee {args.job}").getOrCreate())
+    for key, value in zip((jobs.WAREHOUSE_FOLDER, jobs.WAREHOUSE_DATABASE), args.warehouse or ()):
+        spark.conf.set(key, value)
     result = getattr(jobs, args.job)(spark, args.tables_dir)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)

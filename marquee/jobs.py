@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import checks, cleaning
 from marquee.plans import audits, catalog, estimates, incremental, ingest, lake_files, marts, models, refresh
-from marquee.plans.refresh import WarehouseStore
+from marquee.plans.store import WarehouseStore
 from marquee.plans.warehouse import Warehouse, loaded_warehouse
 from marquee.sources import exports
 from marquee.sources.appendable import AppendableLake
@@ -25,6 +25,9 @@ from marquee.streaming import requests as request_checks
 from marquee.streaming.ingest import request_stream, run_ingest_stream
 from marquee.workspace import checkpoint_root, run_folder
 
+#: Session settings that name a lasting warehouse for the refresh jobs.
+WAREHOUSE_FOLDER, WAREHOUSE_DATABASE = "spark.marquee.warehouse.folder", "spark.marquee.warehouse.database"
+
 
 def lake(spark: SparkSession, tables_dir: str) -> Lake:
     return Lake.read(spark, tables_dir)
@@ -202,9 +205,12 @@ def catalog_vs_mart_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _store(spark: SparkSession, name: str) -> tuple[WarehouseStore, str]:
+    """The warehouse that the session names, and a new staging folder. Without
+    these settings every run has a warehouse of its own."""
     root = run_folder(spark, name)
-    database = "marquee_" + root.rsplit("-", 1)[-1]
-    return WarehouseStore(spark, f"{root}/warehouse", database), f"{root}/staging"
+    folder = spark.conf.get(WAREHOUSE_FOLDER, f"{root}/warehouse")
+    database = spark.conf.get(WAREHOUSE_DATABASE, "marquee_" + root.rsplit("-", 1)[-1])
+    return WarehouseStore(spark, folder, database), f"{root}/staging"
 
 
 def full_refresh_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,10 +219,12 @@ def full_refresh_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Strict refresh; raises :class:`marquee.plans.refresh.RefreshRejected`
-    when the lake breaks a warehouse rule."""
+    """Strict refresh from the lake that is kept tidy (``tidy_movies``,
+    ``tidy_users``, ``tidy_ratings``); raises
+    :class:`marquee.plans.refresh.RefreshRejected` when it breaks a warehouse
+    rule."""
     store, staging = _store(spark, "strict_refresh")
-    return refresh.full_refresh(spark, lake(spark, tables_dir), store, staging)
+    return refresh.full_refresh(spark, Lake.read(spark, tables_dir, "tidy"), store, staging)
 
 
 def load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

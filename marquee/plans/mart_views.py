@@ -79,13 +79,35 @@ ORDER BY avg_score DESC NULLS FIRST, total_ratings DESC, genre ASC NULLS LAST
 LIMIT 1
 """
 
-VIEW_SQL = {
+MART_SQL = {
     "top_movies": TOP_MOVIES_SQL,
     "avg_rating_by_country": AVG_RATING_BY_COUNTRY_SQL,
     "avg_rating_by_age_group": AVG_RATING_BY_AGE_GROUP_SQL,
     "best_genre": BEST_GENRE_SQL,
 }
 
+# The columns that name a row's group in each view.
+VIEW_COLUMNS = {
+    "top_movies": ("position", "title", "genre"),
+    "avg_rating_by_country": ("position", "country"),
+    "avg_rating_by_age_group": ("position", "age_group"),
+    "best_genre": ("genre",),
+}
+COMMON_VIEW = "marts"
+
+
+def common_sql(tables: dict[str, str]) -> str:
+    """All marts over the named tables as one query. Its column ``mart`` is a
+    constant in each part, so a view that selects one mart runs only that."""
+    every = list(dict.fromkeys(c for columns in VIEW_COLUMNS.values() for c in columns))
+    parts = []
+    for mart, columns in VIEW_COLUMNS.items():
+        chosen = ", ".join(c if c in columns else f"NULL AS {c}" for c in every)
+        query = MART_SQL[mart].format(div="div", **tables)
+        parts.append(f"SELECT '{mart}' AS mart, {chosen}, avg_score, total_ratings FROM ({query})")
+    return " UNION ALL ".join(parts)
+
+
 # How each view's rows map onto the common (position, label) layout.
 VIEW_LABELS = {
     "top_movies": "concat_ws(' / ', title, genre)",

@@ -21,7 +21,6 @@ cluster: shared storage, for example under ``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +28,8 @@ from pyspark.sql import functions as F
 from marquee.functions.text import read_strict_int
 from marquee.operators.cleaning import classify_lines
 from marquee.plans import mart_views
-from marquee.plans.warehouse import REQUIRED_TEXT, WAREHOUSE_COLUMNS, Warehouse, classify_ratings
+from marquee.plans.store import WarehouseStore
+from marquee.plans.warehouse import REQUIRED_TEXT, WAREHOUSE_COLUMNS, classify_ratings
 from marquee.sources.lake import Lake
 
 TABLES = ("movies", "users", "ratings")
@@ -40,50 +40,6 @@ class RefreshRejected(RuntimeError):
     """The strict refresh found violations; the warehouse was not changed."""
 
 
-@dataclass
-class WarehouseStore:
-    """Warehouse tables ``<database>.movies|users|ratings`` stored as Parquet
-    under ``root``; each replacement writes a new folder and then repoints
-    the catalog table."""
-
-    spark: SparkSession
-    root: str
-    database: str = "marquee"
-
-    def __post_init__(self):
-        self.root = self.root.rstrip("/")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/_database'")
-
-    def name(self, table: str) -> str:
-        return f"{self.database}.{table}"
-
-    def write(self, table: str, df: DataFrame, run: str) -> str:
-        path = f"{self.root}/{table}/run={run}"
-        df.write.mode("errorifexists").parquet(path)
-        return path
-
-    def point(self, table: str, path: str) -> None:
-        name = self.name(table)
-        if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-            self.spark.sql(f"REFRESH TABLE {name}")
-        else:
-            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
-
-    def replace(self, frames: dict[str, DataFrame]) -> None:
-        """Write every frame first, then repoint all tables."""
-        run = uuid.uuid4().hex[:12]
-        paths = {t: self.write(t, df, run) for t, df in frames.items()}
-        for t, path in paths.items():
-            self.point(t, path)
-
-    def table(self, table: str) -> DataFrame:
-        return self.spark.table(self.name(table))
-
-    def warehouse(self) -> Warehouse:
-        return Warehouse(movies=self.table("movies"), users=self.table("users"), ratings=self.table("ratings"))
-
-
 def _count_metrics():
     outcome = F.col("outcome")
     return [
@@ -149,15 +105,17 @@ def quarantine_frame(staged: dict[str, DataFrame]) -> DataFrame:
 def publish_marts(spark: SparkSession, database: str) -> list[str]:
     """Create or replace the four mart views over ``database``'s tables.
 
-    Every view's SQL is analysed first; only when all four are valid are
-    they replaced, one right after the other."""
-    names = {"movies": f"{database}.movies", "users": f"{database}.users", "ratings": f"{database}.ratings"}
-    texts = {v: sql.format(div="div", **names) for v, sql in mart_views.VIEW_SQL.items()}
-    for text in texts.values():
-        spark.sql(text).schema  # analyse only
-    for view, text in texts.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {database}.{view} AS {text}")
-    return [f"{database}.{v}" for v in texts]
+    All four only select from one common view, so replacing that in a single
+    statement replaces them together: no reader sees old and new ones side by
+    side."""
+    tables = {t: f"{database}.{t}" for t in TABLES}
+    spark.sql(f"CREATE OR REPLACE VIEW {database}.{mart_views.COMMON_VIEW} AS {mart_views.common_sql(tables)}")
+    for view, columns in mart_views.VIEW_COLUMNS.items():
+        spark.sql(
+            f"CREATE VIEW IF NOT EXISTS {database}.{view} AS SELECT {', '.join(columns)}, avg_score, total_ratings "
+            f"FROM {database}.{mart_views.COMMON_VIEW} WHERE mart = '{view}'"
+        )
+    return [f"{database}.{v}" for v in mart_views.VIEW_COLUMNS]
 
 
 def published_mart_rows(spark: SparkSession, database: str) -> DataFrame:
@@ -267,7 +225,7 @@ def bulk_load_strict(spark: SparkSession, lake: Lake, store: WarehouseStore) ->
         obs = Observation(f"bulk_{table}_{run}")
         path = store.write(table, rows.observe(obs, F.count(F.lit(1)).alias("n")), run)
         written = obs.get
-        store.point(table, path)
+        store.switch({table: path})
         loaded[table] = store.table(table)
         typed.unpersist()
         results.append((table, failures == 0, int(written["n"])))

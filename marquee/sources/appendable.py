@@ -37,6 +37,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, p = _fs_path(spark, path)
+    fs.mkdirs(p)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move a finished folder into place (atomic on HDFS and local disks)."""
     fs, src = _fs_path(spark, source)
@@ -46,6 +51,24 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise RuntimeError(f"could not move {source} to {target}")
 
 
+def numbered_folders(spark: SparkSession, folder: str) -> list[int]:
+    """The numbers of the sub-folders named ``<name>=<number>``, ascending."""
+    fs, path = _fs_path(spark, folder)
+    names = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+    return sorted(int(n.partition("=")[2]) for n in names if n.partition("=")[2].isdigit())
+
+
+def write_once(spark: SparkSession, df: DataFrame, path: str, format: str = "parquet") -> None:
+    """Write ``df`` to ``path`` unless a complete copy is already there; the
+    rows go to an attempt folder renamed into place when done."""
+    if path_exists(spark, path):
+        return
+    parent, leaf = path.rstrip("/").rsplit("/", 1)
+    attempt = f"{parent}/_attempts/{leaf}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").option("ignoreNullFields", "false").format(format).save(attempt)
+    rename(spark, attempt, path)
+
+
 class AppendableLake:
     def __init__(self, spark: SparkSession, base_dir: str, append_root: str):
         self.spark = spark

@@ -13,6 +13,7 @@ reads each file in one task, so it is opt-in.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 import uuid
 
@@ -112,23 +113,32 @@ def init_lake(spark: SparkSession, lake_dir: str, headers: dict[str, tuple]) ->
         empty.coalesce(1).write.mode("ignore").options(**WRITE_OPTIONS).csv(f"{lake_dir}/{name}/part=00000")
 
 
-def _next_part(spark: SparkSession, folder: str) -> str:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    taken = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
-    numbers = [int(n.split("=", 1)[1]) for n in taken if n.startswith("part=")]
-    return f"{folder}/part={(max(numbers) + 1) if numbers else 0:05d}"
+def _parts(spark: SparkSession, folder: str) -> dict[int, str]:
+    """The dataset's parts: their folder names by number."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+    return {int(re.match("part=([0-9]+)", n)[1]): n for n in sorted(names) if n.startswith("part=")}
 
 
-def append_csv(df: DataFrame, folder: str, columns, order: str | None = None) -> str:
+def append_csv(df: DataFrame, folder: str, columns, order: str | None = None, batch: str | None = None) -> str:
     """Append rows in ``columns`` order as a new numbered part of the
-    dataset; returns the part folder."""
-    part = _next_part(df.sparkSession, folder)
+    dataset; returns the part folder.
+
+    The part is complete before it joins the dataset. It carries the name of
+    its ``batch``: appending that batch again finds it and writes nothing."""
+    spark, parts = df.sparkSession, _parts(df.sparkSession, folder)
+    suffix = "" if batch is None else f".{batch}"
+    for name in parts.values():
+        if batch is not None and name.partition(".")[2] == batch:
+            return f"{folder}/{name}"
     rows = df
     if order:
         rows = rows.repartitionByRange(order).sortWithinPartitions(order)
-    rows.select(*columns).write.mode("errorifexists").options(**WRITE_OPTIONS).csv(part)
+    attempt = f"{folder}/_attempts/{uuid.uuid4().hex[:12]}"
+    rows.select(*columns).write.mode("errorifexists").options(**WRITE_OPTIONS).csv(attempt)
+    part = f"{folder}/part={max(parts, default=-1) + 1:05d}{suffix}"
+    rename(spark, attempt, part)
     return part
 
 

@@ -67,11 +67,12 @@ class Lake:
     ratings: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> "Lake":
+    def read(cls, spark: SparkSession, folder: str, name: str = "lake") -> "Lake":
+        """The lake stored as ``<name>_movies``, ``<name>_users`` and ``<name>_ratings``."""
         return cls(
-            movies=read_table(spark, folder, "lake_movies"),
-            users=read_table(spark, folder, "lake_users"),
-            ratings=read_table(spark, folder, "lake_ratings"),
+            movies=read_table(spark, folder, f"{name}_movies"),
+            users=read_table(spark, folder, f"{name}_users"),
+            ratings=read_table(spark, folder, f"{name}_ratings"),
         )
 
     def table(self, name: str) -> DataFrame:

@@ -11,7 +11,6 @@ longer change.
 from __future__ import annotations
 
 import datetime
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +19,7 @@ from marquee.functions.text import blank_as_empty
 from marquee.plans.catalog import catalog_score
 from marquee.plans.ingest import OK, validate_rating_requests
 from marquee.functions.stats import floor_mean
+from marquee.sources.appendable import write_once
 from marquee.sources.lake import SCHEMAS
 
 LATENESS = "4 days"
@@ -30,19 +30,6 @@ def _run(query_writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def write_once(spark: SparkSession, df: DataFrame, path: str) -> None:
-    """Write ``df`` to ``path`` unless a complete copy is already there; the
-    rows go to an attempt folder renamed into place when done."""
-    from marquee.sources.appendable import path_exists, rename
-
-    if path_exists(spark, path):
-        return
-    parent, leaf = path.rstrip("/").rsplit("/", 1)
-    attempt = f"{parent}/_attempts/{leaf}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(attempt)
-    rename(spark, attempt, path)
-
-
 def write_updates(folder: str):
     """foreachBatch sink: the batch's updated rows under ``batch=<id>``; a
     replayed batch finds its folder in place and writes nothing."""

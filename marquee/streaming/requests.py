@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.sequence import running_max_before
 from marquee.sources.appendable import path_exists
-from marquee.streaming.aggregates import write_once
+from marquee.sources.appendable import write_once
 
 RETRY_KEY = ("sent_at", "movie_id", "user_name", "score")
 DEDUP_HORIZON_SECONDS = 4 * 24 * 3600
