@@ -1,13 +1,13 @@
 """Scalar and aggregate-finishing column expressions."""
 
-from marquee.functions.stats import AVG_TYPE, floor_mean, rounded_mean
+from marquee.functions.exact import exact_sums, floor_of_mean
+from marquee.functions.stats import AVG_TYPE, rounded_mean
 from marquee.functions.text import (
     NULL_TOKENS,
     WHITESPACE,
     blank_as_empty,
     is_number_text,
     null_tokens_to_null,
-    read_decimal,
     read_int,
     read_lake_id,
     read_number,
@@ -21,10 +21,10 @@ __all__ = [
     "NULL_TOKENS",
     "WHITESPACE",
     "blank_as_empty",
-    "floor_mean",
+    "exact_sums",
+    "floor_of_mean",
     "is_number_text",
     "null_tokens_to_null",
-    "read_decimal",
     "read_int",
     "read_lake_id",
     "read_number",

@@ -1,6 +1,6 @@
 """Exact aggregate finishing expressions.
 
-Means are carried as an integer or decimal sum plus a count, so partial
+Means are carried as an integer sum plus a count, so partial
 aggregation can combine them across partitions and across a join, and the
 final rounding is done once, exactly.
 """
@@ -30,14 +30,3 @@ def rounded_mean(total: Column, count: Column) -> Column:
         count > 0,
         (hundredths.cast("decimal(20,0)") / F.lit(100).cast("decimal(3,0)")).cast(AVG_TYPE),
     )
-
-
-def floor_mean(total: Column, count: Column) -> Column:
-    """Floor of the exact mean total / count as BIGINT; null when count is 0.
-
-    ``total`` is an exact decimal; floor division is done as
-    (total - pmod(total, count)) / count, which divides exactly.
-    """
-    count = count.cast("long")
-    exact_multiple = total - F.pmod(total, count.cast("decimal(20,0)"))
-    return F.when(count > 0, (exact_multiple / count.cast("decimal(20,0)")).try_cast("long"))

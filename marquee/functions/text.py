@@ -93,12 +93,6 @@ def read_number(c: Column | str) -> Column:
     return number_from_trimmed(strip(c))
 
 
-def read_decimal(c: Column | str, precision: int = 38, scale: int = 12) -> Column:
-    """Trimmed decimal/exponent text as an exact decimal, else null."""
-    t = strip(c)
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast(f"decimal({precision},{scale})"))
-
-
 def read_int(c: Column | str) -> Column:
     """Number reading used by the cleaning: truncate toward zero, must fit INT."""
     return read_number(c).try_cast("int")
@@ -116,9 +110,18 @@ def strict_int_fails(c: Column | str) -> Column:
     return c.isNotNull() & (c != "") & read_strict_int(c).isNull()
 
 
+def whole_from_trimmed(t: Column | str) -> Column:
+    """Already trimmed number text truncated toward zero to BIGINT, with all its
+    digits; null for other texts and beyond BIGINT."""
+    t = col(t)
+    exponent = t.rlike("[eE]")
+    digits = F.regexp_extract(t, "^([+-]?[0-9]*)", 1)
+    decimal = F.when(digits.isin("", "+", "-"), F.lit(0).cast("long")).otherwise(digits.try_cast("long"))
+    return F.when(t.rlike(NUMBER_PATTERN), F.when(exponent, t.try_cast("double").try_cast("long")).otherwise(decimal))
+
+
 def read_lake_id(c: Column | str) -> Column:
     """Id reading for next-id purposes: '' and null count as 0; other
     non-numbers and numbers beyond BIGINT are ignored (null)."""
     t = strip(c)
-    number = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
-    return F.when(col(c).isNull() | (t == ""), F.lit(0.0)).when(F.abs(number) < float(2**63), number)
+    return F.when(col(c).isNull() | (t == ""), F.lit(0).cast("long")).otherwise(whole_from_trimmed(t))

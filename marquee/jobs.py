@@ -380,9 +380,12 @@ def stream_catalog_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """First load of the lines below each table's median line_no, then a
-    merge of the whole lake; returns the loaded ratings."""
-    return incremental.incremental_refresh(spark, lake(spark, tables_dir), run_folder(spark, "incremental"))
+    """Merge the lake's new lines into the warehouse that the session names;
+    returns the progress of all runs so far."""
+    store, _ = _store(spark, "incremental")
+    job = incremental.IncrementalRefresh(spark, store, f"{store.root}/_progress")
+    job.refresh(lake(spark, tables_dir))
+    return job.progress()
 
 
 def movie_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ score ('' reads as 0; out-of-range scores count), so it differs from the
 warehouse marts on purpose.
 
 Ratings are reduced to one row per movie id text (count, numeric count and
-exact decimal sum) before they meet the movie lines, so the hot movie is
+exact sum) before they meet the movie lines, so the hot movie is
 combined map-side and the join is between two tables of movie size.
 """
 
@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.stats import floor_mean
-from marquee.functions.text import blank_as_empty, read_decimal, read_lake_id
+from marquee.functions.exact import exact_sums, floor_of_mean
+from marquee.functions.text import blank_as_empty, is_number_text, read_lake_id
 from marquee.sources.lake import MOVIE_FIELDS, USER_FIELDS, Lake
 
 NO_RATING_LABEL = "—"
@@ -29,23 +29,19 @@ def service_view(raw: DataFrame, fields) -> DataFrame:
     return raw.select("line_no", *[blank_as_empty(f).alias(f) for f in fields])
 
 
-def catalog_score(score: str = "score"):
-    """A raw score as the service reads it: '' is 0, decimal or exponent
-    text is its exact value, anything else is not a number (null)."""
-    text = blank_as_empty(score)
-    return F.when(text == "", F.lit(0).cast("decimal(38,12)")).otherwise(read_decimal(text))
+def catalog_lines(raw_ratings: DataFrame) -> DataFrame:
+    """(movie_id, score) of the raw rating lines as trimmed text. A score of ''
+    reads as 0; one that is no number in decimal or exponent notation is null."""
+    score = blank_as_empty("score")
+    read = F.when(score == "", "0").when(is_number_text(score), score)
+    return raw_ratings.select(blank_as_empty("movie_id").alias("movie_id"), read.alias("score"))
 
 
 def catalog_stats(raw_ratings: DataFrame) -> DataFrame:
-    """(movie_id text, ratings_count, numeric_scores, score_sum) per trimmed
-    movie id text of the raw rating lines."""
-    lines = raw_ratings.select(
-        blank_as_empty("movie_id").alias("movie_id"), catalog_score().alias("_value")
-    )
-    return lines.groupBy("movie_id").agg(
-        F.count(F.lit(1)).alias("ratings_count"),
-        F.count("_value").alias("numeric_scores"),
-        F.sum("_value").alias("score_sum"),
+    """(movie_id text, ratings_count, numeric_scores, and their exact sum) per
+    trimmed movie id text of the raw rating lines."""
+    return catalog_lines(raw_ratings).groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("ratings_count"), F.count("score").alias("numeric_scores"), *exact_sums("score")
     )
 
 
@@ -53,7 +49,8 @@ def movie_catalog(raw_movies: DataFrame, raw_ratings: DataFrame) -> DataFrame:
     movies = service_view(raw_movies, MOVIE_FIELDS)
     stats = catalog_stats(raw_ratings)
     joined = movies.join(stats, movies["id"] == stats["movie_id"], "left")
-    avg = floor_mean(F.col("score_sum"), F.coalesce(F.col("numeric_scores"), F.lit(0)))
+    joined = joined.withColumn("avg", floor_of_mean(F.coalesce("numeric_scores", F.lit(0))))
+    avg = F.col("avg")
     return joined.select(
         "line_no",
         movies["id"],
@@ -78,7 +75,7 @@ def next_ids(lake: Lake, tables=("movies", "users", "ratings")) -> DataFrame:
         top = F.max(read_lake_id("id"))
         parts.append(
             lake.table(table).agg(
-                (F.coalesce(F.floor(top), F.lit(0)) + 1).cast("long").alias("next_id")
+                (F.coalesce(top, F.lit(0)) + 1).cast("long").alias("next_id")
             ).select(F.lit(table).alias("table"), "next_id")
         )
     out = parts[0]

@@ -1,129 +1,115 @@
 """Incremental refresh: merge lake lines added since the last refresh.
 
-State lives in one folder:
-
-- ``hw/run=<n>``: the largest ``line_no`` read per table; written last, it
-  commits run ``n``;
-- ``kept/<table>/run=<n>``: the cleaned rows run ``n`` added (first valid
-  line per new id; movies and users with their outcome);
-- ``pending/run=<n>``: every cleaned rating still set aside because its user
-  or movie did not exist, re-checked on every run.
-
-A run reads only lines above the high-water mark. Because the first line in
-file order wins, an id that is already kept never changes; a new id is
-inserted from its first valid new line. Every output of run ``n`` is written
-once (attempt folder, then rename), so a run that stopped part way is
-finished by simply running again. The loaded tables equal those of a full
-quarantining refresh over the same lines.
+Each run takes the lines up to a target that it writes down before it reads
+any. Its state folder holds, as JSON lines with one object per table:
+
+- ``run=<n>/target``: table, after_line and to_line, the range of lines to read;
+- ``run=<n>/done``: table and loaded, the table's rows once all are complete.
+
+A run that stopped has a target but isn't done. The next refresh finishes it
+first, up to its own target, however much the lake has grown since.
+
+Because the first line in file order wins, a loaded row never changes, and
+merging means inserting rows with new ids. Rows whose ids are already in the
+table are left out, so inserting again after a stop completes the table. Rows
+set aside are kept beside the warehouse: an id whose first line lacks a title
+or name stays taken, and ratings wait there for their user or movie. The tables
+equal those of a full quarantining refresh over the same lines.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.cleaning import classify_lines
+from marquee.operators.cleaning import COLUMNS, classify_lines
+from marquee.plans.refresh import TABLES, publish_marts
+from marquee.plans.store import DECLARED, WarehouseStore
 from marquee.plans.warehouse import REQUIRED_TEXT, with_known_references
-from marquee.sources.appendable import path_exists
+from marquee.sources.appendable import numbered_folders, path_exists, write_once
 from marquee.sources.lake import Lake
-from marquee.streaming.aggregates import write_once
-
-TABLES = ("movies", "users", "ratings")
-KEPT_SCHEMA = {
-    "movies": "id INT, title STRING, genre STRING, year INT, line_no BIGINT, outcome STRING",
-    "users": "id INT, name STRING, age INT, country STRING, line_no BIGINT, outcome STRING",
-    "ratings": "id INT, user_id INT, movie_id INT, score INT, line_no BIGINT, outcome STRING",
-}
-
-
-def _runs(spark: SparkSession, folder: str) -> list[int]:
-    if not path_exists(spark, folder):
-        return []
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [s.getPath().getName() for s in fs.listStatus(p)]
-    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("run="))
-
-
-def _read(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    if not _runs(spark, folder):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(folder)
-
-
-class IncrementalWarehouse:
-    def __init__(self, spark: SparkSession, state_dir: str):
-        self.spark = spark
-        self.state = state_dir.rstrip("/")
-
-    def committed(self) -> list[int]:
-        return _runs(self.spark, f"{self.state}/hw")
-
-    def high_water(self) -> dict[str, int]:
-        runs = self.committed()
-        if not runs:
-            return {t: -1 for t in TABLES}
-        rows = self.spark.read.parquet(f"{self.state}/hw/run={runs[-1]}").collect()
-        return {r["table"]: r["line_no"] for r in rows}
-
-    def kept(self, table: str) -> DataFrame:
-        """Cleaned rows kept so far. A run that stopped before committing may
-        have left some of its folders; rerunning it keeps them as they are."""
-        return _read(self.spark, f"{self.state}/kept/{table}", KEPT_SCHEMA[table])
-
-    def loaded(self, table: str) -> DataFrame:
-        if table == "ratings":
-            return self.kept("ratings").drop("outcome")
-        return self.kept(table).where(F.col("outcome") == "loaded").drop("outcome")
-
-    def pending(self) -> DataFrame:
-        runs = self.committed()
-        schema = KEPT_SCHEMA["ratings"]
-        if not runs:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.state}/pending/run={runs[-1]}")
-
-    def merge(self, lake: Lake) -> int:
-        """Read lines above the high-water marks and upsert them; returns
-        the committed run number."""
-        runs = self.committed()
-        run = (runs[-1] + 1) if runs else 0
-        hw = self.high_water()
-        new_hw = {}
-        for table in ("movies", "users"):
-            lines = lake.table(table).where(F.col("line_no") > hw[table])
-            new_hw[table] = lines.agg(F.max("line_no")).first()[0]
-            fresh = classify_lines(table, lines).where(F.col("outcome") == "kept")
-            fresh = fresh.join(self.kept(table).select("id"), "id", "left_anti")
-            text = REQUIRED_TEXT[table]
-            fresh = fresh.withColumn(
-                "outcome", F.when(F.col(text).isNull(), F.lit("not_null")).otherwise(F.lit("loaded"))
-            )
-            columns = [c.split(" ")[0] for c in KEPT_SCHEMA[table].split(", ")]
-            write_once(self.spark, fresh.select(*columns), f"{self.state}/kept/{table}/run={run}")
-        lines = lake.ratings.where(F.col("line_no") > hw["ratings"])
-        new_hw["ratings"] = lines.agg(F.max("line_no")).first()[0]
-        fresh = classify_lines("ratings", lines).where(F.col("outcome") == "kept").drop("outcome")
-        fresh = fresh.join(self.kept("ratings").select("id"), "id", "left_anti")
-        fresh = fresh.join(self.pending().select("id"), "id", "left_anti")
-        candidates = fresh.unionByName(self.pending().drop("outcome"))
-        users, movies = self.loaded("users"), self.loaded("movies")
-        good = with_known_references(candidates, users, movies)
-        bad = candidates.join(good.select("id"), "id", "left_anti")
-        write_once(self.spark, good.withColumn("outcome", F.lit("loaded")), f"{self.state}/kept/ratings/run={run}")
-        write_once(self.spark, bad.withColumn("outcome", F.lit("foreign_key")), f"{self.state}/pending/run={run}")
-        marks = [(t, new_hw[t] if new_hw[t] is not None else hw[t]) for t in TABLES]
-        write_once(self.spark, self.spark.createDataFrame(marks, "table STRING, line_no BIGINT"), f"{self.state}/hw/run={run}")
-        return run
 
+TARGET = "table STRING, after_line BIGINT, to_line BIGINT"
+DONE = "table STRING, loaded BIGINT"
+
+
+class IncrementalRefresh:
+    """Merges a growing lake into the tables of ``store``."""
+
+    def __init__(self, spark: SparkSession, store: WarehouseStore, state_dir: str):
+        self.spark, self.store, self.state = spark, store, state_dir.rstrip("/")
+        self.aside = f"{store.root}/_set_aside"
+        store.create_tables()
+
+    def runs(self) -> list[int]:
+        return [n for n in numbered_folders(self.spark, self.state) if path_exists(self.spark, f"{self.state}/run={n}/target")]
+
+    def target(self, run: int) -> dict[str, tuple[int | None, int | None]]:
+        rows = self.spark.read.schema(TARGET).json(f"{self.state}/run={run}/target").collect()
+        return {r["table"]: (r["after_line"], r["to_line"]) for r in rows}
+
+    def progress(self) -> DataFrame:
+        """(run, table, after_line, to_line, loaded) of every run; loaded is
+        null while a run isn't done."""
+        kinds = {}
+        for kind, schema in (("target", TARGET), ("done", DONE)):
+            parts = [
+                self.spark.read.schema(schema).json(path).select(F.lit(n).alias("run"), "*")
+                for n in self.runs()
+                if path_exists(self.spark, path := f"{self.state}/run={n}/{kind}")
+            ]
+            kinds[kind] = reduce(DataFrame.union, parts, self.spark.createDataFrame([], f"run INT, {schema}"))
+        return kinds["target"].join(kinds["done"], ["run", "table"], "left")
+
+    def refresh(self, lake: Lake) -> int | None:
+        """Finish a stopped run, then merge the lines above its target.
+        Returns the number of the new run, or null without new lines."""
+        runs = self.runs()
+        if runs and not path_exists(self.spark, f"{self.state}/run={runs[-1]}/done"):
+            self._merge(lake, runs[-1])
+        reached = {t: to for t, (_, to) in self.target(runs[-1]).items()} if runs else dict.fromkeys(TABLES)
+        ends = reduce(DataFrame.union, (lake.table(t).agg(F.max("line_no")).select(F.lit(t), "*") for t in TABLES))
+        latest = {table: end for table, end in ends.collect()}
+        if latest == reached:
+            return None
+        run = runs[-1] + 1 if runs else 1
+        self._write([(t, reached[t], latest[t]) for t in TABLES], TARGET, f"run={run}/target")
+        self._merge(lake, run)
+        return run
 
-def incremental_refresh(spark: SparkSession, lake: Lake, state_dir: str, first_share: float = 0.5) -> DataFrame:
-    """Load the lines below each table's median line_no, then merge the
-    whole lake, and return the loaded ratings."""
-    wh = IncrementalWarehouse(spark, state_dir)
-    cut = {t: lake.table(t).agg(F.percentile_approx("line_no", first_share)).first()[0] for t in TABLES}
-    first = Lake(*[lake.table(t).where(F.col("line_no") < cut[t]) for t in TABLES])
-    wh.merge(first)
-    wh.merge(lake)
-    return wh.loaded("ratings").select("id", "user_id", "movie_id", "score")
+    def _write(self, rows: list[tuple], schema: str, name: str) -> None:
+        write_once(self.spark, self.spark.createDataFrame(rows, schema).coalesce(1), f"{self.state}/{name}", "json", self.state)
+
+    def _set_aside(self, table: str, run: int) -> DataFrame:
+        """Rows of ``table`` that the run left set aside."""
+        schema, path = f"{DECLARED[table]}, line_no BIGINT", f"{self.aside}/run={run}/{table}"
+        return self.spark.read.schema(schema).parquet(path) if run else self.spark.createDataFrame([], schema)
+
+    def _insert(self, table: str, rows: DataFrame) -> None:
+        """Add the rows whose ids the table doesn't have yet."""
+        new = rows.join(self.store.table(table).select("id"), "id", "left_anti").drop("line_no")
+        self.spark.sql(f"INSERT INTO {self.store.name(table)} BY NAME SELECT * FROM {{new}}", new=new)
+
+    def _merge(self, lake: Lake, run: int) -> None:
+        for table in TABLES:
+            after, to = self.target(run)[table]
+            lines = lake.table(table).where((F.col("line_no") > (-1 if after is None else after)) & (F.col("line_no") <= (-1 if to is None else to)))
+            fresh = classify_lines(table, lines).where("outcome = 'kept'").select(*COLUMNS[table])
+            waiting = self._set_aside(table, run - 1)
+            fresh = fresh.join(waiting.select("id"), "id", "left_anti")
+            if table == "ratings":
+                fresh = fresh.join(self.store.table(table).select("id"), "id", "left_anti").unionByName(waiting)
+                good = with_known_references(fresh, self.store.table("users"), self.store.table("movies"))
+                aside = fresh.join(good.select("id"), "id", "left_anti")
+            else:
+                named = F.col(REQUIRED_TEXT[table]).isNotNull()
+                good = fresh.where(named)
+                taken = self.store.table(table).select("id")
+                aside = fresh.where(~named).join(taken, "id", "left_anti").unionByName(waiting)
+            # What waits is written first: inserted rows would change it.
+            write_once(self.spark, aside, f"{self.aside}/run={run}/{table}")
+            self._insert(table, good)
+        publish_marts(self.spark, self.store.database)
+        self._write([(t, self.store.table(t).count()) for t in TABLES], DONE, f"run={run}/done")

@@ -19,7 +19,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.text import DIGITS_PATTERN, number_from_trimmed, read_int, read_number, strip
+from marquee.functions.text import DIGITS_PATTERN, number_from_trimmed, read_number, strip, whole_from_trimmed
 from marquee.operators.sequence import ROWS_PER_BUCKET, assign_with_supplied, number_in_order
 from marquee.plans.catalog import next_ids
 from marquee.sources.appendable import AppendableLake, path_exists, rename
@@ -69,11 +69,11 @@ def lake_user_names(raw_users: DataFrame) -> DataFrame:
     """(user_name, user_id) of the first lake line with each trimmed name.
     user_id is null if that line's id is missing or unreadable: the name is
     known all the same, so no second user is created for it."""
-    lines = raw_users.select(strip("name").alias("user_name"), read_int("id").alias("_uid"), "line_no")
+    lines = raw_users.select(strip("name").alias("user_name"), whole_from_trimmed(strip("id")).alias("_uid"), "line_no")
     return (
         lines.where(~is_blank(F.col("user_name")))
         .groupBy("user_name")
-        .agg(F.min_by("_uid", "line_no").cast("long").alias("user_id"))
+        .agg(F.min_by("_uid", "line_no").alias("user_id"))
     )
 
 

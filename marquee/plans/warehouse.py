@@ -8,8 +8,10 @@ as joins and filters.
 
 Rating references are checked with left-semi joins against the loaded ids
 only. The anonymous user 0 never exists, so it is filtered out first, which
-also takes that hot key out of the join. The hot movie is left to adaptive
-query execution, which splits skewed join partitions at run time.
+also takes that hot key out of the join. Movies are checked before users: the
+rows then leave the joins dealt by user, and a report per movie adds up each
+task's rows before it brings a movie's sums together. A popular movie's ratings
+so never meet in one task; adaptive execution splits them in the movie join.
 """
 
 from __future__ import annotations
@@ -68,8 +70,8 @@ def with_known_references(ratings: DataFrame, users: DataFrame, movies: DataFram
     """Ratings whose user and movie both exist (user 0 never does)."""
     cols = ratings.columns
     out = ratings.where(F.col("user_id") != 0)
-    out = out.join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
     out = out.join(movies.select(F.col("id").alias("movie_id")), "movie_id", "left_semi")
+    out = out.join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
     return out.select(*cols)
 
 

@@ -58,13 +58,14 @@ def numbered_folders(spark: SparkSession, folder: str) -> list[int]:
     return sorted(int(n.partition("=")[2]) for n in names if n.partition("=")[2].isdigit())
 
 
-def write_once(spark: SparkSession, df: DataFrame, path: str, format: str = "parquet") -> None:
+def write_once(spark: SparkSession, df: DataFrame, path: str, format: str = "parquet", attempts_in: str | None = None) -> None:
     """Write ``df`` to ``path`` unless a complete copy is already there; the
-    rows go to an attempt folder renamed into place when done."""
+    rows go to an attempt folder, beside it or in ``attempts_in``, that is
+    renamed into place when done."""
     if path_exists(spark, path):
         return
     parent, leaf = path.rstrip("/").rsplit("/", 1)
-    attempt = f"{parent}/_attempts/{leaf}-{uuid.uuid4().hex[:12]}"
+    attempt = f"{attempts_in or parent}/_attempts/{leaf}-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").option("ignoreNullFields", "false").format(format).save(attempt)
     rename(spark, attempt, path)
 

@@ -135,7 +135,7 @@ def append_csv(df: DataFrame, folder: str, columns, order: str | None = None, ba
     rows = df
     if order:
         rows = rows.repartitionByRange(order).sortWithinPartitions(order)
-    attempt = f"{folder}/_attempts/{uuid.uuid4().hex[:12]}"
+    attempt = f"{folder.rstrip('/').rpartition('/')[0]}/_attempts/{uuid.uuid4().hex[:12]}"
     rows.select(*columns).write.mode("errorifexists").options(**WRITE_OPTIONS).csv(attempt)
     part = f"{folder}/part={max(parts, default=-1) + 1:05d}{suffix}"
     rename(spark, attempt, part)

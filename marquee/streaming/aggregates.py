@@ -15,10 +15,9 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.text import blank_as_empty
-from marquee.plans.catalog import catalog_score
+from marquee.functions.exact import SUM_COLUMNS, floor_of_mean
+from marquee.plans.catalog import catalog_stats
 from marquee.plans.ingest import OK, validate_rating_requests
-from marquee.functions.stats import floor_mean
 from marquee.sources.appendable import write_once
 from marquee.sources.lake import SCHEMAS
 
@@ -71,22 +70,11 @@ def stream_rating_stats_by_movie(
 def stream_catalog_counts(spark: SparkSession, rating_lines: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
     """Per trimmed movie id text of appended rating lines: line count,
     numeric score count and the floored mean, as the catalog shows them."""
-    lines = rating_lines.select(blank_as_empty("movie_id").alias("movie_id"), catalog_score().alias("_value"))
-    state = lines.groupBy("movie_id").agg(
-        F.count(F.lit(1)).alias("ratings_count"),
-        F.count("_value").alias("numeric_scores"),
-        F.sum("_value").alias("score_sum"),
-    )
+    state = catalog_stats(rating_lines)
     _run(state.writeStream.outputMode("update").foreachBatch(write_updates(out_dir)), checkpoint)
-    latest = latest_rows(
-        spark, out_dir, ["movie_id"], "movie_id STRING, ratings_count BIGINT, numeric_scores BIGINT, score_sum DECIMAL(38,8)"
-    )
-    return latest.select(
-        "movie_id",
-        "ratings_count",
-        "numeric_scores",
-        floor_mean(F.col("score_sum"), F.col("numeric_scores")).alias("avg_rating"),
-    )
+    sums = ", ".join(f"{name} {kind}" for name, kind in SUM_COLUMNS.items())
+    latest = latest_rows(spark, out_dir, ["movie_id"], f"movie_id STRING, ratings_count BIGINT, numeric_scores BIGINT, {sums}")
+    return latest.select("movie_id", "ratings_count", "numeric_scores", floor_of_mean(F.col("numeric_scores")).alias("avg_rating"))
 
 
 def hourly_request_counts(requests: DataFrame, raw_movies: DataFrame) -> DataFrame:

@@ -7,8 +7,15 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+import sequential_model as model
+from compare import assert_same_rows
+from conftest import tables_dir
 from marquee.operators.cleaning import dedup_keep_first, filter_score_range
+from marquee.plans import ingest
+from marquee.plans.warehouse import WAREHOUSE_COLUMNS, loaded_warehouse
 from marquee.sources.csv import append_csv, init_lake, overwrite_csv, scan_csv, scan_raw, select_fields
+from marquee.sources.csv_lake import DATASETS, CsvLake
+from marquee.sources.lake import Lake, read_table
 
 FIELDS = ("id", "name", "age", "country")
 
@@ -72,3 +79,57 @@ def test_range_filter_then_first_line_per_id(spark):
     kept = dedup_keep_first(filter_score_range(rows)).orderBy("id").collect()
     assert [(r["id"], r["score"]) for r in kept] == [(4, 3), (5, 2)]
     assert dedup_keep_first(rows).where(F.col("id") == 4).first()["score"] == 9
+
+
+def made_csv_lake(spark, folder):
+    """A CSV lake with the lines of a table folder, and that lake."""
+    source, lake = Lake.read(spark, folder), CsvLake(spark, tempfile.mkdtemp(prefix="csv-made-") + "/lake")
+    for dataset in DATASETS:
+        lake.append(dataset, source.table(dataset), "line_no", "first")
+    return source, lake
+
+
+def as_text(values):
+    """One record as the files hold it."""
+    quoted = ('"' + v.replace('"', '""') + '"' if any(c in v for c in ',"\r\n') else v for v in (v or "" for v in values))
+    return ",".join(quoted)
+
+
+def test_ingestion_appends_its_records_once(spark):
+    folder = tables_dir("odd")
+    source, lake = made_csv_lake(spark, folder)
+    expected = {}
+    for dataset, fields in DATASETS.items():
+        lines = source.table(dataset).orderBy("line_no").select(*fields).collect()
+        expected[dataset] = [",".join(fields)] + [as_text(line) for line in lines]
+        assert [r.text for r in lake.records(dataset).orderBy("position").collect()] == expected[dataset]
+    outcomes = model.movie_outcomes(folder)
+    requests = sorted(model.rows(folder, "movie_requests"), key=lambda r: r["_seq"])
+    created = [(str(outcomes[r["_seq"]][1]), r["title"], r["genre"], r["year"]) for r in requests if outcomes[r["_seq"]][1]]
+    for _ in range(2):  # the second time is a rerun
+        got = ingest.ingest_movie_requests(spark, read_table(spark, folder, "movie_requests"), lake, f"{lake.folder}-stage", "all")
+        assert {r["_seq"]: (r["status"], r["movie_id"]) for r in got.collect()} == outcomes
+        records = lake.records("movies").orderBy("position").collect()
+        assert [r.position for r in records] == list(range(len(records)))
+        assert [r.text for r in records] == expected["movies"] + [as_text(c) for c in created]
+
+
+def test_records_with_quotes_and_line_breaks(spark):
+    # Made-up titles with every character that needs quoting.
+    titles = ["plain", 'say "x"', '"', "two\nlines", 'a\n"b"\n\nc', "cr\rx", "a,b", " pad ", None, "\n", "last"]
+    rows = spark.createDataFrame([(i, str(i), t, "g", None) for i, t in enumerate(titles)], "n INT, id STRING, title STRING, genre STRING, year STRING")
+    lake = CsvLake(spark, tempfile.mkdtemp(prefix="csv-quotes-"))
+    lake.append("movies", rows.where("n < 6"), "n", "one")
+    lake.append("movies", rows.where("n >= 6"), "n", "two")
+    lake.append("movies", rows, "n", "two")
+    assert [r.title for r in lake.table("movies").orderBy("line_no").collect()] == titles
+    assert [r.text for r in lake.records("movies").orderBy("position").collect()] == ["id,title,genre,year"] + [
+        as_text((str(i), t, "g", None)) for i, t in enumerate(titles)
+    ]
+
+
+def test_a_refresh_from_csv_files_equals_one_from_tables(spark):
+    source, lake = made_csv_lake(spark, tables_dir("odd"))
+    from_files, from_tables = loaded_warehouse(lake.lake()), loaded_warehouse(source)
+    for table, columns in WAREHOUSE_COLUMNS.items():
+        assert_same_rows(from_files.table(table).select(*columns).collect(), from_tables.table(table).select(*columns).collect())

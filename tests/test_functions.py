@@ -6,9 +6,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from marquee.functions import floor_mean, read_int, rounded_mean, strip
+from marquee.functions import exact_sums, floor_of_mean, read_int, rounded_mean, strip
 from marquee.functions.text import WHITESPACE, read_lake_id, read_strict_int
-from marquee.plans.catalog import catalog_stats
+from marquee.plans.catalog import catalog_stats, next_ids
+from marquee.plans.ingest import lake_user_names
+from marquee.sources.lake import Lake
 
 
 def test_number_reading(spark):
@@ -37,15 +39,20 @@ def test_rounded_mean_is_half_away_from_zero(spark, scores):
     assert Fraction(got) == expected
 
 
-@settings(max_examples=30, deadline=None)
-@given(st.lists(st.decimals(min_value=-10, max_value=600, places=2, allow_nan=False), min_size=1, max_size=20))
-def test_floor_mean_is_exact(spark, values):
-    total = sum(values)
-    expected = (Fraction(total) / len(values)).__floor__()
-    got = spark.range(1).select(
-        floor_mean(F.lit(total).cast("decimal(38,8)"), F.lit(len(values)))
-    ).first()[0]
-    assert got == expected
+NUMBERS = st.from_regex(r"\A[+-]?(([0-9]{1,30}([.][0-9]{0,25})?)|([.][0-9]{1,25}))([eE][+-]?[0-9]{1,2})?\Z").filter(lambda t: "E" not in t.upper() or abs(int(t.upper().split("E")[1])) < 20)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.lists(NUMBERS, min_size=1, max_size=6), min_size=20, max_size=40))
+def test_floored_means_are_exact(spark, groups):
+    fixed = [["4.9999999999999"], ["1e27", "-1e27", "3"], ["-0.00000000000001"], ["9223372036854775807"], ["9223372036854775808"], ["1e-400", "3"]]
+    # Numbers that cancel each other leave small sums of large ones.
+    groups = fixed + groups + [g + ["-" + t.lstrip("+-") if not t.startswith("-") else t[1:] for t in g] + ["7"] for g in groups]
+    df = spark.createDataFrame([(i, t) for i, g in enumerate(groups) for t in g], "i INT, t STRING")
+    sums = df.groupBy("i").agg(*exact_sums("t"), F.count("t").alias("n"))
+    for i, mean in sums.select("i", floor_of_mean(F.col("n"))).collect():
+        exact = sum(map(Fraction, groups[i])) // len(groups[i])
+        assert mean == (exact if -(2**63) <= exact < 2**63 else None), groups[i]
 
 
 def test_strict_integers_and_ids_beyond_bigint(spark):
@@ -55,7 +62,11 @@ def test_strict_integers_and_ids_beyond_bigint(spark):
     assert [r.id for r in rows] == [6, 6, None, None, 12]
 
 
-def test_catalog_mean_keeps_all_digits(spark):
-    df = spark.createDataFrame([("1", "4.999999999"), ("2", "1e25"), ("2", "x")], "movie_id STRING, score STRING")
-    stats = catalog_stats(df).withColumn("mean", floor_mean(F.col("score_sum"), F.col("numeric_scores"))).collect()
-    assert {(r.movie_id, r.numeric_scores, r["mean"]) for r in stats} == {("1", 1, 4), ("2", 1, None)}
+def test_catalog_means_and_next_ids_keep_all_digits(spark):
+    ratings = [("1", "4.9999999999999"), ("2", "1e27"), ("2", "-1e27"), ("2", "3"), ("2", "x"), ("3", "1e60"), ("4", None)]
+    stats = catalog_stats(spark.createDataFrame(ratings, "movie_id STRING, score STRING"))
+    rows = stats.withColumn("mean", floor_of_mean(F.col("numeric_scores"))).collect()
+    assert {(r.movie_id, r.numeric_scores, r["mean"]) for r in rows} == {("1", 1, 4), ("2", 3, 1), ("3", 1, None), ("4", 1, 0)}
+    users = spark.createDataFrame([("9007199254740993", "Ana", 1), (" 12.0 ", "Ben", 2), ("x", "Caio", 3)], "id STRING, name STRING, line_no BIGINT")
+    assert next_ids(Lake(users, users, users), ("users",)).first()["next_id"] == 9007199254740994
+    assert {r.user_name: r.user_id for r in lake_user_names(users).collect()} == {"Ana": 9007199254740993, "Ben": 12, "Caio": None}

@@ -1,6 +1,7 @@
 """Plan shape and determinism: no cartesian products or Python UDFs in the
 marts, cleaning independent of partitioning, refresh repeatable."""
 
+import re
 import tempfile
 
 import pytest
@@ -67,3 +68,18 @@ def test_country_spelling_variants_match_python_folding(spark):
     expected = {(f, v, counts[v]) for f, vs in groups.items() if len(vs) > 1 for v in vs}
     got = {tuple(r) for r in jobs.country_spelling_variants(spark, folder).collect()}
     assert got == expected
+
+
+PER_MOVIE = ["top_movies", "best_genre", "most_rated_movies", "movie_popularity_rank", "movie_score_histogram", "catalog_vs_mart_gap"]
+
+
+@pytest.mark.parametrize("name", PER_MOVIE)
+def test_a_popular_movie_is_added_up_before_it_meets_in_one_task(spark, name):
+    """Without broadcasts, every sum per movie takes partial sums from an exchange."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = plan_text(getattr(jobs, name)(spark, tables_dir("sf0.001"))).splitlines()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    sums = [i for i, line in enumerate(lines) if re.search(r"HashAggregate\(keys=\[movie_id#\d+\], functions=\[(?!partial)", line)]
+    assert sums and all("Exchange hashpartitioning(movie_id#" in lines[i + 1] for i in sums)
