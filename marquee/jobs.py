@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import checks, cleaning
-from marquee.plans import audits, catalog, estimates, incremental, ingest, lake_files, marts, models, refresh
+from marquee.plans import audits, catalog, estimates, films, incremental, ingest, lake_files, marts, models, profile, refresh, request_reports
 from marquee.plans.store import WarehouseStore
 from marquee.plans.warehouse import Warehouse, loaded_warehouse
 from marquee.sources import exports
@@ -201,6 +201,10 @@ def catalog_vs_mart_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.catalog_vs_mart_gap(lk, loaded_warehouse(lk))
 
 
+def lake_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.lake_profile(lake(spark, tables_dir))
+
+
 # -- refreshes -------------------------------------------------------------------
 
 
@@ -296,6 +300,26 @@ def request_outcomes_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.request_outcomes_daily(ingest.rating_outcomes(requests, lake(spark, tables_dir)))
 
 
+def rater_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    requests = requests_table(spark, tables_dir, "rating_requests")
+    return request_reports.rater_retention(requests, lake(spark, tables_dir).movies)
+
+
+def weekly_movie_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    requests = requests_table(spark, tables_dir, "rating_requests")
+    return request_reports.weekly_movie_chart(requests, lake(spark, tables_dir).movies)
+
+
+def merge_duplicate_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the movie requests, load the warehouse, and keep one movie of
+    each film in it."""
+    appendable, stage = _appendable(spark, tables_dir, "merge_movies")
+    ingest.ingest_movie_requests(spark, requests_table(spark, tables_dir, "movie_requests"), appendable, stage, "all")
+    store, staging = _store(spark, "merge_movies")
+    refresh.full_refresh_quarantine(spark, appendable.lake(), store, staging)
+    return films.merge_duplicate_movies(store, staging)
+
+
 # -- estimates and models ----------------------------------------------------------
 
 

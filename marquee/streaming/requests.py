@@ -11,15 +11,14 @@ not depend on batch boundaries or restarts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.sequence import running_max_before
-from marquee.sources.appendable import path_exists
-from marquee.sources.appendable import write_once
+from marquee.sources.appendable import path_exists, write_once
+from marquee.streaming.aggregates import LATENESS, write_updates
 
 RETRY_KEY = ("sent_at", "movie_id", "user_name", "score")
-DEDUP_HORIZON_SECONDS = 4 * 24 * 3600
 
 
 def _batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
@@ -84,28 +83,12 @@ def stream_late_requests(spark: SparkSession, requests: DataFrame, work_dir: str
 
 def stream_retry_dedup(spark: SparkSession, requests: DataFrame, work_dir: str) -> DataFrame:
     """Requests that are not retries: the first copy (lowest ``_seq``) of
-    each (sent_at, movie_id, user_name, score), nulls equal. Keys of kept
-    requests are remembered for ``DEDUP_HORIZON_SECONDS`` of send time."""
-    out, state = f"{work_dir}/kept", f"{work_dir}/keys"
-    schema = "_seq BIGINT, sent_at TIMESTAMP, movie_id STRING, user_name STRING, score STRING"
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        if path_exists(session, f"{state}/batch={batch_id}"):
-            return
-        w = Window.partitionBy(*[F.col(k) for k in RETRY_KEY]).orderBy("_seq")
-        firsts = batch.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-        seen = _latest_state(session, state, batch_id, schema)
-        cond = [firsts[k].eqNullSafe(seen[k]) for k in RETRY_KEY]
-        kept = firsts.join(seen, cond, "left_anti").select(*[c.split(" ")[0] for c in schema.split(", ")])
-        write_once(session, kept, f"{out}/batch={batch_id}")
-        kept_now = session.read.parquet(f"{out}/batch={batch_id}")
-        remembered = seen.unionByName(kept_now)
-        high = remembered.agg(F.max("sent_at")).first()[0]
-        if high is not None:
-            horizon = F.lit(high) - F.expr(f"INTERVAL {DEDUP_HORIZON_SECONDS} SECONDS")
-            remembered = remembered.where(F.col("sent_at") >= horizon)
-        write_once(session, remembered, f"{state}/batch={batch_id}")
-
-    _run(requests, each_batch, f"{work_dir}/checkpoint")
-    return _batches(spark, out, schema).select("_seq", "sent_at", "movie_id", "user_name", "score")
+    each (sent_at, movie_id, user_name, score), nulls equal.
+
+    Spark's own state keeps each request's first copy in the checkpoint until
+    the watermark on its send time has passed."""
+    firsts = requests.withWatermark("sent_at", LATENESS).groupBy(*RETRY_KEY).agg(F.min("_seq").alias("_seq"))
+    writer = firsts.writeStream.outputMode("update").foreachBatch(write_updates(f"{work_dir}/kept"))
+    writer.option("checkpointLocation", f"{work_dir}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    kept = _batches(spark, f"{work_dir}/kept", "_seq BIGINT, sent_at TIMESTAMP, movie_id STRING, user_name STRING, score STRING")
+    return kept.groupBy(*RETRY_KEY).agg(F.min("_seq").alias("_seq")).select("_seq", *RETRY_KEY)
