@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 import unicodedata
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,6 +43,8 @@ WRITE_OPTIONS = {
     "emptyValue": "",
 }
 ROW_BITS = 33
+#: Line numbers reserved for each of several exports.
+EXPORT_LINES = 1 << 53
 
 
 def _letters(name: str) -> str:
@@ -94,6 +97,18 @@ def scan_csv(spark: SparkSession, path: str, fields, multiline: bool = False) ->
     return with_file_order(select_fields(raw, fields))
 
 
+def scan_exports(spark: SparkSession, paths: list[str], fields) -> DataFrame:
+    """CSV exports of one dataset, one after another in the order given, with
+    ``line_no``. Each has headers of its own: columns may be spelled and ordered
+    differently, and others are ignored. An export without lines adds none; one
+    that lacks a field is an error."""
+    parts = []
+    for i, path in enumerate(paths):
+        rows = scan_csv(spark, path, fields, multiline=True)
+        parts.append(rows.withColumn("line_no", F.col("line_no") + F.lit(i * EXPORT_LINES)))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def scan_raw(spark: SparkSession, path: str, fields, multiline: bool = False) -> DataFrame:
     """The service's view of a lake file: (line_no, fields...) trimmed, with
     missing values as ''. A missing file gives no rows."""

@@ -13,7 +13,7 @@ from conftest import tables_dir
 from marquee.operators.cleaning import dedup_keep_first, filter_score_range
 from marquee.plans import ingest
 from marquee.plans.warehouse import WAREHOUSE_COLUMNS, loaded_warehouse
-from marquee.sources.csv import append_csv, init_lake, overwrite_csv, scan_csv, scan_raw, select_fields
+from marquee.sources.csv import append_csv, init_lake, overwrite_csv, scan_csv, scan_exports, scan_raw, select_fields
 from marquee.sources.csv_lake import DATASETS, CsvLake
 from marquee.sources.lake import Lake, read_table
 
@@ -133,3 +133,24 @@ def test_a_refresh_from_csv_files_equals_one_from_tables(spark):
     from_files, from_tables = loaded_warehouse(lake.lake()), loaded_warehouse(source)
     for table, columns in WAREHOUSE_COLUMNS.items():
         assert_same_rows(from_files.table(table).select(*columns).collect(), from_tables.table(table).select(*columns).collect())
+
+
+def test_exports_with_headers_of_their_own(spark):
+    # Made-up exports: other spellings and order, short lines, a header alone.
+    root = tempfile.mkdtemp(prefix="csv-exports-")
+    texts = {
+        "a": "id,title,genre,year,comment\n1,Harbor,Drama\n2,\"Bus,\nNight\",,1999\n",
+        "b": "Year,GÉNRE,Source,Title ,Id\n",
+        "c": " Year,GÉNRE,Source,Title,Id\n2001,Comedy,x, Sol ,3\n",
+        "d": "Year,Title,Id\n2001,Sol,3\n",
+    }
+    for name, text in texts.items():
+        with open(f"{root}/{name}.csv", "w", encoding="utf-8", newline="") as file:
+            file.write(text)
+    paths = [f"{root}/{name}.csv" for name in "abc"]
+    rows = scan_exports(spark, paths, DATASETS["movies"]).orderBy("line_no").drop("line_no").collect()
+    assert [tuple(r) for r in rows] == [
+        ("1", "Harbor", "Drama", None), ("2", "Bus,\nNight", None, "1999"), ("3", " Sol ", "Comedy", "2001")
+    ]
+    with pytest.raises(ValueError):
+        scan_exports(spark, [*paths, f"{root}/d.csv"], DATASETS["movies"])
