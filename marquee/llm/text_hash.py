@@ -1,7 +1,7 @@
 """Vectorised hashing of words and character runs over Arrow string columns.
 
-Texts are hashed straight from the column's UTF-8 buffer with numpy, a few
-megabytes at a time, so neither a batch of many documents nor one very long
+Texts are hashed straight from the column's UTF-8 buffer with numpy, half a
+megabyte at a time, so neither a batch of many documents nor one very long
 document needs a Python object per word. A null text counts as empty.
 """
 
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 19
 #: Odd, so that it has an inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 SPACE = np.zeros(256, bool)
