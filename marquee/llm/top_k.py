@@ -44,9 +44,13 @@ def search_blocks(query_ids, queries, blocks, k: int, exclude_self: bool = True)
     largest = max([float(np.abs(m).max(initial=0)) for _, m in blocks] + [0.0]) * float(np.abs(queries).max(initial=0))
     kind = np.float64 if largest * queries.shape[1] < 2**52 else np.int64
     wide = queries.astype(kind)
-    top = np.stack([m.max(axis=0) for _, m in blocks]).astype(kind)
-    low = np.stack([m.min(axis=0) for _, m in blocks]).astype(kind)
-    bounds = np.maximum(wide, 0) @ top.T + np.minimum(wide, 0) @ low.T
+    top = np.stack([m.max(axis=0) for _, m in blocks]).astype(np.float64)
+    low = np.stack([m.min(axis=0) for _, m in blocks]).astype(np.float64)
+    rough = queries.astype(np.float64)
+    bounds = np.maximum(rough, 0) @ top.T + np.minimum(rough, 0) @ low.T
+    if kind is np.int64:
+        # A bound may exceed 64 bits where no score does; floats need a margin.
+        bounds += 1e-12 * (np.abs(rough) @ np.maximum(np.abs(top), np.abs(low)).T)
     order = np.argsort(-bounds, axis=1, kind="stable")
     scores = np.full((len(queries), k), lowest, np.int64)
     ids = np.full((len(queries), k), np.iinfo(np.int64).max)
@@ -89,8 +93,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     last_batch = asked.agg(F.max("batch")).first()[0]
     if last is None or last_batch is None:
         return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    stored = rows.withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(last_batch))))
-    spread = asked.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(last))))
+    # Both sides need keys of one type, or equal numbers go to different partitions.
+    stored = rows.withColumn("batch", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last_batch).cast("long"))))
+    spread = asked.withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last).cast("long"))))
 
     def search(candidates: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
         if candidates.empty or wanted.empty:

@@ -23,6 +23,28 @@ def test_matches_scoring_of_all_pairs(spark):
     assert got == expected(rows, [(i, v) for i, v, _ in rows if i % 100 == 0], 10)
 
 
+def test_groups_and_batches_meet_in_every_partition(spark, monkeypatch):
+    monkeypatch.setattr("marquee.llm.top_k.BLOCK_ROWS", 4)
+    monkeypatch.setattr("marquee.llm.top_k.QUERY_ROWS", 3)
+    rng = random.Random(7)
+    rows = [(i * 10, [rng.randrange(-9, 10) for _ in range(3)], "x") for i in range(600)]
+    vectors = spark.createDataFrame(rows, SCHEMA)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {tuple(r) for r in top_k(vectors, vectors.where("vec_id % 100 = 0")).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert got == expected(rows, [(i, v) for i, v, _ in rows if i % 100 == 0], 10)
+
+
+def test_a_long_query_finds_matches_in_its_own_block(spark, monkeypatch):
+    monkeypatch.setattr("marquee.llm.top_k.BLOCK_ROWS", 4)
+    rows = [(1, [100, 1], "x")] + [(i, [i % 7, 1], "x") for i in range(2, 50)] + [(0, [4 * 10**9, 10**9], "x")]
+    vectors = spark.createDataFrame(rows, SCHEMA)
+    got = {tuple(r) for r in top_k(vectors, vectors.where("vec_id = 0")).collect()}
+    assert got == expected(rows, [(0, rows[-1][1])], 10)
+
+
 def test_few_and_no_rows(spark):
     vectors = spark.createDataFrame([(0, [1, 2], "x"), (1, [3, 4], "x")], SCHEMA)
     assert {tuple(r) for r in top_k(vectors, vectors.where("vec_id = 0")).collect()} == {(0, 1, 1, 11)}
