@@ -14,10 +14,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.workspace import run_folder
+from marquee.workspace import saved
 
 #: Members that all others of a bucket are compared with in one step.
 PROBES = 32
@@ -25,21 +25,6 @@ PROBES = 32
 COMPARISONS = 1 << 22
 #: Estimated similarity of each row of one signature matrix to that of another.
 Likeness = Callable[[np.ndarray, np.ndarray], np.ndarray]
-#: Spark's own setting: drop an execution's shuffle files when it has ended.
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """The rows written to and read back from the run's shared folder, so that
-    later steps neither recompute them nor depend on one executor's disk."""
-    spark: SparkSession = df.sparkSession
-    folder, before = run_folder(spark, name), spark.conf.get(SHUFFLE_CLEANUP, "false")
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        df.write.option("compression", "zstd").parquet(folder)
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(folder)
 
 
 def binary_rows(column: pa.Array) -> np.ndarray:
