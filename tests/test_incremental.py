@@ -78,3 +78,15 @@ def test_no_new_lines_no_run(spark):
     assert job_in(spark, root, "unchanged").refresh(lake) == 1
     assert job_in(spark, root, "unchanged").refresh(lake) is None
     assert_loaded(job_in(spark, root, "unchanged").store, lake)
+
+
+def test_rows_are_stored_before_they_are_checked_and_inserted(spark, monkeypatch):
+    plans, insert = [], IncrementalRefresh._insert
+
+    def noted(job, table, rows):
+        plans.append(rows._jdf.queryExecution().toString())
+        insert(job, table, rows)
+
+    monkeypatch.setattr(IncrementalRefresh, "_insert", noted)
+    job_in(spark, tempfile.mkdtemp(prefix="stored-"), "stored").refresh(Lake.read(spark, tables_dir("odd")))
+    assert len(plans) == 3 and not any("Window" in plan for plan in plans)
