@@ -4,6 +4,7 @@ import tempfile
 
 from conftest import tables_dir
 from marquee.plans.lake_files import rewrite_lake_dataset
+from marquee.sources.csv import append_csv, number_lines, scan_csv
 from marquee.sources.lake import read_table
 
 
@@ -27,3 +28,14 @@ def test_quoted_text_round_trips(spark):
         (1, "2", "", "", "line\nbreak"),
         (2, "", "x,y", '"', "5"),
     ]
+
+
+def test_lines_read_from_several_files_are_numbered_without_moving_them(spark, tmp_path):
+    rows = spark.createDataFrame([(i, str(i), "a\nb" if i % 7 == 0 else "c") for i in range(500)], "line_no LONG, id STRING, comment STRING")
+    for part in range(3):
+        append_csv(rows.where(f"line_no % 3 = {part}").repartition(part + 1, "id"), f"{tmp_path}/lines", ("id", "comment"))
+    scan = scan_csv(spark, f"{tmp_path}/lines", ("id", "comment"), multiline=True)
+    numbered = number_lines(scan, "line_no", "place")
+    found = numbered.orderBy("line_no").collect()
+    assert [r["place"] for r in found] == list(range(500))
+    assert "SortMergeJoin" not in numbered._jdf.queryExecution().executedPlan().toString()
