@@ -5,11 +5,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 
-def tables_dir(scale: str) -> str:
-    """The folder of one scale of the service's tables under TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="marquee-tests-")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 import sequential_model as model
 from compare import assert_same_rows
-from conftest import tables_dir
+from tables import tables_dir
 from marquee.operators.cleaning import dedup_keep_first, filter_score_range
 from marquee.plans import ingest
 from marquee.plans.warehouse import WAREHOUSE_COLUMNS, loaded_warehouse

@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from conftest import tables_dir
+from tables import tables_dir
 from marquee import jobs
 
 

@@ -2,7 +2,7 @@
 
 import json
 
-from conftest import tables_dir
+from tables import tables_dir
 from marquee import jobs
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
-from conftest import tables_dir
+from tables import tables_dir
 from marquee.plans import incremental
 from marquee.plans.incremental import IncrementalRefresh
 from marquee.plans.store import WarehouseStore

@@ -3,7 +3,7 @@
 import pytest
 
 import sequential_model as model
-from conftest import tables_dir
+from tables import tables_dir
 from marquee.plans import ingest
 from marquee.sources.lake import Lake, read_table
 

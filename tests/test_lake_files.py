@@ -2,7 +2,7 @@
 
 import tempfile
 
-from conftest import tables_dir
+from tables import tables_dir
 from marquee.plans.lake_files import rewrite_lake_dataset
 from marquee.sources.csv import append_csv, number_lines, scan_csv
 from marquee.sources.lake import read_table

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 from decimal import Decimal
 
 import sequential_model as model
-from conftest import tables_dir
+from tables import tables_dir
 from marquee import jobs
 from marquee.functions.text import NULL_TOKENS
 from marquee.plans.films import merge_duplicate_movies

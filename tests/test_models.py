@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from tables import tables_dir
 from marquee import jobs
 
 

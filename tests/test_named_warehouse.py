@@ -2,7 +2,7 @@
 
 import tempfile
 
-from conftest import tables_dir
+from tables import tables_dir
 from marquee import jobs
 from marquee.plans.store import WarehouseStore
 

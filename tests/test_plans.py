@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
-from conftest import tables_dir
+from tables import tables_dir
 from marquee import jobs
 from marquee.operators.cleaning import clean_ratings
 from marquee.plans.refresh import WarehouseStore, full_refresh_quarantine

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 import sequential_model as model
-from conftest import tables_dir
+from tables import tables_dir
 from marquee import jobs
 
 

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import sequential_model as model
-from conftest import tables_dir
+from tables import tables_dir
 from marquee import jobs
 from marquee.sources.appendable import AppendableLake
 from marquee.sources.lake import Lake
