@@ -33,9 +33,11 @@ END = mix(np.arange(1, dtype=np.uint64) + np.uint64(0x656E64))[0]
 UNSEEN = 0.1
 #: Most words with a class of their own, and classes that the others share.
 OWN_CLASSES, SHARED_CLASSES = 1 << 14, 1 << 12
-#: One in so many texts takes part in each step of the training: the first
-#: steps tell the states apart, the last one covers all texts.
-STEPS = (16,) * 8 + (4, 4, 1)
+#: The texts are dealt into so many parts, and each step of the training takes
+#: the parts from one number to another. The first steps go through all texts
+#: once and tell the states apart, the last one sums over all of them.
+PARTS = 16
+STEPS = (*((k, k + 1) for k in range(8)), (8, 12), (12, 16), (0, 16))
 #: Tokens of the overall mix that every state is given.
 PRIOR = 1000.0
 
@@ -108,9 +110,9 @@ def train(docs: DataFrame, states: int = 8) -> LanguageModel:
     counts = saved(word_counts(docs), "word_counts")
     words = Vocabulary.of(counts)
     model = HiddenMarkov.begin(words.frequency, states)
-    for share in STEPS:
-        chosen = docs if share == 1 else docs.where(F.pmod(F.xxhash64("text"), F.lit(share)) == 0)
-        found = summed_counts(chosen, model, words)
+    part = F.pmod(F.xxhash64("text"), F.lit(PARTS))
+    for first, end in STEPS:
+        found = summed_counts(docs.where((part >= first) & (part < end)), model, words)
         if found[0].any():
             model = HiddenMarkov.fitted(*found, words.frequency, PRIOR)
     return LanguageModel(model, words, counts)

@@ -50,3 +50,16 @@ def test_empty_tables(spark):
     assert language_model.score_texts(docs, model).count() == 0
     one = spark.createDataFrame([(None, "a b")], docs.schema)
     assert language_model.score_texts(one, model).first().n_known == 0
+
+
+def test_every_text_takes_part_before_the_last_step(spark, monkeypatch):
+    seen, count = [], language_model.summed_counts
+
+    def counted(docs, *args):
+        seen.append([r.text for r in docs.select("text").collect()])
+        return count(docs, *args)
+
+    monkeypatch.setattr(language_model, "summed_counts", counted)
+    texts = [f"word{i} and word{i % 7}" for i in range(40)]
+    language_model.train(spark.createDataFrame([(t,) for t in texts], "text string"), 2)
+    assert sorted(sum(seen[:-1], [])) == sorted(seen[-1]) == sorted(texts)
