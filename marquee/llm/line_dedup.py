@@ -18,19 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm import linking
-from marquee.llm.text_hash import SPACE, chunks, minwise, mix, run_hashes
+from marquee.llm.text_hash import SPACE, chunks, distinct, greatest_likeness, minwise, odd_sketch, run_hashes
 
 #: Characters in a shingle.
 SHINGLE = 6
 #: 12 bands of 4 values find a pair with a similarity of 0.8 with a
 #: probability of 99.8%, and one of 0.9 always but for one in 200,000.
 BANDS, ROWS = 12, 4
-SLACK = 0.24
-
-
-def _token_share(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Share of the minwise values that each row of two signatures has in common."""
-    return (a.view("<u2") == b.view("<u2")).mean(axis=1)
 
 
 def _split(data: np.ndarray, offsets: np.ndarray, min_chars: int):
@@ -61,7 +55,8 @@ def _shingles(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, chars: np.
 
 def _lines(docs: DataFrame, min_chars: int, signed: bool) -> DataFrame:
     """(doc_id, position, item[, signature]) of every line that counts. Lines
-    shorter than ``min_chars`` characters have no signature."""
+    shorter than ``min_chars`` characters have no signature: minwise values
+    for the bands, then an odd_sketch."""
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -74,7 +69,9 @@ def _lines(docs: DataFrame, min_chars: int, signed: bool) -> DataFrame:
                     pa.array(items.view(np.int64)),
                 ]
                 if signed:
-                    signatures = minwise(*_shingles(data, starts[long], ends[long], chars), BANDS * ROWS).astype(np.uint16)
+                    shingles = _shingles(data, starts[long], ends[long], chars)
+                    tokens = minwise(*shingles, BANDS * ROWS).astype(np.uint16)
+                    signatures = np.concatenate([tokens.view(np.uint8), odd_sketch(*distinct(*shingles))], axis=1)
                     own = pa.array(np.cumsum(long) - 1, pa.int64(), mask=~long)
                     columns.append(pa.array([row.tobytes() for row in signatures], pa.binary()).take(own))
                 yield pa.RecordBatch.from_arrays(columns, names)
@@ -134,20 +131,16 @@ def repeated_lines(docs: DataFrame, min_chars: int = 20, percent: int = 80) -> D
         .agg(F.min(F.struct("doc_id", "position")).alias("place"), F.count(F.lit(1)).alias("times"), F.min("signature").alias("signature")),
         "lines",
     )
-    signatures = items.where("signature is not null").select("item", "signature")
+    signed = items.where("signature is not null")
+    sketches = signed.select("item", F.expr(f"substring(signature, {2 * BANDS * ROWS + 1})").alias("signature"))
     bands = F.array(*[F.xxhash64(F.lit(k), F.substring("signature", 2 * ROWS * k + 1, 2 * ROWS)) for k in range(BANDS)])
-    members = linking.saved(linking.shared_buckets(signatures.select("item", F.explode(bands).alias("bucket"))), "buckets")
-    least = percent / 100 - SLACK
-    links = linking.saved(
-        _confirm(linking.star_pairs(members, signatures, _token_share, least), items, docs, min_chars, percent), "links"
-    )
-    labels = linking.components(links)
-    labelled = linking.relabel(members, labels)
-    spots = linking.spot_pairs(labelled, linking.open_buckets(labelled), signatures, _token_share, least)
-    links = links.union(linking.saved(_confirm(spots, items, docs, min_chars, percent), "links"))
+    members = linking.saved(linking.shared_buckets(signed.select("item", F.explode(bands).alias("bucket"))), "buckets")
+    least = percent / 100
+    spots = linking.spot_pairs(members, sketches, greatest_likeness, least)
+    links = linking.saved(_confirm(spots, items, docs, min_chars, percent), "links")
     labels = linking.components(links)
     labelled = linking.relabel(members, labels)
-    rest = linking.cross_pairs(labelled, linking.open_buckets(labelled), signatures, _token_share, least)
+    rest = linking.cross_pairs(labelled, linking.open_buckets(labelled), sketches, greatest_likeness, least)
     more = linking.saved(_confirm(rest, items, docs, min_chars, percent), "links")
     if not more.isEmpty():
         labels = linking.components(links.union(more))

@@ -14,15 +14,17 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.workspace import saved
 
-#: Members that all others of a bucket are compared with in one step.
+#: Members of a bucket in one list.
 PROBES = 32
 #: Signature comparisons in a bucket that need no further division.
 COMPARISONS = 1 << 22
+#: Comparisons made at a time.
+STEP = 1 << 15
 #: Estimated similarity of each row of one signature matrix to that of another.
 Likeness = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -40,53 +42,55 @@ def candidate_pairs(
 ) -> DataFrame:
     """Pairs (a, b) of a probe and a member of the same bucket that carry
     different labels and whose signatures have a likeness of ``least`` or more.
+    ``closest`` keeps only the best one of each member and list of probes.
 
-    members and probes: bucket, item, label; signatures: item, signature.
-    Probes come with a column ``part``; a bucket's parts are compared with
-    its members one by one, so that no list outgrows a task."""
-    lists = (
-        probes.join(signatures, "item")
-        .groupBy("bucket", "part")
-        .agg(F.collect_list(F.struct("item", "label", "signature")).alias("probes"))
-        .drop("part")
-    )
-    rows = members.join(signatures, "item").join(lists, "bucket").select("item", "label", "signature", "probes")
+    members and probes: bucket, part, item, label; signatures: item, signature.
+    Every part of a bucket's members is one list and meets every part of its
+    probes, so that no list outgrows a task."""
+
+    def lists(rows: DataFrame, name: str) -> DataFrame:
+        of = F.collect_list(F.struct("item", "label", "signature"))
+        return rows.join(signatures, "item").groupBy("bucket", "part").agg(of.alias(name)).drop("part")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, len(whole), 1000):
-                batch = whole.slice(at, 1000)
-                item, label, signature, lists_ = batch.columns
-                counts = np.diff(np.asarray(lists_.offsets))
-                probe_item, probe_label, probe_signature = lists_.flatten().flatten()
-                rows_ = np.repeat(np.arange(len(batch)), counts)
-                a, b = np.asarray(item)[rows_], np.asarray(probe_item)
-                differ = np.flatnonzero(np.asarray(label)[rows_] != np.asarray(probe_label))
-                share = likeness(binary_rows(signature)[rows_[differ]], binary_rows(probe_signature)[differ])
-                alike, share = differ[share >= least], share[share >= least]
+        for batch in batches:
+            (bounds, item, label, signature), (starts, probe, probe_label, probe_signature) = map(_unpacked, batch.columns)
+            row = np.repeat(np.arange(len(batch)), np.diff(bounds))
+            width = np.diff(starts)[row]
+            first, at = np.append(0, np.cumsum(width)), 0
+            shift = starts[row] - first[:-1]
+            while at < len(row):
+                to = max(at + 1, int(np.searchsorted(first, first[at] + STEP, side="right")) - 1)
+                own = np.repeat(np.arange(at, to), width[at:to])
+                other = np.arange(first[at], first[to]) + shift[own]
+                differ = label[own] != probe_label[other]
+                own, other = own[differ], other[differ]
+                share = likeness(signature[own], probe_signature[other])
+                alike = np.flatnonzero(share >= least)
                 if closest:
-                    alike = alike[np.lexsort((-share, rows_[alike]))]
-                    alike = alike[np.unique(rows_[alike], return_index=True)[1]]
-                found = np.unique(np.column_stack([np.minimum(a, b)[alike], np.maximum(a, b)[alike]]), axis=0)
+                    alike = alike[np.lexsort((-share[alike], own[alike]))]
+                    alike = alike[np.unique(own[alike], return_index=True)[1]]
+                a, b = item[own[alike]], probe[other[alike]]
+                found = np.unique(np.column_stack([np.minimum(a, b), np.maximum(a, b)]), axis=0)
                 yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+                at = to
 
+    rows = lists(members, "members").join(lists(probes, "probes"), "bucket").select("members", "probes")
     return rows.mapInArrow(compare, "a long, b long").distinct()
 
 
-def star_pairs(members: DataFrame, signatures: DataFrame, likeness: Likeness, least: float) -> DataFrame:
-    """Candidate pairs of each bucket's smallest item with its other members.
-    members: bucket, item, for buckets of two or more."""
-    own = members.withColumn("label", F.col("item"))
-    centres = members.groupBy("bucket").agg(F.min("item").alias("item")).select(
-        "bucket", "item", F.col("item").alias("label"), F.lit(0).alias("part")
-    )
-    return candidate_pairs(own, centres, signatures, likeness, least)
+def _unpacked(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Bounds of the lists, and their items, labels and signatures."""
+    offsets = np.asarray(lists.offsets).astype(np.int64)
+    item, label, signature = lists.flatten().flatten()
+    return offsets - offsets[0], np.asarray(item), np.asarray(label), binary_rows(signature)
 
 
 def shared_buckets(members: DataFrame) -> DataFrame:
-    """The rows (bucket, item) of buckets with two or more items."""
-    several = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("bucket")
-    return members.join(several, "bucket")
+    """The rows (bucket, item) of buckets with two or more items, and size,
+    the number of these."""
+    several = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    return members.join(several, "bucket").select("bucket", "item", "size")
 
 
 def open_buckets(members: DataFrame) -> DataFrame:
@@ -105,24 +109,27 @@ def open_buckets(members: DataFrame) -> DataFrame:
     )
 
 
-def spot_pairs(members: DataFrame, buckets: DataFrame, signatures: DataFrame, likeness: Likeness, least: float) -> DataFrame:
+def _part(members: str) -> Column:
+    """Deals so many members of a bucket into lists of about PROBES."""
+    return F.pmod(F.xxhash64("item"), F.ceil(F.col(members) / F.lit(PROBES))).alias("part")
+
+
+def spot_pairs(members: DataFrame, signatures: DataFrame, likeness: Likeness, least: float) -> DataFrame:
     """The closest match of each member among about PROBES members of its
-    bucket. In a group with many links this connects nearly all of it."""
-    joined = members.join(buckets.select("bucket", "size"), "bucket")
+    bucket. In a group with many links this connects nearly all of it.
+    members: bucket, item, size (from shared_buckets)."""
+    own = members.select("bucket", "item", "size", F.col("item").alias("label"), _part("size"))
     drawn = F.pmod(F.xxhash64("item", "bucket"), F.col("size")) < PROBES
-    probes = joined.where(drawn).select("bucket", "item", "label", F.lit(0).alias("part"))
-    return candidate_pairs(joined.select("bucket", "item", "label"), probes, signatures, likeness, least, True)
+    probes = own.where(drawn).withColumn("part", F.lit(0))
+    return candidate_pairs(own, probes, signatures, likeness, least, True)
 
 
 def cross_pairs(members: DataFrame, buckets: DataFrame, signatures: DataFrame, likeness: Likeness, least: float) -> DataFrame:
     """Candidate pairs between differently labelled members of ``buckets``
     (from open_buckets): each member outside the main label meets all."""
     joined = members.join(buckets, "bucket")
-    parts = F.ceil(F.col("outside") / F.lit(PROBES))
-    probes = joined.where("label != main").select(
-        "bucket", "item", "label", F.pmod(F.xxhash64("item"), parts).cast("int").alias("part")
-    )
-    return candidate_pairs(joined.select("bucket", "item", "label"), probes, signatures, likeness, least)
+    probes = joined.where("label != main").select("bucket", "item", "label", _part("outside"))
+    return candidate_pairs(joined.select("bucket", "item", "label", _part("size")), probes, signatures, likeness, least)
 
 
 def components(edges: DataFrame) -> DataFrame:

@@ -21,7 +21,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm import linking
-from marquee.llm.text_hash import bin_sketch, chunks, minwise, mix, shingle_sets, sketch_likeness, word_hashes
+from marquee.llm.text_hash import (
+    bin_sketch,
+    chunks,
+    greatest_likeness,
+    minwise,
+    mix,
+    odd_sketch,
+    shingle_sets,
+    sketch_likeness,
+    word_hashes,
+)
 
 TOKENS = 128
 TREES = 9
@@ -49,6 +59,7 @@ def _profiles(docs: DataFrame, words: int) -> DataFrame:
                 total = np.concatenate([[np.uint64(0)], np.cumsum(mix(flat), dtype=np.uint64)])
                 item = mix(total[bounds[1:]] - total[bounds[:-1]])
                 signature = minwise(flat, bounds, TOKENS)
+                sketch = np.concatenate([bin_sketch(flat, bounds, BINS), odd_sketch(flat, bounds)], axis=1)
                 yield pa.RecordBatch.from_arrays(
                     [
                         ids.slice(at, len(sets)).cast(pa.int64()),
@@ -56,7 +67,7 @@ def _profiles(docs: DataFrame, words: int) -> DataFrame:
                         pa.array(np.diff(bounds)),
                         pa.array(item.view(np.int64)),
                         pa.array([row.tobytes() for row in signature], pa.binary()),
-                        pa.array([row.tobytes() for row in bin_sketch(flat, bounds, BINS)], pa.binary()),
+                        pa.array([row.tobytes() for row in sketch], pa.binary()),
                     ],
                     ["doc_id", "text_hash", "n_shingles", "item", "signature", "sketch"],
                 )
@@ -145,6 +156,12 @@ def _labelled(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """(doc_id, text_hash, n_shingles, label) of each row: near-duplicates
     share a label, and texts without shingles have none."""
     least = percent / 100 - SLACK
+
+    def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Estimated similarity, or 0 if it is surely under the threshold."""
+        possible = greatest_likeness(a[:, BINS // 2 :], b[:, BINS // 2 :]) >= percent / 100
+        return np.where(possible, sketch_likeness(a[:, : BINS // 2], b[:, : BINS // 2]), 0)
+
     profiles = linking.saved(_profiles(docs, words), "profiles")
     sets = linking.saved(
         profiles.where("n_shingles > 0")
@@ -158,13 +175,8 @@ def _labelled(docs: DataFrame, words: int, percent: int) -> DataFrame:
         linking.shared_buckets(_children(signatures.withColumn("bucket", F.lit(0).cast("long")), signatures, TREES, True)),
         "buckets",
     )
-    links = linking.saved(
-        _confirm(linking.star_pairs(members, sketches, sketch_likeness, least), sets, docs, words, percent), "links"
-    )
-    labels = linking.components(links)
-    labelled = linking.relabel(members, labels)
-    spots = linking.spot_pairs(labelled, linking.open_buckets(labelled), sketches, sketch_likeness, least)
-    links = links.union(linking.saved(_confirm(spots, sets, docs, words, percent), "links"))
+    spots = linking.spot_pairs(members, sketches, likeness, least)
+    links = linking.saved(_confirm(spots, sets, docs, words, percent), "links")
     labels = linking.components(links)
 
     found = None
@@ -173,7 +185,7 @@ def _labelled(docs: DataFrame, words: int, percent: int) -> DataFrame:
         mixed = linking.saved(linking.open_buckets(labelled), "open")
         small = F.col("outside") * F.col("size") <= linking.COMPARISONS
         ready = mixed if depth == DEPTH else mixed.where(small)
-        pairs = linking.saved(linking.cross_pairs(labelled, ready, sketches, sketch_likeness, least), "pairs")
+        pairs = linking.saved(linking.cross_pairs(labelled, ready, sketches, likeness, least), "pairs")
         found = pairs if found is None else found.union(pairs)
         large = mixed.where(~small).select("bucket")
         if depth == DEPTH or large.isEmpty():

@@ -147,3 +147,38 @@ def sketch_likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         counts.append(np.bitwise_count(either).sum(axis=1, dtype=np.int64))
     reached, different = counts
     return (reached - different) / np.maximum(reached, 1)
+
+
+def distinct(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's sorted distinct values, and their bounds. Values are hashes;
+    as many of their lowest bits are cleared as it takes to count the texts."""
+    texts = len(bounds) - 1
+    spare = np.uint64(max(1, texts.bit_length()))
+    above = np.uint64(64) - spare
+    text = np.repeat(np.arange(texts, dtype=np.uint64), np.diff(bounds))
+    keys = np.unique(text << above | values >> spare)
+    starts = np.searchsorted(keys, np.arange(texts, dtype=np.uint64) << above)
+    return keys << spare, np.append(starts, len(keys))
+
+
+def odd_sketch(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """(texts, 72) bytes: each text's distinct hashes are dealt into 512 bins,
+    and a bin's bit tells whether their number is odd. The number of all
+    hashes follows."""
+    sizes = np.diff(bounds)
+    out = np.zeros((len(sizes), 9), np.uint64)
+    places = values >> np.uint64(55)
+    cells = 9 * np.repeat(np.arange(len(sizes)), sizes) + (places >> np.uint64(6)).astype(np.int64)
+    np.bitwise_xor.at(out.reshape(-1), cells, np.uint64(1) << (places & np.uint64(63)))
+    out[:, 8] = sizes
+    return out.view(np.uint8)
+
+
+def greatest_likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The Jaccard similarity that the sets behind each row of two odd_sketch
+    results have at most: every bit that differs needs a value that only one
+    of them has. For sets that differ in up to a hundred values this is close."""
+    a, b = (np.ascontiguousarray(x).view(np.int64) for x in (a, b))
+    differ = np.bitwise_count((a[:, :8] ^ b[:, :8]).view(np.uint64)).sum(axis=1, dtype=np.int64)
+    differ, both = np.maximum(differ, np.abs(a[:, 8] - b[:, 8])), a[:, 8] + b[:, 8]
+    return (both - differ) / np.maximum(both + differ, 1)

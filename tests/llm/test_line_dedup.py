@@ -1,3 +1,4 @@
+from marquee.llm import linking
 from marquee.llm.line_dedup import without_repeated_lines
 
 SCHEMA = "doc_id long, text string, lines_removed string, item string"
@@ -44,3 +45,19 @@ def test_short_lines_match_exactly(spark):
         (3, "", 1, "own"),
         (4, "ab \nac", 0, "own"),
     }
+
+
+def test_lines_surely_under_the_threshold_are_not_compared_in_full(spark, monkeypatch):
+    counts, save = [], linking.saved
+
+    def saved(rows, name):
+        out = save(rows, name)
+        if name == "pairs":
+            counts.append(out.count())
+        return out
+
+    monkeypatch.setattr(linking, "saved", saved)
+    # Any two of these 13 lines have a similarity of 70 / 94.
+    rows = [(k, LONG[: 6 * k + 5] + "#" + LONG[6 * k + 6 :]) for k in range(13)]
+    assert run(spark, rows) == {(k, text, 0, "own") for k, text in rows}
+    assert sum(counts) < 20

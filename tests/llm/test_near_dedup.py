@@ -2,6 +2,7 @@ import random
 import re
 from itertools import combinations
 
+from marquee.llm import linking
 from marquee.llm.linking import components
 from marquee.llm.near_dedup import near_duplicates
 
@@ -61,3 +62,20 @@ def test_components_of_a_long_chain(spark):
     edges = list(zip(items, items[1:])) + [(-5, -6)]
     labels = {r.item: r.label for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert len({labels[i] for i in items}) == 1 and labels[-5] == labels[-6] != labels[items[0]]
+
+
+def test_texts_surely_under_the_threshold_are_not_compared_in_full(spark, monkeypatch):
+    counts, save = [], linking.saved
+
+    def saved(rows, name):
+        out = save(rows, name)
+        if name == "pairs":
+            counts.append(out.count())
+        return out
+
+    monkeypatch.setattr(linking, "saved", saved)
+    words = [f"w{i}" for i in range(60)]
+    # Any two of these 14 texts have a similarity of 49 / 65.
+    rows = [(k, " ".join(words[: 4 * k + 3] + [f"own{k}"] + words[4 * k + 4 :]), "x") for k in range(14)]
+    got = near_duplicates(spark.createDataFrame(rows, SCHEMA), 4).collect()
+    assert all(r.kept for r in got) and sum(counts) < 20

@@ -1,7 +1,17 @@
 import numpy as np
 import pyarrow as pa
 
-from marquee.llm.text_hash import bin_sketch, chunks, minwise, shingle_sets, sketch_likeness, word_hashes
+from marquee.llm.text_hash import (
+    bin_sketch,
+    chunks,
+    distinct,
+    greatest_likeness,
+    minwise,
+    odd_sketch,
+    shingle_sets,
+    sketch_likeness,
+    word_hashes,
+)
 
 
 def sets(texts, size=2):
@@ -37,3 +47,16 @@ def test_sketches_estimate_similarity_closely():
         assert -0.07 < sketch_likeness(a[None], b[None])[0] - 0.8 < 0.09
         assert sketch_likeness(a[None], a[None])[0] == 1
         assert not none.any() and sketch_likeness(none[None], none[None])[0] == 0
+
+
+def test_greatest_likeness_is_never_too_low_and_close_for_small_sets():
+    rng = np.random.default_rng(3)
+    for common, own, other in [(80, 10, 10), (36, 5, 4), (70, 15, 15), (9, 0, 0), (0, 5, 5), (5000, 600, 650), (40, 0, 10)]:
+        a, b = (rng.integers(0, 2**63, n, np.uint64) * np.uint64(2) for n in (own, other))
+        both = rng.integers(0, 2**63, common, np.uint64) * np.uint64(2)
+        values = np.concatenate([both, a, a, both, b])
+        bounds = np.array([0, common + 2 * own, len(values)])
+        x, y = odd_sketch(*distinct(values, bounds))
+        real, found = common / (common + own + other), greatest_likeness(x[None], y[None])[0]
+        assert found >= real
+        assert common > 100 or found - real < 0.07
