@@ -13,23 +13,46 @@ from __future__ import annotations
 import heapq
 import re
 import uuid
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import chain, count
 from operator import itemgetter
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
-#: Words longer than this are segmented anew each time; others are remembered,
-#: up to so many in each of two generations.
-REMEMBERED_CHARS, REMEMBERED_WORDS = 64, 200_000
+#: Characters of all words that a process remembers between texts.
+REMEMBERED_CHARS = 8_000_000
+#: Best segmentations of a text, unless a model is made with another number.
+N_BEST = 10
 WORDS = re.compile(" *[^ \n]+| +|\n+")
 Path = tuple[float, tuple[int, ...]]
 
 
+class WordMemory(dict):
+    """The number of each word met so far. Under that number, arrays hold its
+    best segmentation: where its pieces end, its score and its loss (see
+    ``PieceModel.best``). Arrays take far less room than an object per word."""
+
+    def __init__(self, best):
+        self.best, self.chars = best, 0
+        self.pieces, self.ends, self.scores, self.losses = array("i"), array("q", [0]), array("d"), array("d")
+        self.rivals: dict[str, list[Path]] = {}
+
+    def __missing__(self, word: str) -> int:
+        pieces, score, loss = self.best(word)
+        self.pieces.extend(pieces)
+        self.ends.append(len(self.pieces))
+        self.scores.append(score)
+        self.losses.append(loss)
+        self.chars += len(word)
+        number = self[word] = len(self)
+        return number
+
+
 @dataclass
 class PieceModel:
     """The pieces of a model file. Spaces stand for the mark that the file
@@ -38,10 +61,8 @@ class PieceModel:
     ids: dict[str, tuple[int, float]]
     raw: list[bytes]
     byte_ids: list[int]
-    nbest: int = 2
+    nbest: int = N_BEST
     key: str = field(default_factory=lambda: uuid.uuid4().hex)
-    seen: dict[str, tuple] = field(default_factory=dict, init=False)
-    older: dict[str, tuple] = field(default_factory=dict, init=False)
 
     def __post_init__(self):
         self.penalty = min((s for _, s in self.ids.values()), default=0.0) - 10
@@ -49,12 +70,14 @@ class PieceModel:
         for text, (piece, score) in self.ids.items():
             self.finder.add_word(text, (len(text), score, piece))
         self.finder.make_automaton()
+        self.characters = frozenset(text for text in self.ids if len(text) == 1)
+        self.memory = WordMemory(self.best)
 
     def __reduce__(self):
         return _in_worker, (self.ids, self.raw, self.byte_ids, self.nbest, self.key)
 
     @classmethod
-    def load(cls, path: str, nbest: int = 2) -> PieceModel:
+    def load(cls, path: str, nbest: int = N_BEST) -> PieceModel:
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         ids, raw, byte_ids = {}, [], [-1] * 256
         for i in range(model.get_piece_size()):
@@ -76,20 +99,22 @@ class PieceModel:
     def _fits(self, word: str) -> Iterator[tuple[int, tuple[int, float, int | None]]]:
         """(index of the last character, (length, score, id)) of every piece in
         ``word``, in order. Characters without a piece fit as bytes, id None."""
-        spelled = [(i, (1, self.penalty, None)) for i, c in enumerate(word) if c not in self.ids]
         fits = self.finder.iter(word) if self.ids else iter(())
-        return heapq.merge(fits, spelled, key=itemgetter(0)) if spelled else fits
+        if self.characters.issuperset(word):
+            return fits
+        spelled = [(i, (1, self.penalty, None)) for i, c in enumerate(word) if c not in self.characters]
+        return heapq.merge(fits, spelled, key=itemgetter(0))
 
-    def _forward(self, word: str) -> tuple[list[float], list[float], list[tuple[int, int | None]]]:
+    def _forward(self, word: str) -> tuple[list[float], list[float], list[tuple[int, float, int | None]]]:
         """For each position the best score of a way there, the best of one
-        with another last piece, and the last piece of the best."""
+        with another last piece, and the last piece of the best as it fits."""
         best, second = [0.0] + [-1e300] * len(word), [-1e300] * (len(word) + 1)
-        last = [(0, None)] * (len(word) + 1)
-        for end, (length, score, piece) in self._fits(word):
+        last = [(0, 0.0, None)] * (len(word) + 1)
+        for end, fit in self._fits(word):
             end += 1
-            reached = best[end - length] + score
+            reached = best[end - fit[0]] + fit[1]
             if reached > best[end]:
-                second[end], best[end], last[end] = best[end], reached, (length, piece)
+                second[end], best[end], last[end] = best[end], reached, fit
             elif reached > second[end]:
                 second[end] = reached
         return best, second, last
@@ -100,9 +125,13 @@ class PieceModel:
         best, second, last = self._forward(word)
         at, loss, out = len(word), 1e300, []
         while at:
-            length, piece = last[at]
-            loss = min(loss, best[at] - second[at])
-            out += [piece] if piece is not None else [self.byte_ids[b] for b in reversed(word[at - 1].encode())]
+            length, _, piece = last[at]
+            if best[at] - second[at] < loss:
+                loss = best[at] - second[at]
+            if piece is not None:
+                out.append(piece)
+            else:
+                out += [self.byte_ids[b] for b in reversed(word[at - 1].encode())]
             at -= length
         return tuple(reversed(out)), best[-1], loss
 
@@ -112,9 +141,10 @@ class PieceModel:
         best, arcs = self._forward(word)[0], [[] for _ in range(len(word) + 1)]
         for end, (length, score, piece) in self._fits(word):
             arcs[end + 1].append((end + 1 - length, score, piece))
-        found, heap, order = [], [(-best[-1], 0, len(word), 0.0, ())], 1
+        found, heap, order = [], [(-best[-1], len(word), 0, 0.0, ())], 1
         while heap and len(found) < self.nbest:
-            bound, _, at, after, path = heapq.heappop(heap)
+            # Of equal bounds the one nearest to the start: there may be very many.
+            bound, at, _, after, path = heapq.heappop(heap)
             if not at:
                 out = []
                 while path:
@@ -123,38 +153,46 @@ class PieceModel:
                 found.append((-bound, tuple(out)))
                 continue
             for start, score, piece in arcs[at]:
-                heapq.heappush(heap, (-(best[start] + score + after), order, start, score + after, ((start, at, piece), path)))
+                heapq.heappush(heap, (-(best[start] + score + after), start, order, score + after, ((start, at, piece), path)))
                 order += 1
         return found
 
-    def _remembered(self, word: str) -> tuple[tuple[int, ...], float, float]:
-        entry = self.seen.get(word) or self.older.get(word) or self.best(word)
-        if len(word) <= REMEMBERED_CHARS:
-            if len(self.seen) >= REMEMBERED_WORDS:
-                self.older, self.seen = self.seen, {}
-            self.seen[word] = entry
-        return entry
+    def _rivals(self, word: str) -> list[Path]:
+        """The best segmentations of ``word`` but the one remembered, after what
+        each of them loses."""
+        memory = self.memory
+        if word not in memory.rivals:
+            i = memory[word]
+            own = tuple(memory.pieces[memory.ends[i] : memory.ends[i + 1]])
+            memory.rivals[word] = [(memory.scores[i] - score, path) for score, path in self.segment(word) if path != own]
+        return memory.rivals[word]
 
     def encode(self, text: str) -> tuple[list[int], list[tuple[float, list[tuple[int, int, tuple[int, ...]]]]]]:
         """The best segmentation's piece ids, and the n best as (score,
         changes): at index ``at``, ``drop`` pieces give way to others."""
-        words = WORDS.findall(" " + text if text else "")
-        entries = [known or self._remembered(word) for word, known in zip(words, map(self.seen.get, words))]
-        out = list(chain.from_iterable(map(itemgetter(0), entries)))
-        total = sum(map(itemgetter(1), entries))
-        closest = heapq.nsmallest(self.nbest - 1, zip(map(itemgetter(2), entries), count()))
+        if not text:
+            return [], [(0.0, [])]
+        if self.memory.chars > REMEMBERED_CHARS:
+            self.memory = WordMemory(self.best)
+        words, memory = WORDS.findall(" " + text), self.memory
+        number = np.fromiter(map(memory.__getitem__, words), np.int64, len(words))
+        pieces, ends, scores, losses = map(np.asarray, (memory.pieces, memory.ends, memory.scores, memory.losses))
+        first, sizes = ends[number], ends[number + 1] - ends[number]
+        starts = np.cumsum(sizes) - sizes
+        out = pieces[np.repeat(first - starts, sizes) + np.arange(sizes.sum())].tolist()
+        total, loss = float(scores[number].sum()), losses[number]
         # Only the words with the closest rivals can differ in the n best.
         ranked = [(0.0, [])]
-        for _, word_at in closest:
-            own, score, _ = entries[word_at]
-            at = sum(len(e[0]) for e in entries[:word_at])
-            others = [(score - s, [(at, len(own), path)]) for s, path in self.segment(words[word_at]) if path != own]
+        for i in np.argsort(loss, kind="stable")[: self.nbest - 1].tolist():
+            if len(ranked) == self.nbest and ranked[-1][0] <= loss[i]:
+                break
+            others = [(less, [(int(starts[i]), int(sizes[i]), path)]) for less, path in self._rivals(words[i])]
             ranked = heapq.nsmallest(
                 self.nbest,
-                ((loss + more, changes + change) for loss, changes in ranked for more, change in [(0.0, []), *others]),
+                ((less + more, changes + change) for less, changes in ranked for more, change in [(0.0, []), *others]),
                 key=itemgetter(0),
             )
-        return out, [(total - loss, sorted(changes)) for loss, changes in ranked]
+        return out, [(total - less, sorted(changes)) for less, changes in ranked]
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.raw.__getitem__, ids)).decode()[1:]

@@ -45,6 +45,16 @@ def test_n_best_match_full_enumeration():
         assert all(m.decode(applied(first, c)) == text for _, c in ranked)
 
 
+def test_ten_best_by_default():
+    small = model()
+    m = PieceModel(small.ids, small.raw, small.byte_ids)
+    first, ranked = m.encode("abbab abb")
+    words = [all_paths(m, word) for word in (" abbab", " abb")]
+    best = sorted((a + b for a, _ in words[0] for b, _ in words[1]), reverse=True)[:10]
+    assert [round(s, 6) for s, _ in ranked] == [round(s, 6) for s in best]
+    assert len({tuple(applied(first, c)) for _, c in ranked}) == 10
+
+
 def test_encodes_odd_rows(spark):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR names no folder of model files")
