@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm import linking
-from marquee.llm.text_hash import SPACE, chunks, distinct, greatest_likeness, minwise, odd_sketch, run_hashes
+from marquee.llm.text_hash import SPACE, chunks, distinct, greatest_likeness, minwise, odd_sketch, run_hashes, sorted_set
 
 #: Characters in a shingle.
 SHINGLE = 6
@@ -104,7 +104,7 @@ def _confirm(pairs: DataFrame, items: DataFrame, docs: DataFrame, min_chars: int
             for _, data, offsets in chunks(pa.concat_arrays([batch.column(2), batch.column(3)])):
                 chars = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
                 hashes, cuts = _shingles(data, offsets[:-1], offsets[1:], chars)
-                found += [np.unique(hashes[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
+                found += [sorted_set(hashes[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
             keep = []
             for x, y in zip(found[: len(batch)], found[len(batch) :]):
                 common = len(np.intersect1d(x, y, assume_unique=True))

@@ -83,6 +83,13 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, fold: bool = True) -> tup
     return run_hashes(data, starts, ends, FOLDED_VALUES if fold else BYTE_VALUES), np.searchsorted(starts, offsets)
 
 
+def sorted_set(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order. np.unique gives the same, but
+    looks every number up in a hash table first, which takes many times longer."""
+    ordered = np.sort(values)
+    return ordered[np.append(np.ones(min(1, len(ordered)), bool), ordered[1:] != ordered[:-1])]
+
+
 def shingle_sets(hashes: np.ndarray, bounds: np.ndarray, size: int) -> list[np.ndarray]:
     """Each text's sorted distinct runs of ``size`` words; a text with fewer
     words has its whole sequence as one run, one without words none."""
@@ -93,7 +100,7 @@ def shingle_sets(hashes: np.ndarray, bounds: np.ndarray, size: int) -> list[np.n
     sets = []
     for a, b in zip(bounds[:-1], bounds[1:]):
         if b - a >= size:
-            sets.append(np.unique(joined[a : b - size + 1]))
+            sets.append(sorted_set(joined[a : b - size + 1]))
         else:
             whole = np.full(min(1, b - a), b - a, np.uint64)
             for h in hashes[a:b]:
@@ -156,7 +163,7 @@ def distinct(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     spare = np.uint64(max(1, texts.bit_length()))
     above = np.uint64(64) - spare
     text = np.repeat(np.arange(texts, dtype=np.uint64), np.diff(bounds))
-    keys = np.unique(text << above | values >> spare)
+    keys = sorted_set(text << above | values >> spare)
     starts = np.searchsorted(keys, np.arange(texts, dtype=np.uint64) << above)
     return keys << spare, np.append(starts, len(keys))
 

@@ -10,6 +10,7 @@ from marquee.llm.text_hash import (
     odd_sketch,
     shingle_sets,
     sketch_likeness,
+    sorted_set,
     word_hashes,
 )
 
@@ -29,6 +30,11 @@ def test_words_end_at_white_space_and_texts():
     assert not f & a
 
 
+def test_sorted_set_holds_each_value_once():
+    for values in ([], [7], [5, 2**64 - 1, 5, 0, 5], [3, 3, 3]):
+        assert sorted_set(np.array(values, np.uint64)).tolist() == sorted(set(values))
+
+
 def test_minima_estimate_similarity():
     rng = np.random.default_rng(1)
     common, own, other = (rng.integers(0, 2**63, n, np.uint64) for n in (800, 100, 100))
